@@ -479,3 +479,59 @@ def stock_cover_days(spark, folder):
     model = forecast.fit_demand_model(train)
     predicted = forecast.predict_demand(model, forecast.next_day_rows(daily))
     return forecast.stock_cover(stock, predicted)
+
+
+# --- publishing and layouts ------------------------------------------------
+
+def refresh_warehouse(spark, folder, root: str | None = None, strict: bool = False):
+    """Nightly refresh: rebuild, validate and publish the nine tables;
+    returns the row count of each published table."""
+    from vitrine.plans import refresh
+    return refresh.refresh_warehouse(warehouse(spark, folder),
+                                     root or session.new_work_dir(spark, "warehouse"), strict)
+
+
+def publish_store_daily(spark, folder, root: str | None = None, skip_if_empty: bool = False):
+    """Publish a fresh daily store aggregate and read the live version back."""
+    from vitrine.plans import refresh
+    return refresh.publish_store_daily(warehouse(spark, folder),
+                                       root or session.new_work_dir(spark, "store_daily"),
+                                       skip_if_empty)
+
+
+def sales_by_month_layout(spark, folder, path: str | None = None):
+    """Write the sales fact by sale month and report each month folder."""
+    from vitrine.plans import refresh
+    return refresh.sales_by_month(warehouse(spark, folder).fact_store_sales,
+                                  path or session.new_work_dir(spark, "sales_by_month"))
+
+
+# --- streams ---------------------------------------------------------------
+
+def _stream(spark, landing, job, build, reader, files_per_batch):
+    from vitrine.streaming import online_orders as oo
+    work = session.new_work_dir(spark, job)
+    oo.run_to_log(build(oo.read_events(spark, landing, files_per_batch)),
+                  f"{work}/log", f"{work}/checkpoint")
+    return reader(spark, f"{work}/log")
+
+
+def online_orders_live(spark, landing, files_per_batch: int | None = 1):
+    """Live distinct orders per day from event files landing in ``landing``."""
+    from vitrine.streaming import online_orders as oo
+    return _stream(spark, landing, "online_orders_live", oo.live_order_counts,
+                   oo.read_live_order_counts, files_per_batch)
+
+
+def online_revenue_live(spark, landing, files_per_batch: int | None = 1):
+    """Live web revenue per delivering store and order day."""
+    from vitrine.streaming import online_orders as oo
+    return _stream(spark, landing, "online_revenue_live", oo.order_first_seen,
+                   oo.read_live_revenue, files_per_batch)
+
+
+def upsert_online_order_status(spark, landing, files_per_batch: int | None = 1):
+    """Latest state of every web order, upserted from the event stream."""
+    from vitrine.streaming import online_orders as oo
+    return _stream(spark, landing, "upsert_online_order_status", oo.order_latest_status,
+                   oo.read_order_status, files_per_batch)

@@ -108,13 +108,21 @@ def supply_lines(purchase_lines: DataFrame, purchase_orders: DataFrame,
         "order_status")
 
 
-def build_fact_supply(purchase_lines: DataFrame, purchase_orders: DataFrame) -> DataFrame:
+def build_fact_supply(purchase_lines: DataFrame, purchase_orders: DataFrame,
+                      lenient: bool = False) -> DataFrame:
     """One row per purchase-order line with order and receipt date keys,
     quantities, unit cost and lead time in whole days (rounded down,
     negatives kept).  The order's last update counts as its receipt.  When
     the line extract has no received-quantity column, everything ordered
-    counts as received."""
-    return supply_lines(purchase_lines, purchase_orders).select(*FACT_SUPPLY_COLUMNS)
+    counts as received.
+
+    Order times given as text are parsed strictly (unreadable text fails
+    the job) or, with ``lenient``, leniently (unreadable text gives NULL
+    dates and lead times)."""
+    parse = None
+    if dict(purchase_orders.dtypes).get("created_at") == "string":
+        parse = dates.try_parse_timestamp if lenient else dates.parse_timestamp
+    return supply_lines(purchase_lines, purchase_orders, parse).select(*FACT_SUPPLY_COLUMNS)
 
 
 FACT_RETURNS_COLUMNS = [

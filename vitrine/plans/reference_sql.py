@@ -39,9 +39,13 @@ def available() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
 
 
-def reference_sql(name: str) -> str:
-    """The full SQL of query ``name``, with its building blocks inlined."""
-    body_text = (SQL_DIR / f"{name}.sql").read_text()
+def reference_sql(name: str, directory: Path | str | None = None) -> str:
+    """The full SQL of query ``name``, with its building blocks inlined.
+
+    ``directory`` holds the query's own file when it is not beside this
+    module; building blocks always come from here.
+    """
+    body_text = (Path(directory or SQL_DIR) / f"{name}.sql").read_text()
     blocks = [_strip_comments((SQL_DIR / f"_{b}.sql").read_text())
               for b in _block_order(_needs(body_text), [])]
     body = _strip_comments(body_text)
