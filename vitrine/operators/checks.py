@@ -39,6 +39,31 @@ def orphan_keys(fact: DataFrame, column: str, dim: DataFrame, dim_key: str,
                     "key_value", "rows"))
 
 
+def orphan_keys_by_column(fact: DataFrame, fact_table: str,
+                          references: dict[str, tuple[str, DataFrame, str]]) -> DataFrame:
+    """Orphan keys of several columns of one fact in a single pass.
+
+    ``references`` maps a fact column to (dimension name, dimension,
+    dimension key).  The fact is scanned once: each row yields one
+    (column, key) pair per reference, the pairs are counted with partial
+    aggregation, and one anti-join against the union of the dimension keys
+    keeps those with no dimension row.
+    """
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.lit(d).alias("dim_name"),
+                 F.col(c).cast("bigint").alias("key_value"))
+        for c, (d, _, _) in references.items()])).alias("_p")
+    keys = (fact.select(pairs).select("_p.*")
+            .where(F.col("key_value").isNotNull())
+            .groupBy("column_name", "dim_name", "key_value")
+            .agg(F.count(F.lit(1)).alias("rows")))
+    dims = {d: (dim, k) for d, dim, k in references.values()}
+    known = union_all([dim.select(F.lit(d).alias("dim_name"), F.col(k).cast("bigint").alias("key_value"))
+                       for d, (dim, k) in dims.items()])
+    return (keys.join(known, ["dim_name", "key_value"], "left_anti")
+            .select(F.lit(fact_table).alias("fact_table"), "column_name", "key_value", "rows"))
+
+
 def null_counts(df: DataFrame, table_name: str, columns: list[str]) -> DataFrame:
     """One row per listed column holding NULLs, with their number; one scan."""
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions import money
-from vitrine.operators.checks import duplicate_keys, null_counts, orphan_keys, too_long, union_all
+from vitrine.operators.checks import (duplicate_keys, null_counts, orphan_keys_by_column,
+                                      too_long, union_all)
 from vitrine.plans.facts import priced_sale_lines
 from vitrine.plans.warehouse import Warehouse
 
@@ -75,9 +76,11 @@ def check_primary_keys(sources) -> DataFrame:
 
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Fact keys that point to no dimension row."""
-    return union_all([orphan_keys(tables[f], c, tables[d], k, f)
-                      for f, c, d, k in FOREIGN_KEYS])
+    """Fact keys that point to no dimension row; each fact is scanned once."""
+    per_fact: dict[str, dict] = {}
+    for f, c, d, k in FOREIGN_KEYS:
+        per_fact.setdefault(f, {})[c] = (d, tables[d], k)
+    return union_all([orphan_keys_by_column(tables[f], f, refs) for f, refs in per_fact.items()])
 
 
 def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:

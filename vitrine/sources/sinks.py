@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +75,17 @@ def write_by_month(df: DataFrame, path: str, date_key: str,
     laid.write.mode("overwrite").partitionBy(month_col).parquet(path)
 
 
+def write_all(outputs: dict[str, DataFrame], mode: str = "errorifexists") -> None:
+    """Write several DataFrames as concurrent Spark jobs, so small tables
+    do not wait for each other and the cluster stays busy; the first
+    failure is raised after all writes end."""
+    with ThreadPoolExecutor(max_workers=max(1, min(len(outputs), 8))) as pool:
+        futures = [pool.submit(lambda p=p, d=d: d.write.mode(mode).parquet(p))
+                   for p, d in outputs.items()]
+    for future in futures:
+        future.result()
+
+
 _LOG = "_publication_log"
 
 
@@ -89,8 +101,7 @@ def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     version = now.strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     base = f"{root.rstrip('/')}/versions/{version}"
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{base}/{name}")
+    write_all({f"{base}/{name}": df for name, df in tables.items()})
     written = {name: spark.read.parquet(f"{base}/{name}") for name in tables}
     if validate is not None:
         validate(written)
