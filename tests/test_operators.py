@@ -61,3 +61,18 @@ def test_too_long_counts_characters(spark):
     df = spark.createDataFrame([(1, "é" * 3, "ok"), (2, "abcd", None)], "id bigint, a string, b string")
     got = sorted(tuple(r) for r in too_long(df, "t", "id", {"a": 3, "b": 1}).collect())
     assert got == [("t", "a", 2, "too_long"), ("t", "b", 1, "too_long")]
+
+
+def test_dense_ids_stay_unique_when_written_concurrently(spark, work_dir):
+    from vitrine.sources.sinks import write_all
+    rows = [(i % 17, f"T-{i:05d}") for i in range(20000)]
+    df = spark.createDataFrame(rows, "day int, code string").repartition(9)
+    outputs = {f"{work_dir}/ids{i}": dense_sequence_ids(df, ["day", "code"], "rid")
+               for i in range(3)}
+    other = {f"{work_dir}/other{i}": df.groupBy("day").count() for i in range(3)}
+    write_all({**outputs, **other})
+    expected = sorted(rows)
+    for path in outputs:
+        got = spark.read.parquet(path).orderBy("rid").collect()
+        assert [r.rid for r in got] == list(range(1, 20001))
+        assert [(r.day, r.code) for r in got] == expected

@@ -409,7 +409,9 @@ def demand_split(spark, folder):
 
 
 def _training(spark, folder):
-    split = forecast.demand_split(forecast.demand_features(_daily(spark, folder)))
+    """Training and test rows; the split is persisted because the fit and
+    the scoring read it several times (one row per store and sale day)."""
+    split = forecast.demand_split(forecast.demand_features(_daily(spark, folder))).persist()
     return split.where(~F.col("is_test")), split.where(F.col("is_test"))
 
 
@@ -451,12 +453,13 @@ def demand_evaluation(spark, folder):
 def demand_forecast(spark, folder, model_dir: str | None = None):
     """Whole forecast job: features, split, fit, save, reload, score and
     evaluate.  No model is trained below ten daily or feature rows."""
-    daily = _daily(spark, folder)
+    daily = _daily(spark, folder).persist()
     if not forecast.has_rows(daily):
         return spark.createDataFrame([], _EVAL_SCHEMA)
     split = forecast.demand_split(forecast.demand_features(daily))
     if not forecast.has_rows(split):
         return spark.createDataFrame([], _EVAL_SCHEMA)
+    split = split.persist()
     train, test = split.where(~F.col("is_test")), split.where(F.col("is_test"))
     if not forecast.has_rows(train):
         return spark.createDataFrame([], _EVAL_SCHEMA)
@@ -469,8 +472,9 @@ def demand_forecast(spark, folder, model_dir: str | None = None):
 def stock_cover_days(spark, folder):
     """Days of stock cover per store: active units on hand at the last count
     over the model's predicted units for the day after the last sale."""
-    daily = _daily(spark, folder)
-    train, _ = _training(spark, folder)
+    daily = _daily(spark, folder).persist()
+    split = forecast.demand_split(forecast.demand_features(daily)).persist()
+    train = split.where(~F.col("is_test"))
     stock = forecast.latest_stock(SourceTables(spark, folder).stock_levels)
     if not forecast.has_rows(train):
         return stock.select("store_id", "count_date", "stock_units",

@@ -38,17 +38,25 @@ def dense_sequence_ids(df: DataFrame, order_cols: list[str], id_col: str,
     inside its partition, and the sizes of earlier partitions (one small
     row per partition) give the offset.  No step gathers all rows into one
     task, and a hot value of the first column is split across ranges.
+
+    The positioned rows are checkpointed (to ``spark.checkpoint.dir``)
+    before they are used twice: positions depend on how adaptive execution
+    coalesces the range partitions, so both uses must read one
+    materialisation.  The checkpoint also cuts the lineage, so a lost
+    executor never recomputes positions differently.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order_cols)
-              .sortWithinPartitions(*order_cols)
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    located = (ranged
+    positioned = (df.repartitionByRange(n, *order_cols)
+                  .sortWithinPartitions(*order_cols)
+                  .withColumn("_mid", F.monotonically_increasing_id())
+                  .checkpoint(eager=True))
+    located = (positioned
                .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
                .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1))
                .drop("_mid"))
     sizes = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    # One row per partition: bounded by the partition count, never by the data.
     offsets = sizes.select(
         "_part",
         (F.sum("_size").over(Window.orderBy("_part")

@@ -70,21 +70,23 @@ def refresh_warehouse(warehouse: Warehouse, root: str, strict: bool = False) ->
     s = warehouse.sources
     priced = facts.priced_sale_lines(s.receipt_lines, s.receipts)
 
-    def validate(written: dict[str, DataFrame]) -> None:
-        if repeated_keys(written).limit(1).count():
-            raise ValidationError("a published table repeats its key")
+    def validate(written: dict[str, DataFrame], base: str) -> None:
         recomputed = aggregates.store_daily(written["fact_store_sales"], written["dim_store"])
-        if quality.reconcile(written["store_daily"], recomputed).limit(1).count():
+        repeated, unreconciled, _, _ = sinks.run_concurrently(
+            lambda: repeated_keys(written).limit(1).count(),
+            lambda: quality.reconcile(written["store_daily"], recomputed).limit(1).count(),
+            lambda: validation_report(written, priced).write.parquet(f"{base}/_validation"),
+            lambda: quality.sale_line_issues(warehouse).write.parquet(f"{base}/_quarantine"))
+        if repeated:
+            raise ValidationError("a published table repeats its key")
+        if unreconciled:
             raise ValidationError("store_daily does not reconcile with fact_store_sales")
-        report = validation_report(written, priced)
-        if strict and report.limit(1).count():
+        if strict and spark.read.parquet(f"{base}/_validation").limit(1).count():
             raise ValidationError("validation findings in strict mode")
 
     version = sinks.publish_tables(spark, root, tables, validate=validate)
     base = f"{root.rstrip('/')}/versions/{version}"
     written = {name: spark.read.parquet(f"{base}/{name}") for name in tables}
-    validation_report(written, priced).write.parquet(f"{base}/_validation")
-    sinks.replace_table(quality.sale_line_issues(warehouse), f"{base}/_quarantine")
     return union_all([df.agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("table_name"), "row_count")
                       for name, df in written.items()])
@@ -93,16 +95,17 @@ def refresh_warehouse(warehouse: Warehouse, root: str, strict: bool = False) ->
 def publish_store_daily(warehouse: Warehouse, root: str, skip_if_empty: bool = False) -> DataFrame:
     """Publish a fresh daily store aggregate under ``root`` and return the
     live version read back.  An input without sales publishes an empty
-    table unless ``skip_if_empty`` keeps the previous version."""
+    table unless ``skip_if_empty`` keeps the previous version.  A written
+    version that repeats a store day is refused and the previous one stays
+    live."""
     spark = warehouse.spark
     daily = aggregates.store_daily(warehouse.fact_store_sales, warehouse.dim_store)
     if skip_if_empty and daily.isEmpty() and sinks.live_version(spark, root, "store_daily"):
         return sinks.read_published(spark, root, "store_daily")
 
     def validate(written):
-        recomputed = aggregates.store_daily(warehouse.fact_store_sales, warehouse.dim_store)
-        if quality.reconcile(written["store_daily"], recomputed).limit(1).count():
-            raise ValidationError("store_daily does not reconcile with the sales fact")
+        if repeated_keys(written).limit(1).count():
+            raise ValidationError("store_daily repeats a store day")
 
     sinks.publish_tables(spark, root, {"store_daily": daily}, validate=validate)
     return sinks.read_published(spark, root, "store_daily")

@@ -75,15 +75,19 @@ def write_by_month(df: DataFrame, path: str, date_key: str,
     laid.write.mode("overwrite").partitionBy(month_col).parquet(path)
 
 
+def run_concurrently(*actions):
+    """Run independent Spark actions as concurrent jobs and return their
+    results in order; the first failure is raised after all of them end."""
+    with ThreadPoolExecutor(max_workers=max(1, min(len(actions), 8))) as pool:
+        futures = [pool.submit(action) for action in actions]
+    return [future.result() for future in futures]
+
+
 def write_all(outputs: dict[str, DataFrame], mode: str = "errorifexists") -> None:
     """Write several DataFrames as concurrent Spark jobs, so small tables
-    do not wait for each other and the cluster stays busy; the first
-    failure is raised after all writes end."""
-    with ThreadPoolExecutor(max_workers=max(1, min(len(outputs), 8))) as pool:
-        futures = [pool.submit(lambda p=p, d=d: d.write.mode(mode).parquet(p))
-                   for p, d in outputs.items()]
-    for future in futures:
-        future.result()
+    do not wait for each other and the cluster stays busy."""
+    run_concurrently(*[lambda p=p, d=d: d.write.mode(mode).parquet(p)
+                       for p, d in outputs.items()])
 
 
 _LOG = "_publication_log"
@@ -96,7 +100,9 @@ def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     Each table is written to ``root/versions/<version>/<name>``.  Then
     ``validate(version_frames)`` runs (it raises to refuse the version) and
     only then is the version appended to the publication log, which is the
-    one step that makes it live.  Returns the version id.
+    one step that makes it live.  ``validate`` may also take the version
+    folder as a second argument, to write reports beside the tables.
+    Returns the version id.
     """
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     version = now.strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
@@ -104,7 +110,10 @@ def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     write_all({f"{base}/{name}": df for name, df in tables.items()})
     written = {name: spark.read.parquet(f"{base}/{name}") for name in tables}
     if validate is not None:
-        validate(written)
+        if validate.__code__.co_argcount >= 2:
+            validate(written, base)
+        else:
+            validate(written)
     entry = spark.createDataFrame(
         [(now, version, ",".join(sorted(tables)))],
         "published_at timestamp_ntz, version string, tables string")
