@@ -213,14 +213,21 @@ def top_products_by_country(fact_store_sales: DataFrame, dim_store: DataFrame,
 
 
 def approx_distinct_buyers(fact_store_sales: DataFrame, dim_store: DataFrame,
-                           relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct buying customers per country and month
-    (HyperLogLog++, fixed-size sketches merged across partitions)."""
+                           lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct buying customers per country and month.
+
+    Uses mergeable HyperLogLog sketches (Apache DataSketches): each
+    partition builds a fixed-size sketch per group and only sketches are
+    shuffled.  Small groups stay in the sketch's exact list mode; large ones
+    have a relative standard error of about 1.04 / 2^(lg_config_k / 2)
+    (0.4% at the default 16).
+    """
     month = dates.month_start(dates.key_to_date(F.col("sale_date_key")))
     buyers = fact_store_sales.where(F.col("customer_id").isNotNull())
     return (with_store_geography(buyers, dim_store)
             .groupBy("country_name", month.alias("month_start"))
-            .agg(F.approx_count_distinct("customer_id", relative_error).alias("buyers_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k))
+                 .alias("buyers_estimate")))
 
 
 def approx_line_amount_quantiles(fact_store_sales: DataFrame, accuracy: int = 10000) -> DataFrame:
