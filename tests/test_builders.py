@@ -115,3 +115,20 @@ def test_incremental_merge_gives_full_rebuild(spark):
     assert [(r.store_id, r.sale_date_key) for r in restated.collect()] == [(2, 20260627)]
     merged = aggregates.merge_by_key(stale.where("store_id = 2"), restated, ["store_id", "sale_date_key"])
     assert merged.collect() == full.where("store_id = 2").collect()
+
+
+def test_published_types_follow_the_declarations(spark):
+    from vitrine.plans.schemas import conform, schema_of
+    w = Warehouse(small_sources(spark))
+    for name, df in w.tables().items():
+        assert conform(df, name).schema.simpleString() == schema_of(name).simpleString()
+    import pytest
+    with pytest.raises(ValueError):
+        conform(w.dim_store.drop("country_code"), "dim_store")
+
+
+def test_calendar_roles_keep_missing_dates(spark):
+    w = Warehouse(small_sources(spark))
+    with_dates = dimensions.with_calendar(w.fact_supply, w.dim_date, "receipt_date_key", "receipt")
+    rows = {r.order_line_id: r for r in with_dates.collect()}
+    assert rows[4].receipt_full_date is None and rows[1].receipt_day_name == "Vendredi"

@@ -539,3 +539,32 @@ def upsert_online_order_status(spark, landing, files_per_batch: int | None = 1):
     from vitrine.streaming import online_orders as oo
     return _stream(spark, landing, "upsert_online_order_status", oo.order_latest_status,
                    oo.read_order_status, files_per_batch)
+
+
+# --- operational reports ---------------------------------------------------
+
+def payment_method_mix(spark, folder):
+    """Revenue share of each payment method per country and month."""
+    from vitrine.plans import reports
+    w = warehouse(spark, folder)
+    return reports.payment_method_mix(w.fact_store_sales, w.dim_store)
+
+
+def customer_segments(spark, folder, as_of=_dt.date(2027, 1, 1)):
+    """Customers labelled by recency, frequency and spend."""
+    from vitrine.plans import reports
+    return reports.segments(customers.recency_frequency_spend(
+        warehouse(spark, folder).fact_store_sales, as_of))
+
+
+def stock_alerts(spark, folder):
+    """Active products at or below their alert threshold at each store's last count."""
+    from vitrine.plans import reports
+    return reports.stock_alerts(SourceTables(spark, folder).stock_levels)
+
+
+def returns_by_outcome(spark, folder):
+    """After-sales cases, units, cost and resolution time per country, month and outcome."""
+    from vitrine.plans import reports
+    w = warehouse(spark, folder)
+    return reports.returns_by_outcome(w.fact_returns, w.dim_store)

@@ -107,3 +107,15 @@ def build_dim_customer(customers: DataFrame, places: DataFrame) -> DataFrame:
             .join(F.broadcast(city_country(places)), "city_id")
             .select(F.col("id").alias("customer_id"), F.col("name").alias("full_name"),
                     "email", "city_name", "country_name"))
+
+
+def with_calendar(fact: DataFrame, dim_date: DataFrame, key: str, prefix: str,
+                  attributes=("full_date", "year", "quarter", "month", "month_name",
+                              "iso_week", "day_name", "is_holiday")) -> DataFrame:
+    """Attach calendar attributes to one date role of a fact (sale, order,
+    receipt, deposit, resolution), prefixed with the role name.  The
+    calendar is bounded by its date range and broadcast; a left join keeps
+    rows whose optional date is NULL."""
+    cal = dim_date.select(F.col("date_key").alias(key),
+                          *[F.col(a).alias(f"{prefix}_{a}") for a in attributes])
+    return fact.join(F.broadcast(cal), key, "left")

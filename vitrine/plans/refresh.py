@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.checks import union_all
 from vitrine.plans import aggregates, facts, quality
+from vitrine.plans.schemas import conform
 from vitrine.plans.warehouse import Warehouse
 from vitrine.sources import sinks
 
@@ -67,6 +68,7 @@ def refresh_warehouse(warehouse: Warehouse, root: str, strict: bool = False) ->
     spark: SparkSession = warehouse.spark
     tables = dict(warehouse.tables())
     tables["store_daily"] = aggregates.store_daily(warehouse.fact_store_sales, warehouse.dim_store)
+    tables = {name: conform(df, name) for name, df in tables.items()}
     s = warehouse.sources
     priced = facts.priced_sale_lines(s.receipt_lines, s.receipts)
 
@@ -107,7 +109,8 @@ def publish_store_daily(warehouse: Warehouse, root: str, skip_if_empty: bool = F
         if repeated_keys(written).limit(1).count():
             raise ValidationError("store_daily repeats a store day")
 
-    sinks.publish_tables(spark, root, {"store_daily": daily}, validate=validate)
+    sinks.publish_tables(spark, root, {"store_daily": conform(daily, "store_daily")},
+                         validate=validate)
     return sinks.read_published(spark, root, "store_daily")
 
 
