@@ -3,8 +3,9 @@
 Every aggregate groups the fact on its narrowest keys first (ids and date
 keys) and joins descriptive attributes afterwards, so the shuffle carries
 partial sums instead of fact rows, and the dimension join sees one row per
-group.  Dimensions built from the fixed reference tables (stores and
-places) are broadcast.
+group.  The store dimension is broadcast when the caller marked it so
+after a size check (see ``operators.joins``); the calendar is bounded by
+its date range and always broadcast.
 """
 
 from __future__ import annotations
@@ -39,8 +40,7 @@ def store_daily(fact_store_sales: DataFrame, dim_store: DataFrame,
     gives infinities on zero revenue.
     """
     daily = fact_store_sales.groupBy("store_id", "sale_date_key").agg(*_sales_measures())
-    stores = F.broadcast(dim_store.select(*STORE_ATTRIBUTES))
-    joined = daily.join(stores, "store_id")
+    joined = daily.join(dim_store.select(*STORE_ATTRIBUTES), "store_id")
     if signed:
         joined = joined.dropna(subset=STORE_ATTRIBUTES + ["sale_date_key"])
         rate = money.margin_rate_signed(F.col("gross_margin"), F.col("net_revenue"))
@@ -90,8 +90,7 @@ def geography_rollup(fact_store_sales: DataFrame, dim_store: DataFrame) -> DataF
                  .groupBy((F.col("sale_date_key") / 10000).cast("int").alias("sale_year"), "store_id")
                  .agg(F.sum("net_amount").alias("net_revenue"),
                       F.sum("quantity").cast("bigint").alias("units_sold"))
-                 .join(F.broadcast(dim_store.select("store_id", "city_name", "country_name")),
-                       "store_id"))
+                 .join(dim_store.select("store_id", "city_name", "country_name"), "store_id"))
     year, country, city, store = "sale_year", "country_name", "city_name", "store_id"
     rolled = per_store.groupingSets(
         [[year, country, city, store], [year, country, city], [year, country], [year]],
@@ -108,9 +107,10 @@ def geography_rollup(fact_store_sales: DataFrame, dim_store: DataFrame) -> DataF
 
 def with_store_geography(df: DataFrame, dim_store: DataFrame, key: str = "store_id",
                          attributes=("country_name",)) -> DataFrame:
-    """Inner join of a fact or aggregate to store attributes."""
+    """Inner join of a fact or aggregate to store attributes (broadcast
+    when the caller marked the store dimension for it)."""
     stores = dim_store.select(F.col("store_id").alias(key), *attributes)
-    return df.join(F.broadcast(stores), key)
+    return df.join(stores, key)
 
 
 def period_totals(fact_store_sales: DataFrame, dim_store: DataFrame, grain: str) -> DataFrame:

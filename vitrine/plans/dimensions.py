@@ -1,9 +1,9 @@
 """Dimensions: calendar, product, store and customer.
 
-The reference tables behind them (places, product_refs, stores) are written
-once and do not grow with the business, so they are broadcast into the
-joins.  Products and customers grow; their joins are left to adaptive
-execution, which broadcasts them only when their measured size is small.
+The list of places is fixed (countries and cities), so it is broadcast into
+the joins.  Brands and categories are broadcast when their extract passes the
+size check; products, stores and customers grow with the business and are
+joined without hints unless a caller has checked their size.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions import dates
+from vitrine.operators.joins import broadcast_if_bounded
 
 DEFAULT_CALENDAR = (_dt.date(2011, 1, 1), _dt.date(2027, 12, 31))
 
@@ -50,7 +51,8 @@ def _places(places: DataFrame, kind: str) -> DataFrame:
 
 def city_country(places: DataFrame) -> DataFrame:
     """Each city with its country's name and code (cities whose parent is
-    not a country are left out)."""
+    not a country are left out).  Places are a fixed list, so the result is
+    safe to broadcast."""
     cities = _places(places, "city").select(
         F.col("place_id").alias("city_id"), F.col("name").alias("city_name"),
         F.col("parent_id").alias("country_id"))
@@ -75,9 +77,11 @@ def build_dim_product(products: DataFrame, product_refs: DataFrame) -> DataFrame
         F.col("ref_id").alias("brand_id"), F.col("name").alias("brand_name"))
     categories = product_refs.where(F.col("kind") == "category").select(
         F.col("ref_id").alias("category_id"), F.col("name").alias("category_name"))
+    brands = broadcast_if_bounded(brands, product_refs)
+    categories = broadcast_if_bounded(categories, product_refs)
     return (products
-            .join(F.broadcast(brands), "brand_id")
-            .join(F.broadcast(categories), "category_id")
+            .join(brands, "brand_id")
+            .join(categories, "category_id")
             .select(F.col("id").alias("product_id"), F.col("name").alias("product_name"),
                     "barcode", "category_name", "brand_name", "list_price"))
 

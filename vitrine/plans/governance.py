@@ -56,7 +56,7 @@ def restrict_to_country(df: DataFrame, dim_store: DataFrame, country_code: str,
     """Rows of stores whose country code equals ``country_code`` exactly."""
     stores = (dim_store.where(F.col("country_code") == F.lit(country_code))
               .select(F.col("store_id").alias(store_key)))
-    return df.join(F.broadcast(stores), store_key, "left_semi")
+    return df.join(stores, store_key, "left_semi")
 
 
 def restrict_to_store(df: DataFrame, store_id: int, store_key: str = "store_id") -> DataFrame:

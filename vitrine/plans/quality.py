@@ -136,7 +136,7 @@ def sale_line_issues(warehouse: Warehouse) -> DataFrame:
                  & money.fits(vat) & money.fits(net - cost))
     looked_up = (lines.join(headers, "receipt_id", "left")
                  .join(products, "product_id", "left")
-                 .join(F.broadcast(stores), "_store_id", "left")
+                 .join(stores, "_store_id", "left")
                  .join(customers, "_customer_id", "left"))
     has_receipt = F.col("_has_receipt").isNotNull()
     reasons = F.array_compact(F.array(

@@ -11,12 +11,18 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from vitrine.operators.joins import broadcast_if_bounded
 from vitrine.plans import dimensions, facts
 from vitrine.sources.raw import SourceTables
 
 
 class Warehouse:
-    """Dimensions and facts of the star schema over ``sources``."""
+    """Dimensions and facts of the star schema over ``sources``.
+
+    The store and product dimensions come marked for broadcast when their
+    source extract passes the size check of ``operators.joins``; every
+    join with them then ships the dimension instead of shuffling the fact.
+    """
 
     def __init__(self, sources: SourceTables,
                  calendar: tuple[_dt.date, _dt.date] = dimensions.DEFAULT_CALENDAR):
@@ -30,12 +36,17 @@ class Warehouse:
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return dimensions.build_dim_product(self.sources.products, self.sources.product_refs)
+        """Broadcast into joins when the product extract is small enough."""
+        s = self.sources
+        return broadcast_if_bounded(dimensions.build_dim_product(s.products, s.product_refs),
+                                    s.products)
 
     @cached_property
     def dim_store(self) -> DataFrame:
+        """Broadcast into joins when the store extract is small enough."""
         s = self.sources
-        return dimensions.build_dim_store(s.stores, s.places, s.purchase_orders)
+        return broadcast_if_bounded(dimensions.build_dim_store(s.stores, s.places, s.purchase_orders),
+                                    s.stores)
 
     @cached_property
     def dim_customer(self) -> DataFrame:

@@ -75,17 +75,17 @@ def order_first_seen(events: DataFrame) -> DataFrame:
 
 def order_latest_status(events: DataFrame) -> DataFrame:
     """Per order: the latest event (event time, then event id) and the
-    number of distinct events (update mode).  One stateful aggregation;
-    its state per order holds the latest event and the set of event ids
-    seen, so repeats of an event are counted once."""
+    number of distinct events (update mode).  Repeats are dropped by event
+    id first, so the per-order aggregation only counts; both states are
+    spread by their keys, and an order with very many events never holds
+    them all in one state row."""
     latest = F.max(F.struct("event_time", "event_id", "delivery_status", "net_amount"))
-    return (events.groupBy("order_id")
-            .agg(latest.alias("_l"), F.collect_set("event_id").alias("_ids"))
+    return (events.dropDuplicates(["event_id"]).groupBy("order_id")
+            .agg(latest.alias("_l"), F.count(F.lit(1)).alias("events"))
             .select(F.col("order_id").alias("online_order_id"),
                     F.col("_l.delivery_status").alias("delivery_status"),
                     F.col("_l.net_amount").alias("net_amount"),
-                    F.col("_l.event_time").alias("last_event_time"),
-                    F.size("_ids").cast("bigint").alias("events")))
+                    F.col("_l.event_time").alias("last_event_time"), "events"))
 
 
 def run_to_log(stream: DataFrame, log_path: str, checkpoint: str, available_now: bool = True,
