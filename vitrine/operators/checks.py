@@ -26,19 +26,6 @@ def duplicate_keys(df: DataFrame, key: str, table_name: str) -> DataFrame:
                     F.col(key).cast("string").alias("key_value"), "copies"))
 
 
-def orphan_keys(fact: DataFrame, column: str, dim: DataFrame, dim_key: str,
-                fact_table: str) -> DataFrame:
-    """Non-NULL values of ``fact.column`` with no ``dim`` row, with the
-    number of fact rows carrying each."""
-    keys = (fact.where(F.col(column).isNotNull())
-            .groupBy(F.col(column).cast("bigint").alias("key_value"))
-            .agg(F.count(F.lit(1)).alias("rows")))
-    known = dim.select(F.col(dim_key).cast("bigint").alias("key_value"))
-    return (keys.join(known, "key_value", "left_anti")
-            .select(F.lit(fact_table).alias("fact_table"), F.lit(column).alias("column_name"),
-                    "key_value", "rows"))
-
-
 def orphan_keys_by_column(fact: DataFrame, fact_table: str,
                           references: dict[str, tuple[str, DataFrame, str]]) -> DataFrame:
     """Orphan keys of several columns of one fact in a single pass.

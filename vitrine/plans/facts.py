@@ -170,19 +170,6 @@ _ORDER_FIELDS = ["product_id", "delivering_store_id", "customer_id", "quantity",
                  "net_amount", "delivery_fee", "delivery_status"]
 
 
-def latest_order_states(web_orders: DataFrame) -> DataFrame:
-    """Per web order: its latest event (greatest event time, then event id),
-    its first event time and its number of distinct events."""
-    latest = F.max(F.struct("event_time", "event_id", *_ORDER_FIELDS))
-    return (web_orders.groupBy("order_id")
-            .agg(latest.alias("_last"), F.min("event_time").alias("first_event_time"),
-                 F.count_distinct("event_id").alias("events"))
-            .select("order_id", "first_event_time", "events",
-                    F.col("_last.event_time").alias("last_event_time"),
-                    F.col("_last.event_id").alias("last_event_id"),
-                    *[F.col(f"_last.{c}").alias(c) for c in _ORDER_FIELDS]))
-
-
 def build_fact_online_sales(web_orders: DataFrame) -> DataFrame:
     """One row per web order in its latest known state, dated by its first
     event; cancelled orders are kept."""
