@@ -132,3 +132,24 @@ def test_calendar_roles_keep_missing_dates(spark):
     with_dates = dimensions.with_calendar(w.fact_supply, w.dim_date, "receipt_date_key", "receipt")
     rows = {r.order_line_id: r for r in with_dates.collect()}
     assert rows[4].receipt_full_date is None and rows[1].receipt_day_name == "Vendredi"
+
+
+def test_receipt_fields_only_for_received_statuses(spark):
+    s = small_sources(spark)
+    fact = facts.build_fact_supply(s.purchase_lines, s.purchase_orders,
+                                   received_statuses=["recue", "partielle"])
+    rows = {r.order_line_id: r for r in fact.collect()}
+    assert rows[1].receipt_date_key == 20260102 and rows[3].lead_time_days == -1
+    assert rows[5].receipt_date_key == 20260107
+    assert rows[4].quantity_received is None
+
+
+def test_country_vat_rates(spark):
+    w = Warehouse(small_sources(spark))
+    rates = spark.createDataFrame([("PU", D("0.20"))], "country_code string, vat_rate decimal(5,4)")
+    s = w.sources
+    fact = facts.build_fact_store_sales(s.receipt_lines, s.receipts,
+                                        store_vat_rates=facts.store_vat_rates(w.dim_store, rates))
+    rows = {r.sale_line_id: r for r in fact.collect()}
+    assert rows[10].vat_amount == D("60.00")
+    assert rows[16].vat_amount == D("1.80")

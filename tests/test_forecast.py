@@ -41,3 +41,10 @@ def test_minimum_rows_guard(spark):
     nine = spark.range(9)
     assert not forecast.has_rows(nine) and forecast.has_rows(spark.range(10))
     assert forecast.has_rows(nine.where(F.col("id") > 100), 0)
+
+
+def test_date_cutoff_split(spark):
+    rows = spark.createDataFrame([(1, 20260101, 1, 1), (1, 20260301, 1, 1)],
+                                 "store_id bigint, sale_date_key int, previous_units bigint, units_sold bigint")
+    got = {r.sale_date_key: r.is_test for r in forecast.demand_split_by_date(rows, 20260201).collect()}
+    assert got == {20260101: False, 20260301: True}

@@ -51,3 +51,16 @@ def test_level1_drops_confidential_columns(spark):
     view = governance.role_view(fact, "fact_store_sales", "marketing")
     assert "cost_amount" not in view.columns and "gross_margin" not in view.columns
     assert "net_amount" in view.columns and view.count() == fact.count()
+
+
+def test_kpi_audiences(spark):
+    from vitrine.plans import kpis
+    w = Warehouse(small_sources(spark))
+    margin = kpis.gross_margin(w.fact_store_sales)
+    assert governance.kpi_view(margin, 7, "cfo").count() == margin.count() == 3
+    with pytest.raises(PermissionError):
+        governance.kpi_view(margin, 7, "marketing")
+    lead = kpis.lead_time(w.fact_supply)
+    assert governance.kpi_view(lead, 11, "logistics").count() == lead.count()
+    units = kpis.units_sold(w.fact_store_sales)
+    assert {r.store_id for r in governance.kpi_view(units, 3, "store_manager", store_id=2).collect()} == {2}

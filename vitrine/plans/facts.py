@@ -35,18 +35,26 @@ def _payment_method(receipts: DataFrame) -> Column:
 
 
 def priced_sale_lines(receipt_lines: DataFrame, receipts: DataFrame,
-                      vat_rate=money.VAT_RATE) -> DataFrame:
+                      vat_rate=money.VAT_RATE, store_vat_rates: DataFrame | None = None) -> DataFrame:
     """Sale lines joined to their receipt, with the five amounts in wide
     decimals and ``amounts_fit`` telling whether all of them fit the stored
-    DECIMAL(12,2).  Lines without a receipt are dropped."""
+    DECIMAL(12,2).  Lines without a receipt are dropped.
+
+    VAT is ``vat_rate`` on every line unless ``store_vat_rates`` (store_id,
+    vat_rate) gives a rate for the selling store (see ``store_vat_rates``)."""
     headers = distinct_by_key(receipts, ["id"]).select(
         F.col("id").alias("receipt_id"), "store_id", "customer_id",
         F.col("created_at").alias("sold_at"),
         _payment_method(receipts).alias("payment_method"))
     lines = distinct_by_key(receipt_lines, ["id"])
     joined = lines.join(headers, "receipt_id")
+    rate = F.lit(vat_rate).cast("decimal(5,4)")
+    if store_vat_rates is not None:
+        joined = joined.join(store_vat_rates.select("store_id", F.col("vat_rate").alias("_rate")),
+                             "store_id", "left")
+        rate = F.coalesce(F.col("_rate").cast("decimal(5,4)"), rate)
     net = money.net_amount(F.col("quantity"), F.col("unit_price"))
-    vat = money.vat_amount(net, vat_rate)
+    vat = money.vat_amount(net, rate)
     cost = money.cost_amount(F.col("quantity"), F.col("unit_cost"))
     priced = joined.select(
         F.col("id").alias("sale_line_id"), "product_id", "store_id", "customer_id",
@@ -59,13 +67,20 @@ def priced_sale_lines(receipt_lines: DataFrame, receipts: DataFrame,
     return priced.withColumn("amounts_fit", fit)
 
 
+def store_vat_rates(dim_store: DataFrame, country_rates: DataFrame) -> DataFrame:
+    """VAT rate of each store from a (country_code, vat_rate) table; the
+    result has one row per store, so it is bounded by the store list."""
+    return dim_store.select("store_id", "country_code").join(country_rates, "country_code")
+
+
 def build_fact_store_sales(receipt_lines: DataFrame, receipts: DataFrame,
-                           vat_rate=money.VAT_RATE) -> DataFrame:
+                           vat_rate=money.VAT_RATE,
+                           store_vat_rates: DataFrame | None = None) -> DataFrame:
     """One row per sale line with net, VAT, gross, cost and margin amounts,
     the sale date key of its receipt and the payment method.  Lines whose
     amounts do not fit DECIMAL(12,2) are left out (see
     ``overflowing_sale_lines``)."""
-    priced = priced_sale_lines(receipt_lines, receipts, vat_rate)
+    priced = priced_sale_lines(receipt_lines, receipts, vat_rate, store_vat_rates)
     return priced.where("amounts_fit").select(
         *[money.narrow(F.col(c)).alias(c) if c in _AMOUNTS else F.col(c)
           for c in FACT_STORE_SALES_COLUMNS])
@@ -84,10 +99,15 @@ FACT_SUPPLY_COLUMNS = [
 
 
 def supply_lines(purchase_lines: DataFrame, purchase_orders: DataFrame,
-                 parse=None) -> DataFrame:
+                 parse=None, received_statuses: list[str] | None = None) -> DataFrame:
     """Purchase lines joined to their order, with the order's times parsed
     by ``parse`` (identity for timestamp columns).  Lines without an order
-    are dropped; copies count once."""
+    are dropped; copies count once.
+
+    By default an order's last update counts as its receipt whatever its
+    status.  With ``received_statuses`` (compared case-insensitively), the
+    receipt date, received quantity and lead time of orders in any other
+    status are NULL."""
     parse = parse or (lambda c: c)
     orders = distinct_by_key(purchase_orders, ["id"]).select(
         F.col("id").alias("order_id"), "store_id", "center_id",
@@ -97,6 +117,10 @@ def supply_lines(purchase_lines: DataFrame, purchase_orders: DataFrame,
     lines = distinct_by_key(purchase_lines, ["id"])
     received = (F.col("quantity_received") if "quantity_received" in purchase_lines.columns
                 else F.col("quantity"))
+    if received_statuses is not None:
+        was_received = F.lower(F.col("order_status")).isin([x.lower() for x in received_statuses])
+        orders = orders.withColumn("received_at", F.when(was_received, F.col("received_at")))
+        received = F.when(was_received, received)
     return lines.join(orders, "order_id").select(
         F.col("id").alias("order_line_id"), "product_id", "store_id", "center_id",
         dates.date_key(F.col("ordered_at")).alias("order_date_key"),
@@ -109,7 +133,8 @@ def supply_lines(purchase_lines: DataFrame, purchase_orders: DataFrame,
 
 
 def build_fact_supply(purchase_lines: DataFrame, purchase_orders: DataFrame,
-                      lenient: bool = False) -> DataFrame:
+                      lenient: bool = False,
+                      received_statuses: list[str] | None = None) -> DataFrame:
     """One row per purchase-order line with order and receipt date keys,
     quantities, unit cost and lead time in whole days (rounded down,
     negatives kept).  The order's last update counts as its receipt.  When
@@ -122,7 +147,8 @@ def build_fact_supply(purchase_lines: DataFrame, purchase_orders: DataFrame,
     parse = None
     if dict(purchase_orders.dtypes).get("created_at") == "string":
         parse = dates.try_parse_timestamp if lenient else dates.parse_timestamp
-    return supply_lines(purchase_lines, purchase_orders, parse).select(*FACT_SUPPLY_COLUMNS)
+    return supply_lines(purchase_lines, purchase_orders, parse,
+                        received_statuses).select(*FACT_SUPPLY_COLUMNS)
 
 
 FACT_RETURNS_COLUMNS = [

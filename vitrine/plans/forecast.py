@@ -47,6 +47,13 @@ def demand_split(features: DataFrame) -> DataFrame:
     return features.withColumn("is_test", bucket == 0)
 
 
+def demand_split_by_date(features: DataFrame, first_test_key: int) -> DataFrame:
+    """Time-ordered alternative to the key split: store days from
+    ``first_test_key`` (yyyyMMdd) on are test rows, so the model never
+    trains on days later than those it is tested on."""
+    return features.withColumn("is_test", F.col("sale_date_key") >= F.lit(first_test_key))
+
+
 def _assembled(df: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
         df.withColumn("store_id_f", F.col("store_id").cast("double"))

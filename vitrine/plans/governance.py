@@ -89,3 +89,51 @@ def minimize_customer(df: DataFrame) -> DataFrame:
     """Keep only customer identity, e-mail and geography."""
     keep = ["customer_id", "full_name", "email", "city_name", "country_name"]
     return df.select(*[c for c in keep if c in df.columns])
+
+
+# Audience of each catalogue indicator: the roles it is published to.
+# Roles with full access (analysts, data scientists, leadership, finance)
+# see every indicator; row scopes still apply to country and store managers.
+_ALL = frozenset(ROLES)
+_FULL_ACCESS = frozenset({"data_scientist", "analyst", "platform_admin", "ceo", "cfo", "finance"})
+KPI_AUDIENCE = {
+    1: _ALL, 2: _ALL, 3: _ALL, 4: _ALL,
+    5: frozenset({"country_manager"}),
+    6: frozenset(),
+    7: frozenset(),
+    8: frozenset({"country_manager"}),
+    9: frozenset({"country_manager"}),
+    10: frozenset({"logistics", "store_manager"}),
+    11: frozenset({"logistics"}),
+    12: frozenset({"logistics"}),
+    13: frozenset({"logistics"}),
+    14: _ALL,
+    15: frozenset({"country_manager"}),
+    16: frozenset({"marketing"}),
+    17: _ALL,
+    18: frozenset({"commercial"}),
+    19: frozenset(),
+    20: frozenset({"logistics"}),
+}
+
+
+def kpi_view(df: DataFrame, kpi: int, role: str, *, dim_store: DataFrame | None = None,
+             country_code: str | None = None, store_id: int | None = None,
+             store_key: str = "store_id") -> DataFrame:
+    """Indicator ``kpi`` as ``role`` may see it: refused outside its
+    audience, rows limited to the role's scope before any further
+    aggregation, and level-2 columns removed for level-1 roles."""
+    if role not in ROLES:
+        raise PermissionError(f"unknown role {role!r}")
+    if role not in _FULL_ACCESS and role not in KPI_AUDIENCE.get(kpi, frozenset()):
+        raise PermissionError(f"KPI {kpi} is not published to {role!r}")
+    r = ROLES[role]
+    if r.scope == "country":
+        if country_code is None or dim_store is None:
+            raise PermissionError("a country manager view needs a country code")
+        df = restrict_to_country(df, dim_store, country_code, store_key)
+    elif r.scope == "store":
+        if store_id is None:
+            raise PermissionError("a store manager view needs a store id")
+        df = restrict_to_store(df, store_id, store_key)
+    return df if r.level2 else restrict_columns(df)
