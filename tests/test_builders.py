@@ -153,3 +153,25 @@ def test_country_vat_rates(spark):
     rows = {r.sale_line_id: r for r in fact.collect()}
     assert rows[10].vat_amount == D("60.00")
     assert rows[16].vat_amount == D("1.80")
+
+
+def test_restatement_limited_to_touched_days(spark):
+    w = Warehouse(small_sources(spark))
+    s = w.sources
+    restated = aggregates.restated_store_daily(s.receipt_lines, s.receipts, w.dim_store,
+                                               dt.datetime(2026, 7, 1))
+    full = aggregates.store_daily(w.fact_store_sales, w.dim_store)
+    assert restated.collect() == full.where("store_id = 2").collect()
+
+
+def test_restate_and_merge_publishes_full_aggregate(spark, work_dir):
+    from vitrine.plans import refresh
+    from vitrine.sources import sinks
+    w = Warehouse(small_sources(spark))
+    full = aggregates.store_daily(w.fact_store_sales, w.dim_store)
+    stale = full.withColumn("sales_count", F.lit(99).cast("bigint"))
+    sinks.publish_tables(spark, work_dir, {"store_daily": stale})
+    restated = refresh.restate_and_merge(w, work_dir, dt.datetime(2026, 7, 1))
+    assert [(r.store_id, r.sales_count) for r in restated.collect()] == [(2, 2)]
+    live = {(r.store_id, r.sales_count) for r in sinks.read_published(spark, work_dir, "store_daily").collect()}
+    assert live == {(1, 99), (2, 2)}

@@ -106,11 +106,18 @@ def store_daily_preview(spark: SparkSession, folder: str) -> DataFrame:
 def store_daily_incremental(spark: SparkSession, folder: str,
                             cutoff: _dt.datetime = _dt.datetime(2026, 12, 1)) -> DataFrame:
     """Restated daily rows of the store days touched by receipts changed
-    since ``cutoff``."""
+    since ``cutoff``, computed from those days' sales only."""
     w = warehouse(spark, folder)
-    touched = aggregates.touched_store_days(w.sources.receipts, cutoff)
-    return aggregates.restate_store_days(aggregates.store_daily(w.fact_store_sales, w.dim_store),
-                                         touched)
+    return aggregates.restated_store_daily(w.sources.receipt_lines, w.sources.receipts,
+                                           w.dim_store, cutoff)
+
+
+def restate_store_daily(spark: SparkSession, folder: str, root: str,
+                        cutoff: _dt.datetime = _dt.datetime(2026, 12, 1)) -> DataFrame:
+    """Restate the touched store days and merge them into the store_daily
+    published under ``root``; returns the restated rows as published."""
+    from vitrine.plans import refresh
+    return refresh.restate_and_merge(warehouse(spark, folder), root, cutoff)
 
 
 def all_channel_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,12 +50,33 @@ def store_daily(fact_store_sales: DataFrame, dim_store: DataFrame,
 
 
 def touched_store_days(receipts: DataFrame, cutoff) -> DataFrame:
-    """(store_id, sale_date_key) of receipts updated at or after ``cutoff``."""
+    """(store_id, sale_date_key) of receipts updated at or after ``cutoff``;
+    the sale day comes from the receipt's creation time."""
     return (receipts.where(F.col("updated_at") >= F.lit(cutoff))
             .select("store_id", dates.date_key(F.col("created_at")).alias("sale_date_key"))
             .distinct())
 
 
+def restated_store_daily(receipt_lines: DataFrame, receipts: DataFrame, dim_store: DataFrame,
+                         cutoff) -> DataFrame:
+    """Daily rows of the store days touched since ``cutoff``, computed over
+    every sale of those days (not only the changed receipts).
+
+    Only the receipts of touched store days, and then only their lines, go
+    on to the dedupe, join and aggregation; the rest of the history is
+    scanned once and filtered out by two semi-joins.
+    """
+    from vitrine.plans.facts import build_fact_store_sales
+    touched = touched_store_days(receipts, cutoff)
+    day_receipts = (receipts.withColumn("_day", dates.date_key(F.col("created_at")))
+                    .join(touched.withColumnRenamed("sale_date_key", "_day"),
+                          ["store_id", "_day"], "left_semi")
+                    .drop("_day"))
+    day_lines = receipt_lines.join(day_receipts.select(F.col("id").alias("receipt_id")),
+                                   "receipt_id", "left_semi")
+    return store_daily(build_fact_store_sales(day_lines, day_receipts), dim_store)
+
+
 def restate_store_days(store_daily_rows: DataFrame, touched: DataFrame) -> DataFrame:
     """The daily rows of the touched store days only."""
     return (store_daily_rows.join(touched, ["store_id", "sale_date_key"], "left_semi")

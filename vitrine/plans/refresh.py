@@ -16,6 +16,8 @@ quarantine table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,6 +116,32 @@ def publish_store_daily(warehouse: Warehouse, root: str, skip_if_empty: bool = F
     return sinks.read_published(spark, root, "store_daily")
 
 
+def restate_and_merge(warehouse: Warehouse, root: str, cutoff) -> DataFrame:
+    """Incremental refresh of store_daily under ``root``: restate the store
+    days touched by receipts changed since ``cutoff``, merge them over the
+    live version by key (restated rows replace stored ones) and publish the
+    result as a new version.  Returns the restated rows, which are written
+    once beside the version and read back, so they are computed once."""
+    spark = warehouse.spark
+    s = warehouse.sources
+    restated = conform(aggregates.restated_store_daily(s.receipt_lines, s.receipts,
+                                                       warehouse.dim_store, cutoff), "store_daily")
+    restated_path = f"{root.rstrip('/')}/restated/{uuid.uuid4().hex}"
+    restated.write.parquet(restated_path)
+    restated = spark.read.parquet(restated_path)
+    keys = ["store_id", "sale_date_key"]
+    stored = (sinks.read_published(spark, root, "store_daily")
+              if sinks.live_version(spark, root, "store_daily") else None)
+    merged = restated if stored is None else aggregates.merge_by_key(stored, restated, keys)
+
+    def validate(written):
+        if repeated_keys(written).limit(1).count():
+            raise ValidationError("store_daily repeats a store day")
+
+    sinks.publish_tables(spark, root, {"store_daily": merged}, validate=validate)
+    return restated
+
+
 def load_new_sale_lines(incoming: DataFrame, target: str) -> DataFrame:
     """Incremental load: append to the stored sales fact at ``target`` the
     incoming lines whose sale_line_id it does not hold; stored rows win and
