@@ -575,3 +575,18 @@ def returns_by_outcome(spark, folder):
     from vitrine.plans import reports
     w = warehouse(spark, folder)
     return reports.returns_by_outcome(w.fact_returns, w.dim_store)
+
+
+def receipt_baskets(spark, folder):
+    """Receipts, lines per receipt and mean receipt value per store and month."""
+    from vitrine.plans import reports
+    w = warehouse(spark, folder)
+    s = w.sources
+    return reports.receipt_baskets(facts.priced_sale_lines(s.receipt_lines, s.receipts), w.dim_store)
+
+
+def stock_valuation(spark, folder):
+    """List-price value of each store's active stock at its last count."""
+    from vitrine.plans import reports
+    s = SourceTables(spark, folder)
+    return reports.stock_valuation(s.stock_levels, s.products)

@@ -57,7 +57,7 @@ def priced_sale_lines(receipt_lines: DataFrame, receipts: DataFrame,
     vat = money.vat_amount(net, rate)
     cost = money.cost_amount(F.col("quantity"), F.col("unit_cost"))
     priced = joined.select(
-        F.col("id").alias("sale_line_id"), "product_id", "store_id", "customer_id",
+        F.col("id").alias("sale_line_id"), "receipt_id", "product_id", "store_id", "customer_id",
         dates.date_key(F.col("sold_at")).alias("sale_date_key"), "quantity",
         net.alias("net_amount"), vat.alias("vat_amount"), (net + vat).alias("gross_amount"),
         cost.alias("cost_amount"), (net - cost).alias("gross_margin"), "payment_method")

@@ -70,3 +70,43 @@ def returns_by_outcome(fact_returns: DataFrame, dim_store: DataFrame) -> DataFra
                  F.sum("units").cast("bigint").alias("units"),
                  F.sum("repair_cost").cast("decimal(20,2)").alias("repair_cost"),
                  money.ratio(F.sum("_days"), F.sum("_closed")).alias("avg_resolution_days")))
+
+
+def receipt_baskets(priced_lines: DataFrame, dim_store: DataFrame) -> DataFrame:
+    """Till receipts per store and month: receipts, lines, lines per receipt
+    and mean receipt value.  The catalogue's basket indicator counts lines;
+    this one counts the receipts themselves.  Lines left out of the fact
+    (amount overflow) are left out here too."""
+    kept = priced_lines.where("amounts_fit")
+    per_receipt = (kept.groupBy("store_id", "receipt_id", "sale_date_key")
+                   .agg(F.count(F.lit(1)).alias("lines"), F.sum("net_amount").alias("value")))
+    month = dates.month_start(dates.key_to_date(F.col("sale_date_key")))
+    per_store = (per_receipt.groupBy("store_id", month.alias("month_start"))
+                 .agg(F.count(F.lit(1)).alias("receipts"),
+                      F.sum("lines").cast("bigint").alias("lines"),
+                      F.sum("value").alias("net_revenue")))
+    return (per_store.join(dim_store.select("store_id"), "store_id", "left_semi")
+            .select("store_id", "month_start", "receipts", "lines",
+                    money.ratio(F.col("lines"), F.col("receipts")).alias("lines_per_receipt"),
+                    money.ratio(F.col("net_revenue"), F.col("receipts")).alias("avg_receipt_value")))
+
+
+def stock_valuation(stock_levels: DataFrame, products: DataFrame) -> DataFrame:
+    """Value at list price of the active stock each store counted on its
+    last count day (negative miscounts count as zero); products missing
+    from the catalogue are counted in units but not valued."""
+    counts = stock_levels.withColumn("count_date", F.col("taken_at").cast("date"))
+    last_day = counts.groupBy("store_id").agg(F.max("count_date").alias("count_date"))
+    that_day = counts.join(last_day, ["store_id", "count_date"], "left_semi")
+    latest = (that_day.groupBy("store_id", "product_id", "count_date")
+              .agg(F.max(F.struct("taken_at", "reading_id", "is_active", "on_hand")).alias("_r"))
+              .where(F.col("_r.is_active"))
+              .select("store_id", "product_id", "count_date",
+                      F.greatest(F.col("_r.on_hand"), F.lit(0)).alias("units")))
+    prices = products.dropDuplicates(["id"]).select(F.col("id").alias("product_id"), "list_price")
+    valued = latest.join(prices, "product_id", "left")
+    return (valued.groupBy("store_id", "count_date")
+            .agg(F.count(F.lit(1)).alias("active_products"),
+                 F.sum("units").cast("bigint").alias("units_on_hand"),
+                 F.sum(F.col("units").cast("decimal(10,0)") * F.col("list_price"))
+                 .cast(money.TOTAL).alias("stock_value")))
