@@ -14,10 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine import session
-from vitrine.plans import aggregates, customers, dimensions, facts, forecast, governance, kpis, quality
+from vitrine.functions.dates import null_sentinel
+from vitrine.operators.rows import top_k_per_group
+from vitrine.plans import (aggregates, customers, dimensions, facts, forecast, governance, kpis,
+                           quality, refresh, reports)
 from vitrine.plans.warehouse import Warehouse
 from vitrine.sources import sinks
 from vitrine.sources.raw import SourceTables
+from vitrine.streaming import online_orders as oo
 
 
 def warehouse(spark: SparkSession, folder: str) -> Warehouse:
@@ -58,7 +62,6 @@ def build_fact_supply(spark: SparkSession, folder: str) -> DataFrame:
 
 def supply_lead_time_sentinel(spark: SparkSession, folder: str) -> DataFrame:
     """Lead times as a loader that erases -1 through a NULL sentinel stores them."""
-    from vitrine.functions.dates import null_sentinel
     return warehouse(spark, folder).fact_supply.select(
         "order_line_id", "receipt_date_key",
         null_sentinel(F.col("lead_time_days")).alias("lead_time_days"))
@@ -116,7 +119,6 @@ def restate_store_daily(spark: SparkSession, folder: str, root: str,
                         cutoff: _dt.datetime = _dt.datetime(2026, 12, 1)) -> DataFrame:
     """Restate the touched store days and merge them into the store_daily
     published under ``root``; returns the restated rows as published."""
-    from vitrine.plans import refresh
     return refresh.restate_and_merge(warehouse(spark, folder), root, cutoff)
 
 
@@ -128,97 +130,96 @@ def all_channel_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- indicators ------------------------------------------------------------
 
-def kpi_sales_count(spark, folder):
+def kpi_sales_count(spark: SparkSession, folder: str) -> DataFrame:
     """KPI 1: sale lines per store and day."""
     return kpis.sales_count(warehouse(spark, folder).fact_store_sales)
 
 
-def kpi_net_revenue(spark, folder):
+def kpi_net_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """KPI 2: revenue before tax per country and day."""
     w = warehouse(spark, folder)
     return kpis.net_revenue(w.fact_store_sales, w.dim_store)
 
 
-def kpi_units_sold(spark, folder):
+def kpi_units_sold(spark: SparkSession, folder: str) -> DataFrame:
     """KPI 3: units per store and day."""
     return kpis.units_sold(warehouse(spark, folder).fact_store_sales)
 
 
-def kpi_average_basket(spark, folder):
+def kpi_average_basket(spark: SparkSession, folder: str) -> DataFrame:
     """KPI 4: revenue per sale line per store and ISO week."""
     return kpis.average_basket(warehouse(spark, folder).fact_store_sales)
 
 
-def kpi_revenue_growth(spark, folder):
+def kpi_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
     """KPI 5: month-on-month revenue growth per country."""
     w = warehouse(spark, folder)
     return kpis.revenue_growth(w.fact_store_sales, w.dim_store, 1)
 
 
-def revenue_growth_year_on_year(spark, folder):
+def revenue_growth_year_on_year(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue growth against the same month a year earlier, per country."""
     w = warehouse(spark, folder)
     return kpis.revenue_growth(w.fact_store_sales, w.dim_store, 12)
 
 
-def kpi_purchase_cost(spark, folder):
+def kpi_purchase_cost(spark: SparkSession, folder: str) -> DataFrame:
     """KPI 6: cost of goods sold per store and ISO week."""
     return kpis.purchase_cost(warehouse(spark, folder).fact_store_sales)
 
 
-def kpi_gross_margin(spark, folder):
+def kpi_gross_margin(spark: SparkSession, folder: str) -> DataFrame:
     """KPI 7: gross margin per store and month."""
     return kpis.gross_margin(warehouse(spark, folder).fact_store_sales)
 
 
-def kpi_margin_rate(spark, folder):
+def kpi_margin_rate(spark: SparkSession, folder: str) -> DataFrame:
     """KPI 8: margin rate per product category and month."""
     w = warehouse(spark, folder)
     return kpis.margin_rate_by_category(w.fact_store_sales, w.dim_product)
 
 
-def kpi_vat_collected(spark, folder):
+def kpi_vat_collected(spark: SparkSession, folder: str) -> DataFrame:
     """KPI 9: VAT per country and month."""
     w = warehouse(spark, folder)
     return kpis.vat_collected(w.fact_store_sales, w.dim_store)
 
 
-def kpi_stockout_rate(spark, folder):
+def kpi_stockout_rate(spark: SparkSession, folder: str) -> DataFrame:
     """KPI 10: share of active products at or below their alert threshold."""
     return kpis.stockout_rate(SourceTables(spark, folder).stock_levels)
 
 
-def kpi_lead_time(spark, folder):
+def kpi_lead_time(spark: SparkSession, folder: str) -> DataFrame:
     """KPI 11: mean lead time per store and order month."""
     return kpis.lead_time(warehouse(spark, folder).fact_supply)
 
 
-def kpi_internal_orders(spark, folder):
+def kpi_internal_orders(spark: SparkSession, folder: str) -> DataFrame:
     """KPI 12: purchase-order lines per store and ISO week."""
     return kpis.internal_orders(warehouse(spark, folder).fact_supply)
 
 
-def kpi_fill_rate(spark, folder):
+def kpi_fill_rate(spark: SparkSession, folder: str) -> DataFrame:
     """KPI 13: received over ordered quantity per store and order month."""
     return kpis.fill_rate(warehouse(spark, folder).fact_supply)
 
 
-def center_supply_performance(spark, folder):
+def center_supply_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, lead time and fill rate per distribution centre and month."""
     s = SourceTables(spark, folder)
     return kpis.center_supply_performance(facts.supply_lines(s.purchase_lines, s.purchase_orders))
 
 
-def kpi_return_rate(spark, folder):
+def kpi_return_rate(spark: SparkSession, folder: str) -> DataFrame:
     """KPI 14: units returned over units sold per brand and month."""
     w = warehouse(spark, folder)
     return kpis.return_rate(w.fact_returns, w.fact_store_sales, w.dim_product).select(
         "brand_name", "month_start", "units_returned", "units_sold", "return_rate")
 
 
-def brand_return_ranking(spark, folder):
+def brand_return_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """The ten brands with the most units returned per year, with return rate."""
-    from vitrine.operators.rows import top_k_per_group
     w = warehouse(spark, folder)
     yearly = kpis.return_rate(w.fact_returns, w.fact_store_sales, w.dim_product, grain="year")
     ranked = top_k_per_group(yearly.where(F.col("units_returned") > 0), ["year"],
@@ -227,107 +228,107 @@ def brand_return_ranking(spark, folder):
                          "return_rate")
 
 
-def kpi_repair_cost(spark, folder):
+def kpi_repair_cost(spark: SparkSession, folder: str) -> DataFrame:
     """KPI 15: internal repair cost per country and deposit month."""
     w = warehouse(spark, folder)
     return kpis.repair_cost(w.fact_returns, w.dim_store)
 
 
-def kpi_resolution_days(spark, folder):
+def kpi_resolution_days(spark: SparkSession, folder: str) -> DataFrame:
     """KPI 16: mean days to resolve an after-sales case per store and month."""
     return kpis.resolution_days(warehouse(spark, folder).fact_returns)
 
 
-def kpi_online_orders(spark, folder):
+def kpi_online_orders(spark: SparkSession, folder: str) -> DataFrame:
     """KPI 17: web orders per order day."""
     return kpis.online_orders(warehouse(spark, folder).fact_online_sales)
 
 
-def kpi_online_revenue(spark, folder):
+def kpi_online_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """KPI 18: web revenue per delivering store and ISO week."""
     return kpis.online_revenue(warehouse(spark, folder).fact_online_sales)
 
 
-def kpi_online_share(spark, folder):
+def kpi_online_share(spark: SparkSession, folder: str) -> DataFrame:
     """KPI 19: web share of revenue per country and month."""
     w = warehouse(spark, folder)
     return kpis.online_share(w.fact_online_sales, w.fact_store_sales, w.dim_store)
 
 
-def kpi_delivery_cost(spark, folder):
+def kpi_delivery_cost(spark: SparkSession, folder: str) -> DataFrame:
     """KPI 20: mean delivery fee per order month."""
     return kpis.delivery_cost(warehouse(spark, folder).fact_online_sales)
 
 
 # --- reports ---------------------------------------------------------------
 
-def geography_rollup(spark, folder):
+def geography_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly revenue at store, city, country and group level."""
     w = warehouse(spark, folder)
     return aggregates.geography_rollup(w.fact_store_sales, w.dim_store)
 
 
-def period_totals_weekly(spark, folder):
+def period_totals_weekly(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per country and ISO week."""
     w = warehouse(spark, folder)
     return aggregates.period_totals(w.fact_store_sales, w.dim_store, "week")
 
 
-def sales_calendar_profile(spark, folder):
+def sales_calendar_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per year, weekday name and holiday flag."""
     w = warehouse(spark, folder)
     return aggregates.sales_calendar_profile(w.fact_store_sales, w.dim_date)
 
 
-def monthly_country_finance(spark, folder):
+def monthly_country_finance(spark: SparkSession, folder: str) -> DataFrame:
     """Finance dashboard per country and month."""
     w = warehouse(spark, folder)
     return aggregates.monthly_country_finance(w.fact_store_sales, w.dim_store)
 
 
-def weekly_store_scorecard(spark, folder):
+def weekly_store_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """In-store measures and delivered web revenue per store and week."""
     w = warehouse(spark, folder)
     return aggregates.weekly_store_scorecard(w.fact_store_sales, w.fact_online_sales)
 
 
-def top_products_by_country(spark, folder):
+def top_products_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Ten best-selling products by revenue per country and year."""
     w = warehouse(spark, folder)
     return aggregates.top_products_by_country(w.fact_store_sales, w.dim_store)
 
 
-def approx_distinct_buyers(spark, folder):
+def approx_distinct_buyers(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct buyers per country and month."""
     w = warehouse(spark, folder)
     return aggregates.approx_distinct_buyers(w.fact_store_sales, w.dim_store)
 
 
-def approx_line_amount_quantiles(spark, folder):
+def approx_line_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of line amounts per store and month."""
     return aggregates.approx_line_amount_quantiles(warehouse(spark, folder).fact_store_sales)
 
 
-def customer_behavior_by_country(spark, folder):
+def customer_behavior_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Buyers, repeat share and revenue per buyer per customer country."""
     w = warehouse(spark, folder)
     return customers.customer_behavior_by_country(w.fact_store_sales, w.dim_customer)
 
 
-def customer_recency_frequency_spend(spark, folder, as_of=_dt.date(2027, 1, 1)):
+def customer_recency_frequency_spend(spark: SparkSession, folder: str, as_of=_dt.date(2027, 1, 1)):
     """Per-customer recency, frequency and spend."""
     return customers.recency_frequency_spend(warehouse(spark, folder).fact_store_sales, as_of)
 
 
 # --- role views ------------------------------------------------------------
 
-def level1_sales_view(spark, folder):
+def level1_sales_view(spark: SparkSession, folder: str) -> DataFrame:
     """Sales fact without level-2 columns."""
     return governance.role_view(warehouse(spark, folder).fact_store_sales,
                                 "fact_store_sales", "commercial")
 
 
-def logistics_supply_view(spark, folder):
+def logistics_supply_view(spark: SparkSession, folder: str) -> DataFrame:
     """Supply fact as the logistics role sees it."""
     return governance.role_view(warehouse(spark, folder).fact_supply, "fact_supply", "logistics")
 
@@ -337,7 +338,7 @@ def flagship_country_code(w: Warehouse) -> DataFrame:
     return w.dim_store.where(F.col("store_id") == 1).select("country_code")
 
 
-def country_scope_view(spark, folder, country_code: str | None = None):
+def country_scope_view(spark: SparkSession, folder: str, country_code: str | None = None):
     """Daily store performance of one country (default: store 1's country)."""
     w = warehouse(spark, folder)
     daily = aggregates.store_daily(w.fact_store_sales, w.dim_store)
@@ -348,7 +349,7 @@ def country_scope_view(spark, folder, country_code: str | None = None):
                                 dim_store=w.dim_store, country_code=country_code)
 
 
-def store_manager_view(spark, folder, store_id: int = 1):
+def store_manager_view(spark: SparkSession, folder: str, store_id: int = 1):
     """One store's daily performance without margins."""
     w = warehouse(spark, folder)
     daily = aggregates.store_daily(w.fact_store_sales, w.dim_store)
@@ -357,29 +358,29 @@ def store_manager_view(spark, folder, store_id: int = 1):
 
 # --- quality ---------------------------------------------------------------
 
-def check_primary_keys(spark, folder):
+def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Source keys occurring more than once."""
     return quality.check_primary_keys(SourceTables(spark, folder))
 
 
-def check_foreign_keys(spark, folder):
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Fact keys pointing to no dimension row."""
     return quality.check_foreign_keys(warehouse(spark, folder).tables())
 
 
-def check_not_null(spark, folder):
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """NULL counts of required warehouse columns."""
     return quality.check_not_null(warehouse(spark, folder).tables())
 
 
-def check_value_bounds(spark, folder):
+def check_value_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Over-long text and overflowing amounts."""
     w = warehouse(spark, folder)
     priced = facts.priced_sale_lines(w.sources.receipt_lines, w.sources.receipts)
     return quality.check_value_bounds(w.tables(), priced)
 
 
-def quarantine_sale_lines(spark, folder):
+def quarantine_sale_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw sale lines breaking a constraint, one row per reason.  The full
     raw lines are written to a quarantine table beside the result."""
     issues = quality.sale_line_issues(warehouse(spark, folder))
@@ -388,7 +389,7 @@ def quarantine_sale_lines(spark, folder):
     return spark.read.parquet(target).select("sale_line_id", "reason")
 
 
-def reconcile_store_daily(spark, folder):
+def reconcile_store_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Differences between the published daily aggregate and a recomputation."""
     w = warehouse(spark, folder)
     root = session.new_work_dir(spark, "reconcile_store_daily")
@@ -400,22 +401,22 @@ def reconcile_store_daily(spark, folder):
 
 # --- forecast --------------------------------------------------------------
 
-def _daily(spark, folder) -> DataFrame:
+def _daily(spark: SparkSession, folder: str) -> DataFrame:
     return store_daily_performance(spark, folder)
 
 
-def demand_features(spark, folder):
+def demand_features(spark: SparkSession, folder: str) -> DataFrame:
     """Units of each store day with the store's previous sale row's units."""
     return forecast.demand_features(_daily(spark, folder))
 
 
-def demand_split(spark, folder):
+def demand_split(spark: SparkSession, folder: str) -> DataFrame:
     """Key-derived 80/20 train/test flag of the feature rows."""
     return forecast.demand_split(forecast.demand_features(_daily(spark, folder))).select(
         "store_id", "sale_date_key", "is_test")
 
 
-def _training(spark, folder):
+def _training(spark: SparkSession, folder: str) -> DataFrame:
     """Training and test rows; the split is persisted because the fit and
     the scoring read it several times (one row per store and sale day)."""
     split = forecast.demand_split(forecast.demand_features(_daily(spark, folder))).persist()
@@ -425,7 +426,7 @@ def _training(spark, folder):
 _FIT_SCHEMA = "intercept double, coef_store double, coef_previous double, train_rows bigint"
 
 
-def demand_model_fit(spark, folder):
+def demand_model_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients of the demand model and its number of training rows;
     the model is saved under the work folder."""
     train, _ = _training(spark, folder)
@@ -436,7 +437,7 @@ def demand_model_fit(spark, folder):
     return forecast.model_row(model, train)
 
 
-def demand_predictions(spark, folder):
+def demand_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions of the demand model for the held-out store days."""
     train, test = _training(spark, folder)
     if not forecast.has_rows(train):
@@ -448,7 +449,7 @@ def demand_predictions(spark, folder):
 _EVAL_SCHEMA = "train_rows bigint, test_rows bigint, mse double, r2 double"
 
 
-def demand_evaluation(spark, folder):
+def demand_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Test-set MSE and R^2 of the demand model."""
     train, test = _training(spark, folder)
     if not forecast.has_rows(train):
@@ -457,7 +458,7 @@ def demand_evaluation(spark, folder):
     return forecast.evaluate_demand(forecast.predict_demand(model, test), train.count())
 
 
-def demand_forecast(spark, folder, model_dir: str | None = None):
+def demand_forecast(spark: SparkSession, folder: str, model_dir: str | None = None):
     """Whole forecast job: features, split, fit, save, reload, score and
     evaluate.  No model is trained below ten daily or feature rows."""
     daily = _daily(spark, folder).persist()
@@ -476,7 +477,7 @@ def demand_forecast(spark, folder, model_dir: str | None = None):
     return forecast.evaluate_demand(forecast.predict_demand(model, test), train.count())
 
 
-def stock_cover_days(spark, folder):
+def stock_cover_days(spark: SparkSession, folder: str) -> DataFrame:
     """Days of stock cover per store: active units on hand at the last count
     over the model's predicted units for the day after the last sale."""
     daily = _daily(spark, folder).persist()
@@ -494,99 +495,86 @@ def stock_cover_days(spark, folder):
 
 # --- publishing and layouts ------------------------------------------------
 
-def refresh_warehouse(spark, folder, root: str | None = None, strict: bool = False):
+def refresh_warehouse(spark: SparkSession, folder: str, root: str | None = None, strict: bool = False):
     """Nightly refresh: rebuild, validate and publish the nine tables;
     returns the row count of each published table."""
-    from vitrine.plans import refresh
     return refresh.refresh_warehouse(warehouse(spark, folder),
                                      root or session.new_work_dir(spark, "warehouse"), strict)
 
 
-def publish_store_daily(spark, folder, root: str | None = None, skip_if_empty: bool = False):
+def publish_store_daily(spark: SparkSession, folder: str, root: str | None = None, skip_if_empty: bool = False):
     """Publish a fresh daily store aggregate and read the live version back."""
-    from vitrine.plans import refresh
     return refresh.publish_store_daily(warehouse(spark, folder),
                                        root or session.new_work_dir(spark, "store_daily"),
                                        skip_if_empty)
 
 
-def sales_by_month_layout(spark, folder, path: str | None = None):
+def sales_by_month_layout(spark: SparkSession, folder: str, path: str | None = None):
     """Write the sales fact by sale month and report each month folder."""
-    from vitrine.plans import refresh
     return refresh.sales_by_month(warehouse(spark, folder).fact_store_sales,
                                   path or session.new_work_dir(spark, "sales_by_month"))
 
 
 # --- streams ---------------------------------------------------------------
 
-def _stream(spark, landing, job, build, reader, files_per_batch):
-    from vitrine.streaming import online_orders as oo
+def _stream(spark: SparkSession, landing: str, job, build, reader, files_per_batch):
     work = session.new_work_dir(spark, job)
     oo.run_to_log(build(oo.read_events(spark, landing, files_per_batch)),
                   f"{work}/log", f"{work}/checkpoint")
     return reader(spark, f"{work}/log")
 
 
-def online_orders_live(spark, landing, files_per_batch: int | None = 1):
+def online_orders_live(spark: SparkSession, landing: str, files_per_batch: int | None = 1):
     """Live distinct orders per day from event files landing in ``landing``."""
-    from vitrine.streaming import online_orders as oo
     return _stream(spark, landing, "online_orders_live", oo.live_order_counts,
                    oo.read_live_order_counts, files_per_batch)
 
 
-def online_revenue_live(spark, landing, files_per_batch: int | None = 1):
+def online_revenue_live(spark: SparkSession, landing: str, files_per_batch: int | None = 1):
     """Live web revenue per delivering store and order day."""
-    from vitrine.streaming import online_orders as oo
     return _stream(spark, landing, "online_revenue_live", oo.order_first_seen,
                    oo.read_live_revenue, files_per_batch)
 
 
-def upsert_online_order_status(spark, landing, files_per_batch: int | None = 1):
+def upsert_online_order_status(spark: SparkSession, landing: str, files_per_batch: int | None = 1):
     """Latest state of every web order, upserted from the event stream."""
-    from vitrine.streaming import online_orders as oo
     return _stream(spark, landing, "upsert_online_order_status", oo.order_latest_status,
                    oo.read_order_status, files_per_batch)
 
 
 # --- operational reports ---------------------------------------------------
 
-def payment_method_mix(spark, folder):
+def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue share of each payment method per country and month."""
-    from vitrine.plans import reports
     w = warehouse(spark, folder)
     return reports.payment_method_mix(w.fact_store_sales, w.dim_store)
 
 
-def customer_segments(spark, folder, as_of=_dt.date(2027, 1, 1)):
+def customer_segments(spark: SparkSession, folder: str, as_of=_dt.date(2027, 1, 1)):
     """Customers labelled by recency, frequency and spend."""
-    from vitrine.plans import reports
     return reports.segments(customers.recency_frequency_spend(
         warehouse(spark, folder).fact_store_sales, as_of))
 
 
-def stock_alerts(spark, folder):
+def stock_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Active products at or below their alert threshold at each store's last count."""
-    from vitrine.plans import reports
     return reports.stock_alerts(SourceTables(spark, folder).stock_levels)
 
 
-def returns_by_outcome(spark, folder):
+def returns_by_outcome(spark: SparkSession, folder: str) -> DataFrame:
     """After-sales cases, units, cost and resolution time per country, month and outcome."""
-    from vitrine.plans import reports
     w = warehouse(spark, folder)
     return reports.returns_by_outcome(w.fact_returns, w.dim_store)
 
 
-def receipt_baskets(spark, folder):
+def receipt_baskets(spark: SparkSession, folder: str) -> DataFrame:
     """Receipts, lines per receipt and mean receipt value per store and month."""
-    from vitrine.plans import reports
     w = warehouse(spark, folder)
     s = w.sources
     return reports.receipt_baskets(facts.priced_sale_lines(s.receipt_lines, s.receipts), w.dim_store)
 
 
-def stock_valuation(spark, folder):
+def stock_valuation(spark: SparkSession, folder: str) -> DataFrame:
     """List-price value of each store's active stock at its last count."""
-    from vitrine.plans import reports
     s = SourceTables(spark, folder)
     return reports.stock_valuation(s.stock_levels, s.products)
