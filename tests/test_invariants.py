@@ -45,3 +45,21 @@ def test_geography_levels_add_up(spark):
     for year in {r.sale_year for r in rows}:
         totals = {lvl: by_level[(year, lvl)] for lvl in ("store", "city", "country", "group")}
         assert len(set(totals.values())) == 1
+
+
+def test_any_grain_indicators_match_the_fixed_reports(spark):
+    from vitrine.plans import aggregates, kpis
+    w = jobs.warehouse(spark, sample("sf0.01"))
+    generic = kpis.sales_indicators(w.fact_store_sales, "month", ["country_name"], dim_store=w.dim_store)
+    fixed = aggregates.monthly_country_finance(w.fact_store_sales, w.dim_store)
+    cols = ["country_name", "month_start", "sales_count", "units_sold", "net_revenue",
+            "vat_collected", "purchase_cost", "gross_margin", "margin_rate"]
+    assert sorted(generic.select(*cols).collect()) == sorted(fixed.select(*cols).collect())
+    by_brand = kpis.sales_indicators(w.fact_store_sales, "year", ["brand_name", "store_id"],
+                                     dim_product=w.dim_product)
+    in_catalogue = w.fact_store_sales.join(w.dim_product.select("product_id"), "product_id", "left_semi")
+    assert by_brand.agg(F.sum("sales_count")).first()[0] == in_catalogue.count()
+    basket = kpis.sales_indicators(w.fact_store_sales, "week", ["store_id"])
+    fixed_basket = kpis.average_basket(w.fact_store_sales)
+    assert sorted(basket.select("store_id", "week_start", "sales_count", "average_basket").collect()) == \
+        sorted(fixed_basket.select("store_id", "week_start", "sales_count", "average_basket").collect())

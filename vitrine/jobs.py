@@ -578,3 +578,16 @@ def stock_valuation(spark: SparkSession, folder: str) -> DataFrame:
     """List-price value of each store's active stock at its last count."""
     s = SourceTables(spark, folder)
     return reports.stock_valuation(s.stock_levels, s.products)
+
+
+def sales_indicators(spark: SparkSession, folder: str, grain: str = "day",
+                     by=("store_id",)) -> DataFrame:
+    """Store-sales indicators at any period grain and grouping."""
+    w = warehouse(spark, folder)
+    return kpis.sales_indicators(w.fact_store_sales, grain, by, dim_store=w.dim_store,
+                                 dim_product=w.dim_product)
+
+
+def category_weekly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales indicators per product category and ISO week, for merchandising."""
+    return sales_indicators(spark, folder, "week", ["category_name"])

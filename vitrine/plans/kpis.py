@@ -261,3 +261,53 @@ def delivery_cost(fact_online_sales: DataFrame) -> DataFrame:
     return (fact_online_sales.groupBy(_month("order_date_key").alias("month_start"))
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.avg(F.col("delivery_fee").cast("double")).alias("avg_delivery_fee")))
+
+
+# --- any grain, any grouping -----------------------------------------------
+
+STORE_ATTRIBUTES = ("store_name", "city_name", "country_name", "country_code")
+PRODUCT_ATTRIBUTES = ("product_name", "category_name", "brand_name")
+_PERIODS = {"day": "sale_date", "week": "week_start", "month": "month_start", "year": "year_start"}
+
+
+def sales_indicators(fact_store_sales: DataFrame, grain: str = "day", by=("store_id",),
+                     dim_store: DataFrame | None = None,
+                     dim_product: DataFrame | None = None) -> DataFrame:
+    """The store-sales indicators (KPIs 1-4 and 6-9) for one period grain
+    ('day', 'week', 'month' or 'year') and any grouping ``by``: fact
+    columns, store attributes (needs ``dim_store``) or product attributes
+    (needs ``dim_product``).  Rows of stores or products missing from a
+    joined dimension are left out.
+
+    The fact is first summed per period and the ids the grouping needs, so
+    the dimension joins and the final shuffle see partial sums only.
+    """
+    by = list(by)
+    day = dates.key_to_date(F.col("sale_date_key"))
+    period = {"day": day, "week": dates.week_start(day), "month": dates.month_start(day),
+              "year": F.trunc(day, "year")}[grain]
+    name = _PERIODS[grain]
+    store_attrs = [c for c in by if c in STORE_ATTRIBUTES]
+    product_attrs = [c for c in by if c in PRODUCT_ATTRIBUTES]
+    fact_cols = [c for c in by if c not in store_attrs and c not in product_attrs]
+    ids = list(dict.fromkeys(fact_cols + (["store_id"] if store_attrs else [])
+                             + (["product_id"] if product_attrs else [])))
+    partial = (fact_store_sales.groupBy(period.alias(name), *ids)
+               .agg(F.count(F.lit(1)).alias("sales_count"),
+                    F.sum("quantity").alias("units_sold"),
+                    F.sum("net_amount").alias("net_revenue"),
+                    F.sum("vat_amount").alias("vat_collected"),
+                    F.sum("cost_amount").alias("purchase_cost"),
+                    F.sum("gross_margin").alias("gross_margin")))
+    if store_attrs:
+        partial = partial.join(dim_store.select("store_id", *store_attrs), "store_id")
+    if product_attrs:
+        partial = partial.join(dim_product.select("product_id", *product_attrs), "product_id")
+    totals = (partial.groupBy(name, *by)
+              .agg(F.sum("sales_count").cast("bigint").alias("sales_count"),
+                   F.sum("units_sold").cast("bigint").alias("units_sold"),
+                   *[_total(c) for c in ("net_revenue", "vat_collected", "purchase_cost",
+                                         "gross_margin")]))
+    return (totals
+            .withColumn("average_basket", money.ratio(F.col("net_revenue"), F.col("sales_count")))
+            .withColumn("margin_rate", money.margin_rate(F.col("gross_margin"), F.col("net_revenue"))))
