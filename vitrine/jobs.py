@@ -584,8 +584,12 @@ def sales_indicators(spark: SparkSession, folder: str, grain: str = "day",
                      by=("store_id",)) -> DataFrame:
     """Store-sales indicators at any period grain and grouping."""
     w = warehouse(spark, folder)
-    return kpis.sales_indicators(w.fact_store_sales, grain, by, dim_store=w.dim_store,
-                                 dim_product=w.dim_product)
+    by = list(by)
+    needs_store = any(c in kpis.STORE_ATTRIBUTES for c in by)
+    needs_product = any(c in kpis.PRODUCT_ATTRIBUTES for c in by)
+    return kpis.sales_indicators(w.fact_store_sales, grain, by,
+                                 dim_store=w.dim_store if needs_store else None,
+                                 dim_product=w.dim_product if needs_product else None)
 
 
 def category_weekly_sales(spark: SparkSession, folder: str) -> DataFrame:

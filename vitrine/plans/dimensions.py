@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions import dates
-from vitrine.operators.joins import broadcast_if_bounded
+from vitrine.operators.joins import BROADCAST_MAX_ROWS, at_most
 
 DEFAULT_CALENDAR = (_dt.date(2011, 1, 1), _dt.date(2027, 12, 31))
 
@@ -77,8 +77,8 @@ def build_dim_product(products: DataFrame, product_refs: DataFrame) -> DataFrame
         F.col("ref_id").alias("brand_id"), F.col("name").alias("brand_name"))
     categories = product_refs.where(F.col("kind") == "category").select(
         F.col("ref_id").alias("category_id"), F.col("name").alias("category_name"))
-    brands = broadcast_if_bounded(brands, product_refs)
-    categories = broadcast_if_bounded(categories, product_refs)
+    if at_most(product_refs, BROADCAST_MAX_ROWS):
+        brands, categories = F.broadcast(brands), F.broadcast(categories)
     return (products
             .join(brands, "brand_id")
             .join(categories, "category_id")
