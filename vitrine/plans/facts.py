@@ -34,6 +34,32 @@ def _payment_method(receipts: DataFrame) -> Column:
     return F.lit(DEFAULT_PAYMENT_METHOD)
 
 
+def with_amounts(lines: DataFrame, rate: Column | None = None) -> DataFrame:
+    """Add the sale date key, the five amounts in wide decimals and
+    ``amounts_fit`` (all of them fit the stored DECIMAL(12,2)) to lines
+    that carry quantity, unit_price, unit_cost and the receipt's sold_at."""
+    rate = rate if rate is not None else F.lit(money.VAT_RATE).cast("decimal(5,4)")
+    net = money.net_amount(F.col("quantity"), F.col("unit_price"))
+    vat = money.vat_amount(net, rate)
+    cost = money.cost_amount(F.col("quantity"), F.col("unit_cost"))
+    priced = lines.withColumns({
+        "sale_date_key": dates.date_key(F.col("sold_at")),
+        "net_amount": net, "vat_amount": vat, "gross_amount": net + vat,
+        "cost_amount": cost, "gross_margin": net - cost})
+    fit = F.lit(True)
+    for c in _AMOUNTS:
+        fit = fit & money.fits(F.col(c))
+    return priced.withColumn("amounts_fit", fit)
+
+
+def sale_headers(receipts: DataFrame) -> DataFrame:
+    """One row per receipt with the fields its lines inherit."""
+    return distinct_by_key(receipts, ["id"]).select(
+        F.col("id").alias("receipt_id"), "store_id", "customer_id",
+        F.col("created_at").alias("sold_at"),
+        _payment_method(receipts).alias("payment_method"))
+
+
 def priced_sale_lines(receipt_lines: DataFrame, receipts: DataFrame,
                       vat_rate=money.VAT_RATE, store_vat_rates: DataFrame | None = None) -> DataFrame:
     """Sale lines joined to their receipt, with the five amounts in wide
@@ -42,29 +68,24 @@ def priced_sale_lines(receipt_lines: DataFrame, receipts: DataFrame,
 
     VAT is ``vat_rate`` on every line unless ``store_vat_rates`` (store_id,
     vat_rate) gives a rate for the selling store (see ``store_vat_rates``)."""
-    headers = distinct_by_key(receipts, ["id"]).select(
-        F.col("id").alias("receipt_id"), "store_id", "customer_id",
-        F.col("created_at").alias("sold_at"),
-        _payment_method(receipts).alias("payment_method"))
     lines = distinct_by_key(receipt_lines, ["id"])
-    joined = lines.join(headers, "receipt_id")
+    joined = lines.join(sale_headers(receipts), "receipt_id")
     rate = F.lit(vat_rate).cast("decimal(5,4)")
     if store_vat_rates is not None:
         joined = joined.join(store_vat_rates.select("store_id", F.col("vat_rate").alias("_rate")),
                              "store_id", "left")
         rate = F.coalesce(F.col("_rate").cast("decimal(5,4)"), rate)
-    net = money.net_amount(F.col("quantity"), F.col("unit_price"))
-    vat = money.vat_amount(net, rate)
-    cost = money.cost_amount(F.col("quantity"), F.col("unit_cost"))
-    priced = joined.select(
+    return with_amounts(joined, rate).select(
         F.col("id").alias("sale_line_id"), "receipt_id", "product_id", "store_id", "customer_id",
-        dates.date_key(F.col("sold_at")).alias("sale_date_key"), "quantity",
-        net.alias("net_amount"), vat.alias("vat_amount"), (net + vat).alias("gross_amount"),
-        cost.alias("cost_amount"), (net - cost).alias("gross_margin"), "payment_method")
-    fit = F.lit(True)
-    for c in _AMOUNTS:
-        fit = fit & money.fits(F.col(c))
-    return priced.withColumn("amounts_fit", fit)
+        "sale_date_key", "quantity", *_AMOUNTS, "payment_method", "amounts_fit")
+
+
+def fact_from_priced(priced: DataFrame) -> DataFrame:
+    """The sales fact from priced lines: lines whose amounts fit, narrowed
+    to the stored types."""
+    return priced.where("amounts_fit").select(
+        *[money.narrow(F.col(c)).alias(c) if c in _AMOUNTS else F.col(c)
+          for c in FACT_STORE_SALES_COLUMNS])
 
 
 def store_vat_rates(dim_store: DataFrame, country_rates: DataFrame) -> DataFrame:
@@ -80,10 +101,7 @@ def build_fact_store_sales(receipt_lines: DataFrame, receipts: DataFrame,
     the sale date key of its receipt and the payment method.  Lines whose
     amounts do not fit DECIMAL(12,2) are left out (see
     ``overflowing_sale_lines``)."""
-    priced = priced_sale_lines(receipt_lines, receipts, vat_rate, store_vat_rates)
-    return priced.where("amounts_fit").select(
-        *[money.narrow(F.col(c)).alias(c) if c in _AMOUNTS else F.col(c)
-          for c in FACT_STORE_SALES_COLUMNS])
+    return fact_from_priced(priced_sale_lines(receipt_lines, receipts, vat_rate, store_vat_rates))
 
 
 def overflowing_sale_lines(receipt_lines: DataFrame, receipts: DataFrame,

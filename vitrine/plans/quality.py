@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from vitrine.functions import money
 from vitrine.operators.checks import (duplicate_keys, null_counts, orphan_keys_by_column,
                                       too_long, union_all)
-from vitrine.plans.facts import priced_sale_lines
+from vitrine.plans import facts
 from vitrine.plans.warehouse import Warehouse
 
 # First column of each extract that becomes a warehouse primary key.
@@ -110,48 +110,62 @@ def check_value_bounds(tables: dict[str, DataFrame], priced_lines: DataFrame) ->
     return union_all(text + [overflow])
 
 
-def sale_line_issues(warehouse: Warehouse) -> DataFrame:
-    """Every raw sale line that breaks a warehouse constraint, once per
-    reason, with the full raw line.
+def checked_sale_lines(warehouse: Warehouse) -> DataFrame:
+    """Every raw sale line once, with its receipt fields, amounts and the
+    list of warehouse constraints it breaks (``reasons``).
 
     Reasons: no_receipt, unknown_product, unknown_store, unknown_customer,
-    missing_customer, missing_cost, overflow.  The raw line is looked up
-    against the receipt header and the dimensions with left joins on keys
-    whose other side holds one row per key.
+    missing_customer, missing_cost, overflow.  The line is looked up against
+    the receipt header and the dimensions with left joins whose other side
+    holds one row per key, so each line stays one row.  The sales fact and
+    the quarantine are both filters of this one pass over the lines.
     """
     s = warehouse.sources
     lines = s.receipt_lines.dropDuplicates(["id"])
-    headers = s.receipts.dropDuplicates(["id"]).select(
-        F.col("id").alias("receipt_id"), F.col("store_id").alias("_store_id"),
-        F.col("customer_id").alias("_customer_id"), F.lit(True).alias("_has_receipt"))
+    headers = facts.sale_headers(s.receipts).withColumn("has_receipt", F.lit(True))
     products = warehouse.dim_product.select("product_id", F.lit(True).alias("_known_product"))
-    stores = warehouse.dim_store.select(F.col("store_id").alias("_store_id"),
-                                        F.lit(True).alias("_known_store"))
-    customers = warehouse.dim_customer.select(F.col("customer_id").alias("_customer_id"),
-                                              F.lit(True).alias("_known_customer"))
-    net = money.net_amount(F.col("quantity"), F.col("unit_price"))
-    cost = money.cost_amount(F.col("quantity"), F.col("unit_cost"))
-    vat = money.vat_amount(net)
-    overflow = ~(money.fits(net) & money.fits(net + vat) & money.fits(cost)
-                 & money.fits(vat) & money.fits(net - cost))
+    stores = warehouse.dim_store.select("store_id", F.lit(True).alias("_known_store"))
+    customers = warehouse.dim_customer.select("customer_id", F.lit(True).alias("_known_customer"))
     looked_up = (lines.join(headers, "receipt_id", "left")
                  .join(products, "product_id", "left")
-                 .join(stores, "_store_id", "left")
-                 .join(customers, "_customer_id", "left"))
-    has_receipt = F.col("_has_receipt").isNotNull()
+                 .join(stores, "store_id", "left")
+                 .join(customers, "customer_id", "left")
+                 .withColumn("has_receipt", F.coalesce(F.col("has_receipt"), F.lit(False))))
+    priced = facts.with_amounts(looked_up)
+    has_receipt = F.col("has_receipt")
     reasons = F.array_compact(F.array(
         F.when(~has_receipt, F.lit("no_receipt")),
         F.when(F.col("_known_product").isNull(), F.lit("unknown_product")),
         F.when(has_receipt & F.col("_known_store").isNull(), F.lit("unknown_store")),
-        F.when(has_receipt & F.col("_customer_id").isNotNull()
+        F.when(has_receipt & F.col("customer_id").isNotNull()
                & F.col("_known_customer").isNull(), F.lit("unknown_customer")),
-        F.when(has_receipt & F.col("_customer_id").isNull(), F.lit("missing_customer")),
+        F.when(has_receipt & F.col("customer_id").isNull(), F.lit("missing_customer")),
         F.when(F.col("unit_cost").isNull(), F.lit("missing_cost")),
-        F.when(overflow, F.lit("overflow")),
+        F.when(~F.col("amounts_fit"), F.lit("overflow")),
     ))
-    return (looked_up.withColumn("reason", F.explode(reasons))
-            .select(F.col("id").alias("sale_line_id"), "reason",
-                    *[c for c in s.receipt_lines.columns if c != "id"]))
+    return priced.withColumn("reasons", reasons).drop(
+        "_known_product", "_known_store", "_known_customer")
+
+
+def fact_from_checked(checked: DataFrame) -> DataFrame:
+    """The sales fact from checked lines (lines with a receipt and amounts
+    that fit)."""
+    return facts.fact_from_priced(
+        checked.where("has_receipt").withColumnRenamed("id", "sale_line_id"))
+
+
+def issues_from_checked(checked: DataFrame, raw_columns: list[str]) -> DataFrame:
+    """One row per checked line and reason it breaks, with the raw line."""
+    return (checked.where(F.size("reasons") > 0)
+            .select(F.col("id").alias("sale_line_id"), F.explode("reasons").alias("reason"),
+                    *[c for c in raw_columns if c != "id"]))
+
+
+def sale_line_issues(warehouse: Warehouse) -> DataFrame:
+    """Every raw sale line that breaks a warehouse constraint, once per
+    reason, with the full raw line."""
+    return issues_from_checked(checked_sale_lines(warehouse),
+                               warehouse.sources.receipt_lines.columns)
 
 
 def reconcile(published: DataFrame, recomputed: DataFrame) -> DataFrame:

@@ -50,7 +50,9 @@ def repeated_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 def validation_report(tables: dict[str, DataFrame], priced_lines: DataFrame) -> DataFrame:
     """Findings of the foreign-key, NULL and bounds checks, one row per
-    check, table and column, with the number of offending rows."""
+    check, table and column, with the number of offending rows.
+    ``priced_lines`` are the sale lines with a receipt, before the overflow
+    filter."""
     fk = (quality.check_foreign_keys(tables)
           .groupBy(F.col("fact_table").alias("table_name"), "column_name")
           .agg(F.sum("rows").alias("rows")).withColumn("check", F.lit("foreign_key")))
@@ -66,31 +68,44 @@ def validation_report(tables: dict[str, DataFrame], priced_lines: DataFrame) ->
 
 def refresh_warehouse(warehouse: Warehouse, root: str, strict: bool = False) -> DataFrame:
     """Rebuild, validate and publish the warehouse under ``root``; returns
-    the row count of every published table."""
+    the row count of every published table.
+
+    The sale lines, the largest extract, are read and checked once: the
+    checked lines are staged in the new version's folder, and both the
+    sales fact and the quarantine are filters of that staging.  The daily
+    aggregate is computed from the written sales fact.
+    """
     spark: SparkSession = warehouse.spark
-    tables = dict(warehouse.tables())
-    tables["store_daily"] = aggregates.store_daily(warehouse.fact_store_sales, warehouse.dim_store)
-    tables = {name: conform(df, name) for name, df in tables.items()}
-    s = warehouse.sources
-    priced = facts.priced_sale_lines(s.receipt_lines, s.receipts)
-
-    def validate(written: dict[str, DataFrame], base: str) -> None:
-        recomputed = aggregates.store_daily(written["fact_store_sales"], written["dim_store"])
-        repeated, unreconciled, _, _ = sinks.run_concurrently(
-            lambda: repeated_keys(written).limit(1).count(),
-            lambda: quality.reconcile(written["store_daily"], recomputed).limit(1).count(),
-            lambda: validation_report(written, priced).write.parquet(f"{base}/_validation"),
-            lambda: quality.sale_line_issues(warehouse).write.parquet(f"{base}/_quarantine"))
-        if repeated:
-            raise ValidationError("a published table repeats its key")
-        if unreconciled:
-            raise ValidationError("store_daily does not reconcile with fact_store_sales")
-        if strict and spark.read.parquet(f"{base}/_validation").limit(1).count():
-            raise ValidationError("validation findings in strict mode")
-
-    version = sinks.publish_tables(spark, root, tables, validate=validate)
-    base = f"{root.rstrip('/')}/versions/{version}"
+    version, base = sinks.begin_version(root)
+    staged = f"{base}/_checked_sale_lines"
+    quality.checked_sale_lines(warehouse).write.parquet(staged)
+    checked = spark.read.parquet(staged)
+    raw_columns = warehouse.sources.receipt_lines.columns
+
+    tables = {name: df for name, df in warehouse.tables().items() if name != "fact_store_sales"}
+    tables["fact_store_sales"] = quality.fact_from_checked(checked)
+    outputs = {f"{base}/{name}": conform(df, name) for name, df in tables.items()}
+    outputs[f"{base}/_quarantine"] = quality.issues_from_checked(checked, raw_columns)
+    sinks.write_all(outputs)
     written = {name: spark.read.parquet(f"{base}/{name}") for name in tables}
+    daily = aggregates.store_daily(written["fact_store_sales"], written["dim_store"])
+    conform(daily, "store_daily").write.parquet(f"{base}/store_daily")
+    written["store_daily"] = spark.read.parquet(f"{base}/store_daily")
+
+    priced = checked.where("has_receipt").withColumnRenamed("id", "sale_line_id")
+    recomputed = aggregates.store_daily(written["fact_store_sales"], written["dim_store"])
+    repeated, unreconciled, _ = sinks.run_concurrently(
+        lambda: repeated_keys(written).limit(1).count(),
+        lambda: quality.reconcile(written["store_daily"], recomputed).limit(1).count(),
+        lambda: validation_report(written, priced).write.parquet(f"{base}/_validation"))
+    sinks.remove_own_output(spark, staged)
+    if repeated:
+        raise ValidationError("a published table repeats its key")
+    if unreconciled:
+        raise ValidationError("store_daily does not reconcile with fact_store_sales")
+    if strict and spark.read.parquet(f"{base}/_validation").limit(1).count():
+        raise ValidationError("validation findings in strict mode")
+    sinks.commit_version(spark, root, version, written)
     return union_all([df.agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("table_name"), "row_count")
                       for name, df in written.items()])

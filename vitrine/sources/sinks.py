@@ -93,6 +93,24 @@ def write_all(outputs: dict[str, DataFrame], mode: str = "errorifexists") -> Non
 _LOG = "_publication_log"
 
 
+def begin_version(root: str) -> tuple[str, str]:
+    """A new version id and its folder under ``root``; nothing is visible
+    to readers until ``commit_version``."""
+    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    version = now.strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    return version, f"{root.rstrip('/')}/versions/{version}"
+
+
+def commit_version(spark: SparkSession, root: str, version: str, names) -> None:
+    """Make ``version`` live for tables ``names``: one row appended to the
+    publication log, the single step readers switch on."""
+    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    entry = spark.createDataFrame(
+        [(now, version, ",".join(sorted(names)))],
+        "published_at timestamp_ntz, version string, tables string")
+    entry.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{_LOG}")
+
+
 def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
                    validate=None) -> str:
     """Publish several tables together as one new version under ``root``.
@@ -104,9 +122,7 @@ def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     folder as a second argument, to write reports beside the tables.
     Returns the version id.
     """
-    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    version = now.strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-    base = f"{root.rstrip('/')}/versions/{version}"
+    version, base = begin_version(root)
     write_all({f"{base}/{name}": df for name, df in tables.items()})
     written = {name: spark.read.parquet(f"{base}/{name}") for name in tables}
     if validate is not None:
@@ -114,13 +130,17 @@ def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
             validate(written, base)
         else:
             validate(written)
-    entry = spark.createDataFrame(
-        [(now, version, ",".join(sorted(tables)))],
-        "published_at timestamp_ntz, version string, tables string")
-    entry.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{_LOG}")
+    commit_version(spark, root, version, tables)
     return version
 
 
+def remove_own_output(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job wrote earlier in the same run (a staging
+    dataset whose dependents are already written)."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
+
+
 def live_version(spark: SparkSession, root: str, name: str | None = None) -> str | None:
     """The newest published version (holding ``name`` if given), or None."""
     log = try_read(spark, f"{root.rstrip('/')}/{_LOG}")
