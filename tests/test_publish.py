@@ -32,7 +32,7 @@ def test_refresh_twice_gives_identical_tables(spark, work_dir):
     daily = sinks.read_published(spark, work_dir, "store_daily")
     assert daily.count() == 2
     version = sinks.live_version(spark, work_dir)
-    quarantine = spark.read.parquet(f"{work_dir}/versions/{version}/_quarantine")
+    quarantine = spark.read.parquet(f"{work_dir}/versions/{version}/reports/quarantine")
     assert {"no_receipt", "overflow", "unknown_store", "missing_customer"} <= {
         r.reason for r in quarantine.select("reason").distinct().collect()}
 

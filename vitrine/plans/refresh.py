@@ -5,6 +5,10 @@ append), writes them as one new version, validates the written version and
 only then publishes it, so readers switch to the nine new tables at once and
 a failed or stopped run leaves the previous version visible.
 
+A version folder holds the nine tables, ``reports/validation`` (findings of
+the checks), ``reports/quarantine`` (rejected sale lines with their raw row
+and each reason) and, while the run lasts, ``staging/checked_sale_lines``.
+
 Validation has two tiers.  Faults that would make the published figures
 wrong fail the run: a repeated warehouse key, or a daily aggregate that does
 not reconcile with the sales fact.  Findings about the sources (orphan keys,
@@ -77,7 +81,7 @@ def refresh_warehouse(warehouse: Warehouse, root: str, strict: bool = False) ->
     """
     spark: SparkSession = warehouse.spark
     version, base = sinks.begin_version(root)
-    staged = f"{base}/_checked_sale_lines"
+    staged = f"{base}/staging/checked_sale_lines"
     quality.checked_sale_lines(warehouse).write.parquet(staged)
     checked = spark.read.parquet(staged)
     raw_columns = warehouse.sources.receipt_lines.columns
@@ -85,7 +89,7 @@ def refresh_warehouse(warehouse: Warehouse, root: str, strict: bool = False) ->
     tables = {name: df for name, df in warehouse.tables().items() if name != "fact_store_sales"}
     tables["fact_store_sales"] = quality.fact_from_checked(checked)
     outputs = {f"{base}/{name}": conform(df, name) for name, df in tables.items()}
-    outputs[f"{base}/_quarantine"] = quality.issues_from_checked(checked, raw_columns)
+    outputs[f"{base}/reports/quarantine"] = quality.issues_from_checked(checked, raw_columns)
     sinks.write_all(outputs)
     written = {name: spark.read.parquet(f"{base}/{name}") for name in tables}
     daily = aggregates.store_daily(written["fact_store_sales"], written["dim_store"])
@@ -97,13 +101,13 @@ def refresh_warehouse(warehouse: Warehouse, root: str, strict: bool = False) ->
     repeated, unreconciled, _ = sinks.run_concurrently(
         lambda: repeated_keys(written).limit(1).count(),
         lambda: quality.reconcile(written["store_daily"], recomputed).limit(1).count(),
-        lambda: validation_report(written, priced).write.parquet(f"{base}/_validation"))
+        lambda: validation_report(written, priced).write.parquet(f"{base}/reports/validation"))
     sinks.remove_own_output(spark, staged)
     if repeated:
         raise ValidationError("a published table repeats its key")
     if unreconciled:
         raise ValidationError("store_daily does not reconcile with fact_store_sales")
-    if strict and spark.read.parquet(f"{base}/_validation").limit(1).count():
+    if strict and spark.read.parquet(f"{base}/reports/validation").limit(1).count():
         raise ValidationError("validation findings in strict mode")
     sinks.commit_version(spark, root, version, written)
     return union_all([df.agg(F.count(F.lit(1)).alias("row_count"))
