@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tests.builders import small_sources
 from vitrine.plans import refresh

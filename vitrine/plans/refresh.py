@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators.checks import union_all
-from vitrine.plans import aggregates, facts, quality
+from vitrine.plans import aggregates, quality
 from vitrine.plans.schemas import conform
 from vitrine.plans.warehouse import Warehouse
 from vitrine.sources import sinks
