@@ -517,29 +517,44 @@ def sales_by_month_layout(spark: SparkSession, folder: str, path: str | None = N
 
 # --- streams ---------------------------------------------------------------
 
-def _stream(spark: SparkSession, landing: str, job, build, reader, files_per_batch):
+def _stream(spark, landing, job, build, reader, files_per_batch, state_partitions):
+    """Run a stream over the landing folder to its end and read its log.
+
+    The stream runs in a clone of the session whose shuffle partitions, and
+    so its state partitions, are ``state_partitions`` (default: the
+    cluster's parallelism); the number is fixed in the checkpoint at the
+    first start.  The caller's session settings are left untouched.
+    """
+    stream_spark = spark.newSession()
+    for key in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled"):
+        stream_spark.conf.set(key, spark.conf.get(key))
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    stream_spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     work = session.new_work_dir(spark, job)
-    oo.run_to_log(build(oo.read_events(spark, landing, files_per_batch)),
+    oo.run_to_log(build(oo.read_events(stream_spark, landing, files_per_batch)),
                   f"{work}/log", f"{work}/checkpoint")
     return reader(spark, f"{work}/log")
 
 
-def online_orders_live(spark: SparkSession, landing: str, files_per_batch: int | None = 1):
+def online_orders_live(spark: SparkSession, landing: str, files_per_batch: int | None = 1,
+                       state_partitions: int | None = None) -> DataFrame:
     """Live distinct orders per day from event files landing in ``landing``."""
     return _stream(spark, landing, "online_orders_live", oo.live_order_counts,
-                   oo.read_live_order_counts, files_per_batch)
+                   oo.read_live_order_counts, files_per_batch, state_partitions)
 
 
-def online_revenue_live(spark: SparkSession, landing: str, files_per_batch: int | None = 1):
+def online_revenue_live(spark: SparkSession, landing: str, files_per_batch: int | None = 1,
+                        state_partitions: int | None = None) -> DataFrame:
     """Live web revenue per delivering store and order day."""
     return _stream(spark, landing, "online_revenue_live", oo.order_first_seen,
-                   oo.read_live_revenue, files_per_batch)
+                   oo.read_live_revenue, files_per_batch, state_partitions)
 
 
-def upsert_online_order_status(spark: SparkSession, landing: str, files_per_batch: int | None = 1):
+def upsert_online_order_status(spark: SparkSession, landing: str, files_per_batch: int | None = 1,
+                               state_partitions: int | None = None) -> DataFrame:
     """Latest state of every web order, upserted from the event stream."""
     return _stream(spark, landing, "upsert_online_order_status", oo.order_latest_status,
-                   oo.read_order_status, files_per_batch)
+                   oo.read_order_status, files_per_batch, state_partitions)
 
 
 # --- operational reports ---------------------------------------------------
