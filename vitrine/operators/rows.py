@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.session import new_work_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in 33 bits
 
 
@@ -51,18 +53,21 @@ def dense_sequence_ids(df: DataFrame, order_cols: list[str], id_col: str,
     row per partition) give the offset.  No step gathers all rows into one
     task, and a hot value of the first column is split across ranges.
 
-    The positioned rows are checkpointed (to ``spark.checkpoint.dir``)
-    before they are used twice: positions depend on how adaptive execution
-    coalesces the range partitions, so both uses must read one
-    materialisation.  The checkpoint also cuts the lineage, so a lost
-    executor never recomputes positions differently.
+    The positioned rows are written once to a fresh folder under
+    ``spark.checkpoint.dir`` and read back before they are used twice:
+    positions depend on how adaptive execution coalesces the range
+    partitions, so both uses must read one materialisation.  The written
+    table also cuts the lineage, so a lost executor never recomputes
+    positions differently.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    positioned = (df.repartitionByRange(n, *order_cols)
-                  .sortWithinPartitions(*order_cols)
-                  .withColumn("_mid", F.monotonically_increasing_id())
-                  .checkpoint(eager=True))
+    path = new_work_dir(spark, "dense_ids")
+    (df.repartitionByRange(n, *order_cols)
+     .sortWithinPartitions(*order_cols)
+     .withColumn("_mid", F.monotonically_increasing_id())
+     .write.parquet(path))
+    positioned = spark.read.parquet(path)
     located = (positioned
                .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
                .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1))
