@@ -32,3 +32,12 @@ def test_sales_scan_reads_only_needed_columns(spark):
 def test_store_join_is_broadcast(spark):
     text = plan_text(jobs.store_daily_performance(spark, sample("sf0.001")))
     assert "BroadcastHashJoin" in text or "broadcast" in text.lower()
+
+
+@pytest.mark.parametrize("name", ["store_daily_performance", "kpi_net_revenue", "kpi_stockout_rate",
+                                  "check_foreign_keys", "customer_behavior_by_country",
+                                  "geography_rollup", "kpi_online_share", "quarantine_sale_lines"])
+def test_no_single_partition_exchange(spark, name):
+    df = getattr(jobs, name)(spark, sample("sf0.001"))
+    df.write.format("noop").mode("overwrite").save()
+    assert "SinglePartition" not in plan_text(df)
