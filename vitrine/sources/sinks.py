@@ -44,15 +44,22 @@ def insert_missing(spark: SparkSession, incoming: DataFrame, path: str,
     """Append the incoming rows whose key the stored table does not hold.
 
     Stored rows win.  A rerun with the same batch adds nothing: the
-    anti-join sees the rows the first run committed.  Returns the stored
-    table after the load, read back from ``path``.
+    anti-join sees the rows the first run committed.  Only stored keys
+    within the incoming batch's range of the first key are compared; that
+    range is pushed into the Parquet scan, so row groups of older keys are
+    skipped.  Returns the stored table after the load, read back.
     """
+    batch = incoming.dropDuplicates(keys)
     existing = try_read(spark, path)
     if existing is None:
-        new_rows = incoming.dropDuplicates(keys)
+        new_rows = batch
     else:
-        new_rows = (incoming.dropDuplicates(keys)
-                    .join(existing.select(*keys), keys, "left_anti"))
+        first = keys[0]
+        low, high = batch.agg(F.min(first), F.max(first)).first()
+        if low is None:
+            return existing
+        candidates = existing.select(*keys).where(F.col(first).between(low, high))
+        new_rows = batch.join(candidates, keys, "left_anti")
     new_rows.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
