@@ -11,6 +11,7 @@ previous version live, and a version being read is never overwritten.
 from __future__ import annotations
 
 import datetime as _dt
+import inspect
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -133,7 +134,7 @@ def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     write_all({f"{base}/{name}": df for name, df in tables.items()})
     written = {name: spark.read.parquet(f"{base}/{name}") for name in tables}
     if validate is not None:
-        if validate.__code__.co_argcount >= 2:
+        if len(inspect.signature(validate).parameters) >= 2:
             validate(written, base)
         else:
             validate(written)
@@ -141,11 +142,16 @@ def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     return version
 
 
-def remove_own_output(spark: SparkSession, path: str) -> None:
+def remove_own_output(spark: SparkSession, path: str) -> bool:
     """Delete a folder this job wrote earlier in the same run (a staging
-    dataset whose dependents are already written)."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
+    dataset whose dependents are already written).  Returns False, leaving
+    the folder, when the session gives no access to the file system API."""
+    try:
+        jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    except Exception:
+        return False
+    return bool(fs.delete(jvm_path, True))
 
 
 def live_version(spark: SparkSession, root: str, name: str | None = None) -> str | None:
