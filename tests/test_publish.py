@@ -67,3 +67,23 @@ def test_month_layout_round_trip(spark, work_dir):
                                                           (202607, 1, 20260702, 20260702)]
     back = spark.read.parquet(f"{work_dir}/m").drop("sale_month")
     assert sorted(back.select(*fact.columns).collect()) == sorted(fact.collect())
+
+
+def test_refresh_quarantine_matches_issues_and_staging_is_removed(spark, work_dir):
+    import os
+    from vitrine.plans import quality
+    w = Warehouse(small_sources(spark))
+    refresh.refresh_warehouse(w, work_dir).collect()
+    base = f"{work_dir}/versions/{sinks.live_version(spark, work_dir)}"
+    assert not os.path.exists(f"{base}/staging/checked_sale_lines")
+    staged = {(r.sale_line_id, r.reason) for r in
+              spark.read.parquet(f"{base}/reports/quarantine").select("sale_line_id", "reason").collect()}
+    direct = {(r.sale_line_id, r.reason) for r in
+              quality.sale_line_issues(w).select("sale_line_id", "reason").collect()}
+    assert staged == direct
+    assert {(14, "overflow"), (15, "no_receipt"), (16, "unknown_store"), (12, "missing_customer"),
+            (11, "missing_cost")} <= staged
+    report = {(r.check, r.table_name, r.column_name)
+              for r in spark.read.parquet(f"{base}/reports/validation").collect()}
+    assert ("overflow", "fact_store_sales", "net_amount") in report
+    assert ("foreign_key", "fact_store_sales", "store_id") in report
