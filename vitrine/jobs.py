@@ -416,11 +416,20 @@ def demand_split(spark: SparkSession, folder: str) -> DataFrame:
         "store_id", "sale_date_key", "is_test")
 
 
-def _training(spark: SparkSession, folder: str) -> DataFrame:
-    """Training and test rows; the split is persisted because the fit and
-    the scoring read it several times (one row per store and sale day)."""
+def _training(spark: SparkSession, folder: str):
+    """The persisted split and its training and test rows; persisted
+    because the fit and the scoring read it several times (one row per
+    store and sale day)."""
     split = forecast.demand_split(forecast.demand_features(_daily(spark, folder))).persist()
-    return split.where(~F.col("is_test")), split.where(F.col("is_test"))
+    return split, split.where(~F.col("is_test")), split.where(F.col("is_test"))
+
+
+def _one_row(spark: SparkSession, df: DataFrame, schema: str, *persisted: DataFrame) -> DataFrame:
+    """Compute a one-row result now and release the persisted inputs."""
+    rows = df.collect()
+    for frame in persisted:
+        frame.unpersist()
+    return spark.createDataFrame(rows, schema)
 
 
 _FIT_SCHEMA = "intercept double, coef_store double, coef_previous double, train_rows bigint"
@@ -429,18 +438,20 @@ _FIT_SCHEMA = "intercept double, coef_store double, coef_previous double, train_
 def demand_model_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients of the demand model and its number of training rows;
     the model is saved under the work folder."""
-    train, _ = _training(spark, folder)
+    split, train, _ = _training(spark, folder)
     if not forecast.has_rows(train):
+        split.unpersist()
         return spark.createDataFrame([], _FIT_SCHEMA)
     model = forecast.fit_demand_model(train)
     forecast.save_model(model, session.new_work_dir(spark, "demand_model"))
-    return forecast.model_row(model, train)
+    return _one_row(spark, forecast.model_row(model, train), _FIT_SCHEMA, split)
 
 
 def demand_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions of the demand model for the held-out store days."""
-    train, test = _training(spark, folder)
+    split, train, test = _training(spark, folder)
     if not forecast.has_rows(train):
+        split.unpersist()
         return spark.createDataFrame([], "store_id bigint, sale_date_key int, "
                                          "units_sold bigint, prediction double")
     return forecast.predict_demand(forecast.fit_demand_model(train), test)
@@ -451,30 +462,30 @@ _EVAL_SCHEMA = "train_rows bigint, test_rows bigint, mse double, r2 double"
 
 def demand_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Test-set MSE and R^2 of the demand model."""
-    train, test = _training(spark, folder)
+    split, train, test = _training(spark, folder)
     if not forecast.has_rows(train):
+        split.unpersist()
         return spark.createDataFrame([], _EVAL_SCHEMA)
     model = forecast.fit_demand_model(train)
-    return forecast.evaluate_demand(forecast.predict_demand(model, test), train.count())
+    evaluation = forecast.evaluate_demand(forecast.predict_demand(model, test), train.count())
+    return _one_row(spark, evaluation, _EVAL_SCHEMA, split)
 
 
-def demand_forecast(spark: SparkSession, folder: str, model_dir: str | None = None):
+def demand_forecast(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
     """Whole forecast job: features, split, fit, save, reload, score and
     evaluate.  No model is trained below ten daily or feature rows."""
     daily = _daily(spark, folder).persist()
-    if not forecast.has_rows(daily):
-        return spark.createDataFrame([], _EVAL_SCHEMA)
-    split = forecast.demand_split(forecast.demand_features(daily))
-    if not forecast.has_rows(split):
-        return spark.createDataFrame([], _EVAL_SCHEMA)
-    split = split.persist()
+    split = forecast.demand_split(forecast.demand_features(daily)).persist()
     train, test = split.where(~F.col("is_test")), split.where(F.col("is_test"))
-    if not forecast.has_rows(train):
+    if not (forecast.has_rows(daily) and forecast.has_rows(split) and forecast.has_rows(train)):
+        split.unpersist()
+        daily.unpersist()
         return spark.createDataFrame([], _EVAL_SCHEMA)
     path = model_dir or session.new_work_dir(spark, "demand_model")
     forecast.save_model(forecast.fit_demand_model(train), path)
     model = forecast.load_model(path)
-    return forecast.evaluate_demand(forecast.predict_demand(model, test), train.count())
+    evaluation = forecast.evaluate_demand(forecast.predict_demand(model, test), train.count())
+    return _one_row(spark, evaluation, _EVAL_SCHEMA, split, daily)
 
 
 def stock_cover_days(spark: SparkSession, folder: str) -> DataFrame:
