@@ -19,9 +19,12 @@ class BatchLog:
         self.path = path.rstrip("/")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch; a replay of the same batch replaces it."""
         batch.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
     def read_all(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+        """Every stored row with its ``batch`` id; an empty frame of
+        ``schema`` when nothing was written yet."""
         log = try_read(spark, self.path)
         if log is None:
             if schema is None:
