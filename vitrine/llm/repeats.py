@@ -7,9 +7,9 @@ for, so the same passage gets the same names wherever it is, on any
 executor, except near its ends, where it may pair with what surrounds it.
 
 For every window of words, the symbols that cannot depend on its
-surroundings follow from the window alone.  It is known by the first of them
-in the last round that leaves any.  A window can only repeat if that symbol
-does, which one shuffle of the symbols reveals; windows of repeated symbols
+surroundings follow from the window alone.  It is known by the first two of
+them in the last round that leaves any.  A window can only repeat if these
+do, which one shuffle of the symbols reveals; windows of repeated symbols
 are then compared as a whole.
 """
 
@@ -64,7 +64,10 @@ def window_symbols(names: np.ndarray, text: np.ndarray, window: int = WINDOW_WOR
         names, text, start = named, text[first], start[first]
         left_over = lo < hi
         lo, hi, open_windows = lo[left_over], hi[left_over], open_windows[left_over]
+        # A symbol may be short; with its successor, if the window has it, it is rarer.
+        next_too = lo + 1 < hi
         known[open_windows], known_at[open_windows] = names[lo], start[lo]
+        known[open_windows[next_too]] = mix(names[lo[next_too]] * _PAIR + names[lo[next_too] + 1])
     return at, known, known_at
 
 
@@ -86,6 +89,11 @@ def _combined(parts: Iterator[tuple[np.ndarray, ...]], send: Callable[..., pa.Re
         yield send(*map(np.concatenate, zip(*held)))
 
 
+def _own(value: np.ndarray, doc: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Hashes that no other place shares, for rows that need not meet others."""
+    return mix(value ^ mix(doc.view(np.uint64) + (at.astype(np.uint64) << np.uint64(40))))
+
+
 def _symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each stretch of windows known by one symbol.
 
@@ -101,18 +109,18 @@ def _symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             new = np.ones(len(at), bool)
             new[1:] = (symbol[1:] != symbol[:-1]) | (name[1:] != name[:-1]) | (text[1:] != text[:-1])
             first, size = _spans(new)
-            yield (name[first], batch.column("key").to_numpy()[text[first]],
+            yield (name[first], batch.column("order").to_numpy()[text[first]], batch.column("tag").to_numpy()[text[first]],
                    (at[first] - w.first[text[first]]).astype(np.int32), size.astype(np.int32))
 
-    def send(name: np.ndarray, key: np.ndarray, at: np.ndarray, size: np.ndarray) -> pa.RecordBatch:
+    def send(name: np.ndarray, doc: np.ndarray, tag: np.ndarray, at: np.ndarray, size: np.ndarray) -> pa.RecordBatch:
         order = np.argsort(name)
         again = np.zeros(len(name), bool)
         again[order[1:]] = name[order[1:]] == name[order[:-1]]
         repeated = again.copy()
         repeated[order[:-1]] |= again[order[1:]]
-        name = np.where(again, mix(name ^ mix(key.view(np.uint64) + at.astype(np.uint64))), name)
-        return pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), pa.array(key), pa.array(at), pa.array(size), pa.array(repeated)],
-                                          ["name", "key", "at", "size", "repeated"])
+        name = np.where(again, _own(name, doc, at), name)
+        return pa.RecordBatch.from_arrays([*map(pa.array, (name.view(np.int64), doc, tag, at, size, repeated))],
+                                          ["name", "order", "tag", "at", "size", "repeated"])
 
     yield from _combined(parts(), send)
 
@@ -136,18 +144,18 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for k in range(WINDOW_WORDS):
                 value = value * _PAIR + hashes[at + k]
             text = np.repeat(text, size)
-            yield (mix(value), batch.column("order").to_numpy()[text], (at - w.first[text]).astype(np.int32),
-                   batch.column("key").to_numpy()[text])
+            yield (mix(value), batch.column("order").to_numpy()[text], batch.column("tag").to_numpy()[text],
+                   (at - w.first[text]).astype(np.int32))
 
-    def send(value: np.ndarray, doc: np.ndarray, at: np.ndarray, key: np.ndarray) -> pa.RecordBatch:
+    def send(value: np.ndarray, doc: np.ndarray, tag: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
         by = np.lexsort((at, doc, value))
-        value, doc, at, key = value[by], doc[by], at[by], key[by]
-        start = np.flatnonzero(np.concatenate([[True], value[1:] != value[:-1]]))[:len(value)]
-        least = np.repeat(start, np.diff(start, append=len(value)))
+        start = np.flatnonzero(np.concatenate([[True], value[by[1:]] != value[by[:-1]]]))[:len(value)]
+        least = np.empty_like(by)
+        least[by] = np.repeat(by[start], np.diff(start, append=len(value)))
         later = (doc != doc[least]) | (at != at[least])
-        value = np.where(later, mix(value ^ mix(key.view(np.uint64) + at.astype(np.uint64))), value)
-        return pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(doc), pa.array(at), pa.array(key), pa.array(later)],
-                                          ["value", "order", "at", "key", "later"])
+        value = np.where(later, _own(value, doc, at), value)
+        return pa.RecordBatch.from_arrays([*map(pa.array, (value.view(np.int64), doc, tag, at, later))],
+                                          ["value", "order", "tag", "at", "later"])
 
     yield from _combined(parts(), send)
 
@@ -183,15 +191,19 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     null text has no words.
     """
     order = F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1))
-    rows = carried(docs, keep, key=F.xxhash64(F.col(id_col).isNull(), id_col, text), order=order, text=F.col(text).cast("string"))
-
-    symbols = rows.select("key", "text").mapInArrow(_symbols, "name long, key long, at int, size int, repeated boolean")
-    spans = (symbols.selectExpr("key", "at", "size", "max(repeated) OVER (PARTITION BY name) OR count(*) OVER (PARTITION BY name) > 1 AS again")
-             .where("again").distinct().groupBy("key").agg(F.collect_list(F.struct("at", "size")).alias("spans")))
+    # A document is named by its id, which packs well in sorted tables, and a
+    # a hash of its text, which tells apart texts that share an id.
+    tag = F.xxhash64(F.col(id_col).isNull(), text).bitwiseAND((1 << 31) - 1).cast("int")
+    rows = carried(docs, keep, order=order, tag=tag, text=F.col(text).cast("string"))
+    name = ["order", "tag"]
+
+    symbols = rows.select(*name, "text").mapInArrow(_symbols, "name long, order long, tag int, at int, size int, repeated boolean")
+    spans = (symbols.selectExpr(*name, "at", "size", "max(repeated) OVER (PARTITION BY name) OR count(*) OVER (PARTITION BY name) > 1 AS again")
+             .where("again").groupBy(*name).agg(F.collect_list(F.struct("at", "size")).alias("spans")))
     # Both joins read one shuffle of the texts.
-    windows = rows.join(spans, "key").mapInArrow(_windows, "value long, order long, at int, key long, later boolean")
+    windows = rows.join(spans, name).mapInArrow(_windows, "value long, order long, tag int, at int, later boolean")
     least = "min(struct(order, at)) OVER (PARTITION BY value)"
-    repeats = (windows.selectExpr("key", "at", f"later OR struct(order, at) > {least} AS later")
-               .where("later").groupBy("key").agg(F.collect_set("at").alias("starts")))
+    repeats = (windows.selectExpr(*name, "at", f"later OR struct(order, at) > {least} AS later")
+               .where("later").groupBy(*name).agg(F.collect_set("at").alias("starts")))
     schema = rows.select("row").schema.add("n_words", "long").add("n_removed", "long").add("kept", "string")
-    return rows.join(repeats, "key", "left").mapInArrow(_cut, schema)
+    return rows.join(repeats, name, "left").mapInArrow(_cut, schema)
