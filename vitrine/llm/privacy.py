@@ -93,11 +93,11 @@ def entities(text: Column) -> Column:
 def _neighbours(spans: DataFrame) -> DataFrame:
     """Words beside each entity: ``key``, ``entity``, ``term`` and its place."""
     text, span = F.col("text"), F.col("span")
-    one = spans.where("size(spans) > 0").select("key", "text", F.explode("spans").alias("span"))
+    one = spans.where("size(spans) > 0").select("key", "text", "spans", F.explode("spans").alias("span"))
     before = F.greatest(span["start"] - NEAR_CHARS, F.lit(0))
     # A word cut by the edge of the neighbourhood is left out.
     sides = one.select(
-        "key", F.concat_ws(":", span["kind"], F.lower(span["value"])).alias("entity"),
+        "key", "spans", F.concat_ws(":", span["kind"], F.lower(span["value"])).alias("entity"),
         F.explode(F.array(
             F.struct(before.alias("at"), F.when(before > 0, F.regexp_replace(F.substring(text, before + 1, span["start"] - before), r"^\p{L}+", "\u0000"))
                      .otherwise(F.substring(text, F.lit(1), span["start"])).alias("part"),
@@ -106,9 +106,11 @@ def _neighbours(spans: DataFrame) -> DataFrame:
                      F.lit(0).alias("size")))).alias("side"))
     # What was cut off in front moves the places of the words behind it.
     cut = F.when(F.col("side.size") > 0, F.col("side.size") - F.length("side.part")).otherwise(0)
-    found = sides.select("key", "entity", (F.col("side.at") + cut).alias("at"), F.explode(_matches(F.col("side.part"), TERM, len(PATTERNS))).alias("word"))
-    return found.select("key", "entity", F.lower("word.value").alias("term"),
-                        (F.col("at") + F.col("word.start")).alias("start"), (F.col("at") + F.col("word.stop")).alias("stop"))
+    found = sides.select("key", "spans", "entity", (F.col("side.at") + cut).alias("at"), F.explode(_matches(F.col("side.part"), TERM, len(PATTERNS))).alias("word"))
+    words = found.select("key", "spans", "entity", F.lower("word.value").alias("term"),
+                         (F.col("at") + F.col("word.start")).alias("start"), (F.col("at") + F.col("word.stop")).alias("stop"))
+    # Words within another entity go with it.
+    return words.where(~F.exists("spans", lambda s: (s["start"] < F.col("stop")) & (s["stop"] > F.col("start")))).drop("spans")
 
 
 def disclosures(near: DataFrame, texts: DataFrame, n_docs: int) -> DataFrame:

@@ -59,6 +59,9 @@ def _name(tag: str, attributes: str) -> str:
             return tag + "*"
         if "main" in label.lower().split():
             return "main"
+        if tag not in MAIN_TAGS and label:
+            # Numbers in labels often count pages, not kinds of elements.
+            return tag + "." + re.sub(r"[\d/*]+", "", label.lower())
     return tag
 
 
