@@ -18,6 +18,7 @@ from vitrine.functions.dates import null_sentinel
 from vitrine.operators.rows import top_k_per_group
 from vitrine.plans import (aggregates, customers, dimensions, facts, forecast, governance, kpis,
                            quality, refresh, reports)
+from vitrine.plans.schemas import conform
 from vitrine.plans.warehouse import Warehouse
 from vitrine.sources import sinks
 from vitrine.sources.raw import SourceTables
@@ -28,6 +29,13 @@ def warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return Warehouse(SourceTables(spark, folder))
 
 
+def _stored(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
+    """``table`` published in a fresh folder under its warehouse name, read back."""
+    root = session.new_work_dir(spark, name)
+    sinks.publish_tables(spark, root, {name: conform(table, name)})
+    return sinks.read_published(spark, root, name)
+
+
 # --- dimensions and facts --------------------------------------------------
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,27 +45,37 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_dim_product(spark: SparkSession, folder: str) -> DataFrame:
     """Products with brand and category names."""
-    return warehouse(spark, folder).dim_product
+    return _stored(spark, "dim_product", warehouse(spark, folder).dim_product)
 
 
 def build_dim_store(spark: SparkSession, folder: str) -> DataFrame:
     """Stores with geography and the distribution-centre flag."""
-    return warehouse(spark, folder).dim_store
+    return _stored(spark, "dim_store", warehouse(spark, folder).dim_store)
 
 
 def build_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Customers with identity, e-mail and geography only."""
-    return warehouse(spark, folder).dim_customer
+    return _stored(spark, "dim_customer", warehouse(spark, folder).dim_customer)
 
 
 def build_fact_store_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per sale line with amounts, sale date key and payment method."""
-    return warehouse(spark, folder).fact_store_sales
+    """One row per sale line with amounts, sale date key and payment method.
+    Lines whose amounts overflow go to the table ``quarantine`` beside it."""
+    w = warehouse(spark, folder)
+    root = session.new_work_dir(spark, "fact_store_sales")
+    priced = f"{root}/priced_lines"
+    facts.priced_sale_lines(w.sources.receipt_lines, w.sources.receipts).write.parquet(priced)
+    lines = spark.read.parquet(priced)
+    sinks.publish_tables(spark, root, {
+        "fact_store_sales": conform(facts.fact_from_priced(lines), "fact_store_sales"),
+        "quarantine": lines.where("not amounts_fit")})
+    sinks.remove_own_output(spark, priced)
+    return sinks.read_published(spark, root, "fact_store_sales")
 
 
 def build_fact_supply(spark: SparkSession, folder: str) -> DataFrame:
     """One row per purchase-order line with dates, quantities and lead time."""
-    return warehouse(spark, folder).fact_supply
+    return _stored(spark, "fact_supply", warehouse(spark, folder).fact_supply)
 
 
 def supply_lead_time_sentinel(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +87,7 @@ def supply_lead_time_sentinel(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_fact_returns(spark: SparkSession, folder: str) -> DataFrame:
     """One row per after-sales ticket with dense ids, date keys and defaults."""
-    return warehouse(spark, folder).fact_returns
+    return _stored(spark, "fact_returns", warehouse(spark, folder).fact_returns)
 
 
 def assign_return_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +97,7 @@ def assign_return_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_fact_online_sales(spark: SparkSession, folder: str) -> DataFrame:
     """One row per web order in its latest known state."""
-    return warehouse(spark, folder).fact_online_sales
+    return _stored(spark, "fact_online_sales", warehouse(spark, folder).fact_online_sales)
 
 
 def distinct_distribution_centers(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,6 +109,10 @@ def distinct_distribution_centers(spark: SparkSession, folder: str) -> DataFrame
 
 def store_daily_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Per store and sale day: lines, revenue, margin, units, margin rate."""
+    return _stored(spark, "store_daily", _daily(spark, folder))
+
+
+def _daily(spark: SparkSession, folder: str) -> DataFrame:
     w = warehouse(spark, folder)
     return aggregates.store_daily(w.fact_store_sales, w.dim_store)
 
@@ -103,7 +125,7 @@ def store_daily_signed(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_daily_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The first ten daily rows by store, then day."""
-    return store_daily_performance(spark, folder).orderBy("store_id", "sale_date_key").limit(10)
+    return _daily(spark, folder).orderBy("store_id", "sale_date_key").limit(10)
 
 
 def store_daily_incremental(spark: SparkSession, folder: str,
@@ -214,14 +236,14 @@ def center_supply_performance(spark: SparkSession, folder: str) -> DataFrame:
 def kpi_return_rate(spark: SparkSession, folder: str) -> DataFrame:
     """KPI 14: units returned over units sold per brand and month."""
     w = warehouse(spark, folder)
-    return kpis.return_rate(w.fact_returns, w.fact_store_sales, w.dim_product).select(
+    return kpis.return_rate(w.returns, w.fact_store_sales, w.dim_product).select(
         "brand_name", "month_start", "units_returned", "units_sold", "return_rate")
 
 
 def brand_return_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """The ten brands with the most units returned per year, with return rate."""
     w = warehouse(spark, folder)
-    yearly = kpis.return_rate(w.fact_returns, w.fact_store_sales, w.dim_product, grain="year")
+    yearly = kpis.return_rate(w.returns, w.fact_store_sales, w.dim_product, grain="year")
     ranked = top_k_per_group(yearly.where(F.col("units_returned") > 0), ["year"],
                              [F.desc("units_returned"), F.asc("brand_name")], 10)
     return ranked.select("year", "rank", "brand_name", "units_returned", "units_sold",
@@ -231,12 +253,12 @@ def brand_return_ranking(spark: SparkSession, folder: str) -> DataFrame:
 def kpi_repair_cost(spark: SparkSession, folder: str) -> DataFrame:
     """KPI 15: internal repair cost per country and deposit month."""
     w = warehouse(spark, folder)
-    return kpis.repair_cost(w.fact_returns, w.dim_store)
+    return kpis.repair_cost(w.returns, w.dim_store)
 
 
 def kpi_resolution_days(spark: SparkSession, folder: str) -> DataFrame:
     """KPI 16: mean days to resolve an after-sales case per store and month."""
-    return kpis.resolution_days(warehouse(spark, folder).fact_returns)
+    return kpis.resolution_days(warehouse(spark, folder).returns)
 
 
 def kpi_online_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -341,10 +363,11 @@ def flagship_country_code(w: Warehouse) -> DataFrame:
 def country_scope_view(spark: SparkSession, folder: str, country_code: str | None = None):
     """Daily store performance of one country (default: store 1's country)."""
     w = warehouse(spark, folder)
-    daily = aggregates.store_daily(w.fact_store_sales, w.dim_store)
     if country_code is None:
         row = flagship_country_code(w).first()
         country_code = row["country_code"] if row else ""
+    receipts = governance.restrict_to_country(w.sources.receipts, w.dim_store, country_code)
+    daily = aggregates.store_daily(facts.build_fact_store_sales(w.sources.receipt_lines, receipts), w.dim_store)
     return governance.role_view(daily, "store_daily", "country_manager",
                                 dim_store=w.dim_store, country_code=country_code)
 
@@ -352,10 +375,23 @@ def country_scope_view(spark: SparkSession, folder: str, country_code: str | Non
 def store_manager_view(spark: SparkSession, folder: str, store_id: int = 1):
     """One store's daily performance without margins."""
     w = warehouse(spark, folder)
-    daily = aggregates.store_daily(w.fact_store_sales, w.dim_store)
+    receipts = governance.restrict_to_store(w.sources.receipts, store_id)
+    daily = aggregates.store_daily(facts.build_fact_store_sales(w.sources.receipt_lines, receipts), w.dim_store)
     return governance.role_view(daily, "store_daily", "store_manager", store_id=store_id)
 
 
+def revenue_growth_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-on-month revenue growth per city, in percent."""
+    w = warehouse(spark, folder)
+    return kpis.revenue_growth(w.fact_store_sales, w.dim_store, places=("country_name", "city_name"))
+
+
+def return_rate_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Units returned over units sold per product and month, in percent."""
+    w = warehouse(spark, folder)
+    return kpis.return_rate_by_product(w.returns, w.fact_store_sales)
+
+
 # --- quality ---------------------------------------------------------------
 
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -365,19 +401,18 @@ def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Fact keys pointing to no dimension row."""
-    return quality.check_foreign_keys(warehouse(spark, folder).tables())
+    return quality.check_foreign_keys(warehouse(spark, folder).tables(numbered=False))
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """NULL counts of required warehouse columns."""
-    return quality.check_not_null(warehouse(spark, folder).tables())
+    return quality.check_not_null(warehouse(spark, folder).tables(numbered=False))
 
 
 def check_value_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Over-long text and overflowing amounts."""
     w = warehouse(spark, folder)
-    priced = facts.priced_sale_lines(w.sources.receipt_lines, w.sources.receipts)
-    return quality.check_value_bounds(w.tables(), priced)
+    return quality.check_value_bounds(w.tables(numbered=False), quality.priced_lines(w.sources.receipt_lines))
 
 
 def quarantine_sale_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -401,10 +436,6 @@ def reconcile_store_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- forecast --------------------------------------------------------------
 
-def _daily(spark: SparkSession, folder: str) -> DataFrame:
-    return store_daily_performance(spark, folder)
-
-
 def demand_features(spark: SparkSession, folder: str) -> DataFrame:
     """Units of each store day with the store's previous sale row's units."""
     return forecast.demand_features(_daily(spark, folder))
@@ -432,6 +463,15 @@ def _one_row(spark: SparkSession, df: DataFrame, schema: str, *persisted: DataFr
     return spark.createDataFrame(rows, schema)
 
 
+def _kept(spark: SparkSession, job: str, df: DataFrame, *persisted: DataFrame) -> DataFrame:
+    """Write a result now, release the persisted inputs and read it back."""
+    path = session.new_work_dir(spark, job)
+    df.write.parquet(path)
+    for frame in persisted:
+        frame.unpersist()
+    return spark.read.parquet(path)
+
+
 _FIT_SCHEMA = "intercept double, coef_store double, coef_previous double, train_rows bigint"
 
 
@@ -454,7 +494,7 @@ def demand_predictions(spark: SparkSession, folder: str) -> DataFrame:
         split.unpersist()
         return spark.createDataFrame([], "store_id bigint, sale_date_key int, "
                                          "units_sold bigint, prediction double")
-    return forecast.predict_demand(forecast.fit_demand_model(train), test)
+    return _kept(spark, "demand_predictions", forecast.predict_demand(forecast.fit_demand_model(train), test), split)
 
 
 _EVAL_SCHEMA = "train_rows bigint, test_rows bigint, mse double, r2 double"
@@ -496,12 +536,14 @@ def stock_cover_days(spark: SparkSession, folder: str) -> DataFrame:
     train = split.where(~F.col("is_test"))
     stock = forecast.latest_stock(SourceTables(spark, folder).stock_levels)
     if not forecast.has_rows(train):
+        split.unpersist()
+        daily.unpersist()
         return stock.select("store_id", "count_date", "stock_units",
                             F.lit(None).cast("double").alias("predicted_daily_units"),
                             F.lit(None).cast("double").alias("cover_days"))
     model = forecast.fit_demand_model(train)
     predicted = forecast.predict_demand(model, forecast.next_day_rows(daily))
-    return forecast.stock_cover(stock, predicted)
+    return _kept(spark, "stock_cover_days", forecast.stock_cover(stock, predicted), split, daily)
 
 
 # --- publishing and layouts ------------------------------------------------
@@ -590,7 +632,7 @@ def stock_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def returns_by_outcome(spark: SparkSession, folder: str) -> DataFrame:
     """After-sales cases, units, cost and resolution time per country, month and outcome."""
     w = warehouse(spark, folder)
-    return reports.returns_by_outcome(w.fact_returns, w.dim_store)
+    return reports.returns_by_outcome(w.returns, w.dim_store)
 
 
 def receipt_baskets(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,8 +68,9 @@ def priced_sale_lines(receipt_lines: DataFrame, receipts: DataFrame,
 
     VAT is ``vat_rate`` on every line unless ``store_vat_rates`` (store_id,
     vat_rate) gives a rate for the selling store (see ``store_vat_rates``)."""
-    lines = distinct_by_key(receipt_lines, ["id"])
-    joined = lines.join(sale_headers(receipts), "receipt_id")
+    # Copies of a line name the same receipt, so the join's shuffle by receipt
+    # also brings them together.
+    joined = distinct_by_key(receipt_lines.join(sale_headers(receipts), "receipt_id"), ["receipt_id", "id"])
     rate = F.lit(vat_rate).cast("decimal(5,4)")
     if store_vat_rates is not None:
         joined = joined.join(store_vat_rates.select("store_id", F.col("vat_rate").alias("_rate")),
@@ -132,14 +133,14 @@ def supply_lines(purchase_lines: DataFrame, purchase_orders: DataFrame,
         F.col("status").alias("order_status"),
         parse(F.col("created_at")).alias("ordered_at"),
         parse(F.col("updated_at")).alias("received_at"))
-    lines = distinct_by_key(purchase_lines, ["id"])
     received = (F.col("quantity_received") if "quantity_received" in purchase_lines.columns
                 else F.col("quantity"))
     if received_statuses is not None:
         was_received = F.lower(F.col("order_status")).isin([x.lower() for x in received_statuses])
         orders = orders.withColumn("received_at", F.when(was_received, F.col("received_at")))
         received = F.when(was_received, received)
-    return lines.join(orders, "order_id").select(
+    # One shuffle by order serves the join and the removal of copies.
+    return distinct_by_key(purchase_lines.join(orders, "order_id"), ["order_id", "id"]).select(
         F.col("id").alias("order_line_id"), "product_id", "store_id", "center_id",
         dates.date_key(F.col("ordered_at")).alias("order_date_key"),
         dates.date_key(F.col("received_at")).alias("receipt_date_key"),
@@ -175,26 +176,32 @@ FACT_RETURNS_COLUMNS = [
 ]
 
 
-def build_fact_returns(returns: DataFrame) -> DataFrame:
-    """One row per after-sales ticket, numbered 1..N by deposit time then
-    ticket code.  A missing quantity column defaults to 1 per ticket and a
-    missing repair-cost column to 0.00; with the columns present a NULL
-    quantity counts as 1 and a NULL repair cost stays NULL."""
+RETURN_COLUMNS = ["product_id", "store_id", "customer_id", "deposit_date_key", "resolution_date_key",
+                  "quantity_returned", "repair_cost", "resolution_status"]
+
+
+def return_tickets(returns: DataFrame) -> DataFrame:
+    """One row per after-sales ticket, without numbers.  A missing quantity
+    column defaults to 1 per ticket and a missing repair-cost column to
+    0.00; with the columns present a NULL quantity counts as 1 and a NULL
+    repair cost stays NULL."""
     quantity = (F.coalesce(F.col("quantity"), F.lit(1)) if "quantity" in returns.columns
                 else F.lit(1))
     repair = (F.col("repair_cost") if "repair_cost" in returns.columns
               else F.lit(0).cast(money.PRICE))
-    tickets = distinct_by_key(returns, ["ticket_code"]).select(
+    return distinct_by_key(returns, ["ticket_code"]).select(
         "ticket_code", "deposited_at", "product_id", "store_id", "customer_id",
-        "resolved_at", quantity.cast("int").alias("quantity_returned"),
+        dates.date_key(F.col("deposited_at")).alias("deposit_date_key"),
+        dates.date_key(F.col("resolved_at")).alias("resolution_date_key"), quantity.cast("int").alias("quantity_returned"),
         repair.cast(money.PRICE).alias("repair_cost"),
         F.col("status").alias("resolution_status"))
-    numbered = dense_sequence_ids(tickets, ["deposited_at", "ticket_code"], "return_line_id")
-    return numbered.select(
-        "return_line_id", "product_id", "store_id", "customer_id",
-        dates.date_key(F.col("deposited_at")).alias("deposit_date_key"),
-        dates.date_key(F.col("resolved_at")).alias("resolution_date_key"),
-        "quantity_returned", "repair_cost", "resolution_status")
+
+
+def build_fact_returns(returns: DataFrame) -> DataFrame:
+    """The tickets of ``return_tickets``, numbered 1..N by deposit time then
+    ticket code."""
+    numbered = dense_sequence_ids(return_tickets(returns), ["deposited_at", "ticket_code"], "return_line_id")
+    return numbered.select("return_line_id", *RETURN_COLUMNS)
 
 
 def return_ids(returns: DataFrame) -> DataFrame:

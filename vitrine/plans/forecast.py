@@ -120,9 +120,10 @@ def latest_stock(stock_levels: DataFrame) -> DataFrame:
 
 def stock_cover(stock: DataFrame, next_day_predictions: DataFrame) -> DataFrame:
     """Days of stock cover per store: units on hand over predicted daily
-    units; NULL when the prediction is not positive."""
+    units; NULL when the prediction is not positive or the store has no
+    sales to predict from."""
     return (stock.join(next_day_predictions.select(
-                "store_id", F.col("prediction").alias("predicted_daily_units")), "store_id")
+                "store_id", F.col("prediction").alias("predicted_daily_units")), "store_id", "left")
             .withColumn("cover_days", F.when(F.col("predicted_daily_units") > 0,
                                              F.col("stock_units") / F.col("predicted_daily_units"))))
 

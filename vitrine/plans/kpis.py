@@ -63,25 +63,31 @@ def average_basket(fact_store_sales: DataFrame) -> DataFrame:
 
 
 def country_month_revenue(fact_store_sales: DataFrame, dim_store: DataFrame) -> DataFrame:
+    return month_revenue(fact_store_sales, dim_store, ("country_name",))
+
+
+def month_revenue(fact_store_sales: DataFrame, dim_store: DataFrame, places: tuple[str, ...]) -> DataFrame:
+    """Net revenue per month and place, from sums per store."""
     per_store = (fact_store_sales.groupBy("store_id", _month("sale_date_key").alias("month_start"))
                  .agg(F.sum("net_amount").alias("net_revenue")))
-    return (with_store_geography(per_store, dim_store)
-            .groupBy("country_name", "month_start").agg(_total("net_revenue")))
+    return (with_store_geography(per_store, dim_store, attributes=places)
+            .groupBy(*places, "month_start").agg(_total("net_revenue")))
 
 
 def revenue_growth(fact_store_sales: DataFrame, dim_store: DataFrame,
-                   months_back: int = 1) -> DataFrame:
-    """KPI 5: revenue growth in percent per country against the month
-    ``months_back`` earlier (1: month on month, 12: year on year).  NULL
-    when that month has no sales or zero revenue; gaps are not bridged."""
-    current = country_month_revenue(fact_store_sales, dim_store)
+                   months_back: int = 1, places: tuple[str, ...] = ("country_name",)) -> DataFrame:
+    """KPI 5: revenue growth in percent per country, or by the columns
+    ``places`` of the store dimension, against the month ``months_back``
+    earlier (1: month on month, 12: year on year).  NULL when that month has
+    no sales or zero revenue; gaps are not bridged."""
+    current = month_revenue(fact_store_sales, dim_store, places)
     earlier = current.select(
-        "country_name",
+        *places,
         F.add_months("month_start", months_back).alias("month_start"),
         F.col("net_revenue").alias("_previous"))
     growth = money.percent(F.col("net_revenue") - F.col("_previous"), F.col("_previous"))
-    return (current.join(earlier, ["country_name", "month_start"], "left")
-            .select("country_name", "month_start", "net_revenue", growth.alias("growth_pct")))
+    return (current.join(earlier, [*places, "month_start"], "left")
+            .select(*places, "month_start", "net_revenue", growth.alias("growth_pct")))
 
 
 def purchase_cost(fact_store_sales: DataFrame) -> DataFrame:
@@ -201,6 +207,18 @@ def return_rate(fact_returns: DataFrame, fact_store_sales: DataFrame, dim_produc
                                   F.col("units_sold")).alias("return_rate")))
 
 
+def return_rate_by_product(returns: DataFrame, fact_store_sales: DataFrame) -> DataFrame:
+    """KPI 14 by product: units returned over units sold in percent per month."""
+    returned = (returns.groupBy("product_id", _month("deposit_date_key").alias("month_start"))
+                .agg(F.sum("quantity_returned").alias("units_returned")))
+    sold = (fact_store_sales.groupBy("product_id", _month("sale_date_key").alias("month_start"))
+            .agg(F.sum("quantity").alias("units_sold")))
+    units = F.coalesce(F.col("units_returned"), F.lit(0)).cast("bigint")
+    return (returned.join(sold, ["product_id", "month_start"], "full")
+            .select("product_id", "month_start", units.alias("units_returned"), "units_sold",
+                    money.percent(units, F.col("units_sold")).alias("return_rate")))
+
+
 def repair_cost(fact_returns: DataFrame, dim_store: DataFrame) -> DataFrame:
     """KPI 15: returns and internal repair cost per country and deposit month."""
     per_store = (fact_returns.groupBy("store_id", _month("deposit_date_key").alias("month_start"))

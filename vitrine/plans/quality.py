@@ -88,13 +88,19 @@ def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
     return union_all([null_counts(tables[t], t, cols) for t, cols in REQUIRED_COLUMNS.items()])
 
 
+def priced_lines(receipt_lines: DataFrame) -> DataFrame:
+    """Every distinct raw sale line with its amounts."""
+    lines = receipt_lines.dropDuplicates(["id"]).withColumn("sold_at", F.col("created_at"))
+    return facts.with_amounts(lines).withColumnRenamed("id", "sale_line_id")
+
+
 _OVERFLOW_COLUMNS = ["net_amount", "gross_amount", "cost_amount"]
 
 
 def check_value_bounds(tables: dict[str, DataFrame], priced_lines: DataFrame) -> DataFrame:
     """Text longer than declared and sale-line amounts too large for
-    DECIMAL(12,2).  ``priced_lines`` are the sale lines before the overflow
-    filter (see ``facts.priced_sale_lines``)."""
+    DECIMAL(12,2).  ``priced_lines`` are all distinct sale lines with their
+    amounts, whether or not they name a receipt (see ``priced_lines``)."""
     keys = {"dim_product": "product_id", "dim_store": "store_id",
             "dim_customer": "customer_id", "fact_store_sales": "sale_line_id",
             "fact_supply": "order_line_id"}
@@ -121,15 +127,15 @@ def checked_sale_lines(warehouse: Warehouse) -> DataFrame:
     the quarantine are both filters of this one pass over the lines.
     """
     s = warehouse.sources
-    lines = s.receipt_lines.dropDuplicates(["id"])
-    headers = facts.sale_headers(s.receipts).withColumn("has_receipt", F.lit(True))
     products = warehouse.dim_product.select("product_id", F.lit(True).alias("_known_product"))
     stores = warehouse.dim_store.select("store_id", F.lit(True).alias("_known_store"))
     customers = warehouse.dim_customer.select("customer_id", F.lit(True).alias("_known_customer"))
-    looked_up = (lines.join(headers, "receipt_id", "left")
+    # Stores and customers are looked up once per receipt: the counter
+    # customer's many lines never meet in one shuffle partition.
+    headers = (facts.sale_headers(s.receipts).withColumn("has_receipt", F.lit(True))
+               .join(stores, "store_id", "left").join(customers, "customer_id", "left"))
+    looked_up = (s.receipt_lines.join(headers, "receipt_id", "left").dropDuplicates(["receipt_id", "id"])
                  .join(products, "product_id", "left")
-                 .join(stores, "store_id", "left")
-                 .join(customers, "customer_id", "left")
                  .withColumn("has_receipt", F.coalesce(F.col("has_receipt"), F.lit(False))))
     priced = facts.with_amounts(looked_up)
     has_receipt = F.col("has_receipt")

@@ -96,7 +96,7 @@ def refresh_warehouse(warehouse: Warehouse, root: str, strict: bool = False) ->
     conform(daily, "store_daily").write.parquet(f"{base}/store_daily")
     written["store_daily"] = spark.read.parquet(f"{base}/store_daily")
 
-    priced = checked.where("has_receipt").withColumnRenamed("id", "sale_line_id")
+    priced = checked.withColumnRenamed("id", "sale_line_id")
     recomputed = aggregates.store_daily(written["fact_store_sales"], written["dim_store"])
     repeated, unreconciled, _ = sinks.run_concurrently(
         lambda: repeated_keys(written).limit(1).count(),

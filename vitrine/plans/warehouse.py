@@ -10,6 +10,7 @@ import datetime as _dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vitrine.operators.joins import broadcast_if_bounded
 from vitrine.plans import dimensions, facts
@@ -64,15 +65,23 @@ class Warehouse:
     def fact_returns(self) -> DataFrame:
         return facts.build_fact_returns(self.sources.aftersales_returns)
 
+    @cached_property
+    def returns(self) -> DataFrame:
+        """The returns fact without its ids, which take a sort and a write."""
+        return facts.return_tickets(self.sources.aftersales_returns).select(*facts.RETURN_COLUMNS)
+
     @cached_property
     def fact_online_sales(self) -> DataFrame:
         return facts.build_fact_online_sales(self.sources.web_orders)
 
-    def tables(self) -> dict[str, DataFrame]:
-        """The eight star-schema tables by name."""
+    def tables(self, numbered: bool = True) -> dict[str, DataFrame]:
+        """The eight star-schema tables by name.  Checks that do not look at
+        the numbers of returns take any unique ones (``numbered=False``)."""
+        returns = self.fact_returns if numbered else self.returns.withColumn(
+            "return_line_id", F.monotonically_increasing_id())
         return {
             "dim_date": self.dim_date, "dim_product": self.dim_product,
             "dim_store": self.dim_store, "dim_customer": self.dim_customer,
             "fact_store_sales": self.fact_store_sales, "fact_supply": self.fact_supply,
-            "fact_returns": self.fact_returns, "fact_online_sales": self.fact_online_sales,
+            "fact_returns": returns, "fact_online_sales": self.fact_online_sales,
         }

@@ -53,11 +53,13 @@ def _event_ts(events: DataFrame) -> DataFrame:
 
 def live_order_counts(events: DataFrame, window: str = "1 day",
                       lateness: str = "1 hour") -> DataFrame:
-    """Distinct ordered orders per event-time window (update mode)."""
+    """Distinct ordered orders per event-time window (update mode).  An
+    order counts once in a window, at whatever times its event repeats."""
     ordered = (_event_ts(events).where(F.col("delivery_status") == ORDERED)
                .withWatermark("event_ts", lateness)
-               .dropDuplicates(["order_id", "event_ts"]))
-    counts = ordered.groupBy(F.window("event_ts", window).alias("w")).agg(
+               .withColumn("w", F.window("event_ts", window))
+               .dropDuplicates(["order_id", "w"]))
+    counts = ordered.groupBy("w").agg(
         F.count(F.lit(1)).alias("online_orders"))
     return counts.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
                          F.col("w.end").cast("timestamp_ntz").alias("window_end"),
