@@ -11,7 +11,7 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["store_daily_performance", "kpi_net_revenue", "kpi_return_rate",
+@pytest.mark.parametrize("name", ["store_daily_signed", "kpi_net_revenue", "kpi_return_rate",
                                   "check_foreign_keys", "geography_rollup", "top_products_by_country",
                                   "build_fact_returns", "customer_behavior_by_country"])
 def test_no_python_or_cartesian_operators(spark, name):
@@ -30,11 +30,11 @@ def test_sales_scan_reads_only_needed_columns(spark):
 
 
 def test_store_join_is_broadcast(spark):
-    text = plan_text(jobs.store_daily_performance(spark, sample("sf0.001")))
+    text = plan_text(jobs.store_daily_signed(spark, sample("sf0.001")))
     assert "BroadcastHashJoin" in text or "broadcast" in text.lower()
 
 
-@pytest.mark.parametrize("name", ["store_daily_performance", "kpi_net_revenue", "kpi_stockout_rate",
+@pytest.mark.parametrize("name", ["store_daily_signed", "kpi_net_revenue", "kpi_stockout_rate",
                                   "check_foreign_keys", "customer_behavior_by_country",
                                   "geography_rollup", "kpi_online_share", "quarantine_sale_lines"])
 def test_no_single_partition_exchange(spark, name):

@@ -82,3 +82,12 @@ def test_live_counts_bounded_by_batch_kpi(spark, work_dir):
     exact = {r.d: r.n for r in ordered.groupBy(F.to_date("event_time").alias("d"))
              .agg(F.count_distinct("order_id").alias("n")).collect()}
     assert live == exact
+
+
+def test_an_order_counts_once_per_window_when_its_event_repeats_later(spark, work_dir):
+    landing, log, ck = f"{work_dir}/in", f"{work_dir}/log", f"{work_dir}/ck"
+    land(spark, landing, [event(1, 1, T(2026, 3, 1, 10), "commandee"),
+                          event(2, 1, T(2026, 3, 1, 10, 5), "commandee"),
+                          event(3, 2, T(2026, 3, 1, 10), "commandee")])
+    oo.run_to_log(oo.live_order_counts(oo.read_events(spark, landing, 1)), log, ck)
+    assert [r.online_orders for r in oo.read_live_order_counts(spark, log).collect()] == [2]
