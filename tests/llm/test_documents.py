@@ -115,10 +115,12 @@ def test_entities_and_words_that_reveal_them(documents):
     # Invented people, addresses and numbers.
     rows = [(k, f"{prose(k, 30)} write to Zebulon at zeb@mail.example or +49 170 1234567 soon") for k in range(5)]
     rows += [(50 + k, prose(60 + k, 30) + " write to us or call soon at once") for k in range(60)]
-    rows += [(200, "4111 1111 1111 1111, 4111 1111 1111 1112 and 10.0.0.1 or 999.1.2.3.4 😀 a@b.c"), (201, None), (202, "")]
+    rows += [(200, "4111 1111 1111 1111, 4111 1111 1111 1112 and 10.0.0.1 or 999.1.2.3.4 😀 a@b.c"), (201, None), (202, ""),
+             (203, "4111111111111111@b.example")]
     docs = documents(*rows)
     found = {r.doc_id: r for r in privacy.find_private(docs).select("row.doc_id", "spans", "terms").collect()}
     assert [(s.start, s.stop, privacy.KINDS[s.kind]) for s in found[200].spans] == [(0, 19, "card"), (45, 53, "ip"), (71, 76, "email")]
+    assert [privacy.KINDS[s.kind] for s in found[203].spans] == ["email", "card"]   # by start, then kind
     assert {t.value for t in found[0].terms} == {"zebulon"}
     assert found[50].terms is None and found[201].spans == []
     clean = {r.doc_id: r.text for r in privacy.sanitised(docs).collect()}

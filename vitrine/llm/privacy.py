@@ -40,7 +40,8 @@ LEAST_TOGETHER = 3       # documents that show a word beside an entity
 GENERALISE = 0.8         # disclosure from which a word becomes [term]
 REMOVE = 0.95            # disclosure from which it goes
 
-SPANS = "array<struct<start: int, stop: int, kind: int, value: string>>"
+# The order of the fields is that in which spans are sorted.
+SPANS = "array<struct<start: int, kind: int, stop: int, value: string>>"
 
 
 def _matches(text: Column, pattern: str, kind: int) -> Column:
@@ -54,7 +55,7 @@ def _matches(text: Column, pattern: str, kind: int) -> Column:
     def step(done: Column, pair: Column) -> Column:
         start = done["at"] + F.length(pair["gap"])
         stop = start + F.coalesce(F.length(pair["value"]), F.lit(0))
-        span = F.struct(start.alias("start"), stop.alias("stop"), F.lit(kind).alias("kind"), pair["value"].alias("value"))
+        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), stop.alias("stop"), pair["value"].alias("value"))
         return F.struct(stop.alias("at"), F.when(pair["value"].isNull(), done["spans"]).otherwise(
             F.concat(done["spans"], F.array(span))).alias("spans"))
 
