@@ -7,10 +7,13 @@ for, so the same passage gets the same names wherever it is, on any
 executor, except near its ends, where it may pair with what surrounds it.
 
 For every window of words, the symbols that cannot depend on its
-surroundings follow from the window alone.  It is known by the first two of
-them in the last round that leaves any.  A window can only repeat if these
-do, which one shuffle of the symbols reveals; windows of repeated symbols
-are then compared as a whole.
+surroundings follow from the window alone.  It is known by two neighbours
+among them in the last round that leaves any: those with the least name, so
+that the next windows mostly share them.  A window can only repeat if these
+do, which one shuffle of the symbols reveals.  Neighbouring windows known by
+the same symbol are compared together: where all their words are alike, only
+the first stretch in the corpus stays.  Where only the symbol is, windows are
+compared one by one.
 """
 
 from __future__ import annotations
@@ -25,24 +28,45 @@ from pyspark.sql import functions as F
 from vitrine.llm.words import Words, carried, chunks, mix
 
 WINDOW_WORDS = 20
-ROUNDS = 6
+ROUNDS = 3
 # Rows that a task combines before it sends them on.
 COMBINED_ROWS = 1_000_000
 _OPENS, _CLOSES = np.uint64(115), np.uint64(230)   # of 256; the rest gather runs
 _PAIR, _RUN = np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)
 
 
+def _least_between(value: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
+    """Where the least of value[lo:hi] is, for every range; none is empty."""
+    found, least, size = np.empty_like(lo), np.arange(len(value)), 1
+    while True:   # least[i] is the place of the least of value[i:i + size]
+        fits = np.flatnonzero((hi - lo >= size) & (hi - lo < 2 * size))
+        left, right = least[lo[fits]], least[hi[fits] - size]
+        found[fits] = np.where(value[left] <= value[right], left, right)
+        if not (hi - lo >= 2 * size).any():
+            return found
+        left, right = least[:-size], least[size:]
+        least, size = np.where(value[left] <= value[right], left, right), 2 * size
+
+
 def window_symbols(names: np.ndarray, text: np.ndarray, window: int = WINDOW_WORDS,
                    rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The first word of every window, with the name and first word of the
-    symbol that the window is known by.  ``names`` are hashes of words and
+    symbols that the window is known by.  ``names`` are hashes of words and
     ``text`` the number of the text that each stands in."""
     at = np.arange(max(0, len(names) - window + 1))
     at = at[text[at] == text[at + window - 1]]
+    known, known_at = np.zeros(len(at), np.uint64), np.zeros(len(at), np.int64)
     # Symbols lo to hi - 1 of the current round do not depend on what surrounds the window.
     lo, hi, open_windows = at, at + window, np.arange(len(at))
-    known, known_at = names[at], at.copy()
     start = np.arange(len(names))
+
+    def know(which: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> None:
+        one = hi - lo == 1
+        pairs = names.copy()
+        pairs[:-1] = mix(names[:-1] * _PAIR + names[1:])
+        best = _least_between(pairs, lo, hi - ~one)
+        known[which], known_at[which] = np.where(one, names[best], pairs[best]), start[best]
+
     for turn in range(rounds):
         if not len(open_windows):
             break
@@ -56,18 +80,18 @@ def window_symbols(names: np.ndarray, text: np.ndarray, window: int = WINDOW_WOR
         size = np.diff(first, append=len(names))
         # An end symbol may belong to a pair or run that reaches out of the window.
         left, right = lo, hi - 1
-        lo, hi = group[left] + ~opens[left], group[right] + closes[right]
+        inner_lo, inner_hi = group[left] + ~opens[left], group[right] + closes[right]
+        left_over = inner_lo < inner_hi
+        if not left_over.all():
+            know(open_windows[~left_over], lo[~left_over], hi[~left_over])
+        lo, hi, open_windows = inner_lo[left_over], inner_hi[left_over], open_windows[left_over]
         named = names[first]
         pair, run = (size > 1) & opens[first], (size > 1) & runs[first]
         named[pair] = mix(named[pair] * _PAIR + names[first[pair] + 1])
         named[run] = mix(named[run] * _RUN + size[run].astype(np.uint64))
         names, text, start = named, text[first], start[first]
-        left_over = lo < hi
-        lo, hi, open_windows = lo[left_over], hi[left_over], open_windows[left_over]
-        # A symbol may be short; with its successor, if the window has it, it is rarer.
-        next_too = lo + 1 < hi
-        known[open_windows], known_at[open_windows] = names[lo], start[lo]
-        known[open_windows[next_too]] = mix(names[lo[next_too]] * _PAIR + names[lo[next_too] + 1])
+    if len(open_windows):
+        know(open_windows, lo, hi)
     return at, known, known_at
 
 
@@ -77,6 +101,32 @@ def _spans(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.diff(first, append=len(flags))
 
 
+def _joined(kind: np.ndarray, doc: np.ndarray, tag: np.ndarray, at: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows left after stretches of windows that follow one another and
+    are of one ``kind`` are joined (but for kind 0), and the windows in each."""
+    new = np.ones(len(kind), bool)
+    new[1:] = ((kind[1:] == 0) | (kind[1:] != kind[:-1]) | (doc[1:] != doc[:-1]) | (tag[1:] != tag[:-1])
+               | (at[1:] != at[:-1] + size[:-1]))
+    first = np.flatnonzero(new)
+    return first, np.add.reduceat(size, first, dtype=np.int32) if len(first) else size
+
+
+def _later(by: np.ndarray, new: np.ndarray, doc: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether each row stands later in the corpus than the first of its
+    group; ``by`` sorts rows by group and place, ``new`` marks group starts."""
+    start = np.flatnonzero(new)
+    least = np.empty_like(by)
+    least[by] = np.repeat(by[start], np.diff(start, append=len(by)))
+    return (doc != doc[least]) | (at != at[least])
+
+
+def _differs(x: np.ndarray) -> np.ndarray:
+    """Whether each element differs from the one before it; the first does."""
+    out = np.ones(len(x), bool)
+    out[1:] = x[1:] != x[:-1]
+    return out
+
+
 def _combined(parts: Iterator[tuple[np.ndarray, ...]], send: Callable[..., pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the arrays of ``parts`` up to COMBINED_ROWS rows and ``send`` them."""
     held: list[tuple[np.ndarray, ...]] = []
@@ -95,32 +145,42 @@ def _own(value: np.ndarray, doc: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 def _symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each stretch of windows known by one symbol.
+    """A row for each stretch of windows known by one symbol, with a hash of
+    all its words.
 
-    Of a symbol that a task meets again, one row carries its name on; the
-    others are repeated for certain and get a name of their own, so that no
-    symbol, however frequent, gathers more than a row of each task.
+    Stretches whose words a task has met earlier in the corpus repeat for
+    certain (``later``).  Of the others with one symbol, one row carries its
+    name on; the rest are ``repeated`` symbols.  Both kinds are joined where
+    they follow one another and get a name of their own, so that no symbol,
+    however frequent, gathers more than a row of each task.
     """
     def parts() -> Iterator[tuple[np.ndarray, ...]]:
         for batch in chunks(batches, "text"):
             w = Words(batch.column("text"))
-            at, name, symbol = window_symbols(w.hashes(), w.text)
+            hashes = w.hashes()
+            at, name, symbol = window_symbols(hashes, w.text)
             text = w.text[at]
-            new = np.ones(len(at), bool)
-            new[1:] = (symbol[1:] != symbol[:-1]) | (name[1:] != name[:-1]) | (text[1:] != text[:-1])
-            first, size = _spans(new)
-            yield (name[first], batch.column("order").to_numpy()[text[first]], batch.column("tag").to_numpy()[text[first]],
+            first, size = _spans(_differs(symbol) | _differs(name) | _differs(text))
+            words = w.sequences(hashes, at[first], at[first] + size + WINDOW_WORDS - 1)
+            yield (name[first], words, batch.column("order").to_numpy()[text[first]], batch.column("tag").to_numpy()[text[first]],
                    (at[first] - w.first[text[first]]).astype(np.int32), size.astype(np.int32))
 
-    def send(name: np.ndarray, doc: np.ndarray, tag: np.ndarray, at: np.ndarray, size: np.ndarray) -> pa.RecordBatch:
-        order = np.argsort(name)
-        again = np.zeros(len(name), bool)
-        again[order[1:]] = name[order[1:]] == name[order[:-1]]
+    def send(name: np.ndarray, words: np.ndarray, doc: np.ndarray, tag: np.ndarray, at: np.ndarray, size: np.ndarray) -> pa.RecordBatch:
+        by = np.lexsort((at, doc, words, name))
+        new_name = _differs(name[by])
+        later = _later(by, new_name | _differs(words[by]), doc, at)
+        carries = np.zeros(len(name), bool)
+        carries[by[new_name]] = True
+        again = ~later & ~carries
         repeated = again.copy()
-        repeated[order[:-1]] |= again[order[1:]]
-        name = np.where(again, _own(name, doc, at), name)
-        return pa.RecordBatch.from_arrays([*map(pa.array, (name.view(np.int64), doc, tag, at, size, repeated))],
-                                          ["name", "order", "tag", "at", "size", "repeated"])
+        if len(name):
+            repeated[by[new_name]] = np.logical_or.reduceat(again[by], np.flatnonzero(new_name))
+        name = np.where(carries, name, _own(name, doc, at))
+        rows, size = _joined(later + 2 * again, doc, tag, at, size)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(x) for x in (name[rows].view(np.int64), np.where(carries, words, 0).astype(np.uint64)[rows].view(np.int64),
+                                   doc[rows], tag[rows], at[rows], size, repeated[rows], later[rows])],
+            ["name", "words", "order", "tag", "at", "size", "repeated", "later"])
 
     yield from _combined(parts(), send)
 
@@ -129,7 +189,8 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The content hash and place of windows that may repeat.
 
     Of equal windows that a task meets, only the first in the corpus order
-    is sent under its hash; the others are repeats for certain.
+    is sent under its hash; the others, and those known to be ``later``, are
+    sent as stretches.
     """
     def parts() -> Iterator[tuple[np.ndarray, ...]]:
         for batch in chunks(batches, "text"):
@@ -137,25 +198,24 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             spans = batch.column("spans")
             text = np.repeat(np.arange(len(spans)), spans.value_lengths().to_numpy(False))
             flat = spans.flatten()
-            size = flat.field("size").to_numpy().astype(np.int64)
-            first = flat.field("at").to_numpy() + w.first[text]
-            at = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
-            hashes, value = w.hashes(), np.zeros(len(at), np.uint64)
-            for k in range(WINDOW_WORDS):
-                value = value * _PAIR + hashes[at + k]
-            text = np.repeat(text, size)
-            yield (mix(value), batch.column("order").to_numpy()[text], batch.column("tag").to_numpy()[text],
-                   (at - w.first[text]).astype(np.int32))
-
-    def send(value: np.ndarray, doc: np.ndarray, tag: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+            first, size, later = (flat.field(c).to_numpy(False) for c in ("at", "size", "later"))
+            order = np.lexsort((first, text))
+            text, first, size, later = text[order], first[order] + w.first[text[order]], size[order].astype(np.int64), later[order]
+            rows = np.where(later, 1, size)
+            at = np.repeat(first - np.cumsum(rows) + rows, rows) + np.arange(rows.sum())
+            value = w.sequences(w.hashes(), at, at + WINDOW_WORDS)
+            text = np.repeat(text, rows)
+            yield (value, batch.column("order").to_numpy()[text], batch.column("tag").to_numpy()[text],
+                   (at - w.first[text]).astype(np.int32), np.repeat(np.where(later, size, 1), rows).astype(np.int32), np.repeat(later, rows))
+
+    def send(value: np.ndarray, doc: np.ndarray, tag: np.ndarray, at: np.ndarray, size: np.ndarray, later: np.ndarray) -> pa.RecordBatch:
+        value = np.where(later, _own(value, doc, at), value)
         by = np.lexsort((at, doc, value))
-        start = np.flatnonzero(np.concatenate([[True], value[by[1:]] != value[by[:-1]]]))[:len(value)]
-        least = np.empty_like(by)
-        least[by] = np.repeat(by[start], np.diff(start, append=len(value)))
-        later = (doc != doc[least]) | (at != at[least])
+        later = later | _later(by, _differs(value[by]), doc, at)
         value = np.where(later, _own(value, doc, at), value)
-        return pa.RecordBatch.from_arrays([*map(pa.array, (value.view(np.int64), doc, tag, at, later))],
-                                          ["value", "order", "tag", "at", "later"])
+        rows, size = _joined(later.astype(int), doc, tag, at, size)
+        return pa.RecordBatch.from_arrays([*map(pa.array, (value[rows].view(np.int64), doc[rows], tag[rows], at[rows], size, later[rows]))],
+                                          ["value", "order", "tag", "at", "size", "later"])
 
     yield from _combined(parts(), send)
 
@@ -169,9 +229,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n_words.append(len(words))
             if starts.is_valid:
                 edges = np.zeros(len(words) + 1, np.int32)
-                at = starts.values.to_numpy()
+                at, size = (starts.values.field(c).to_numpy() for c in ("at", "size"))
                 np.add.at(edges, at, 1)
-                np.add.at(edges, at + WINDOW_WORDS, -1)
+                np.add.at(edges, at + size - 1 + WINDOW_WORDS, -1)
                 keep = np.cumsum(edges[:-1]) == 0
                 words = [word for word, stays in zip(words, keep.tolist()) if stays]
             kept.append(b" ".join(words).decode())
@@ -192,18 +252,23 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     """
     order = F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1))
     # A document is named by its id, which packs well in sorted tables, and a
-    # a hash of its text, which tells apart texts that share an id.
+    # hash of its text, which tells apart texts that share an id.
     tag = F.xxhash64(F.col(id_col).isNull(), text).bitwiseAND((1 << 31) - 1).cast("int")
     rows = carried(docs, keep, order=order, tag=tag, text=F.col(text).cast("string"))
     name = ["order", "tag"]
 
-    symbols = rows.select(*name, "text").mapInArrow(_symbols, "name long, order long, tag int, at int, size int, repeated boolean")
-    spans = (symbols.selectExpr(*name, "at", "size", "max(repeated) OVER (PARTITION BY name) OR count(*) OVER (PARTITION BY name) > 1 AS again")
-             .where("again").groupBy(*name).agg(F.collect_list(F.struct("at", "size")).alias("spans")))
+    place = "struct(order, at)"
+    symbols = rows.select(*name, "text").mapInArrow(
+        _symbols, "name long, words long, order long, tag int, at int, size int, repeated boolean, later boolean")
+    # The shuffle by name also brings stretches of equal words together.
+    by_name = "OVER (PARTITION BY name)"
+    spans = (symbols.selectExpr("*", f"max(repeated) {by_name} OR min(words) {by_name} < max(words) {by_name} AS again")
+             .selectExpr(*name, "at", "size", "again", f"later OR {place} > min({place}) OVER (PARTITION BY name, words) AS later")
+             .where("again OR later").groupBy(*name).agg(F.collect_list(F.struct("at", "size", "later")).alias("spans")))
     # Both joins read one shuffle of the texts.
-    windows = rows.join(spans, name).mapInArrow(_windows, "value long, order long, tag int, at int, later boolean")
-    least = "min(struct(order, at)) OVER (PARTITION BY value)"
-    repeats = (windows.selectExpr(*name, "at", f"later OR struct(order, at) > {least} AS later")
-               .where("later").groupBy(*name).agg(F.collect_set("at").alias("starts")))
+    windows = rows.join(spans, name).mapInArrow(_windows, "value long, order long, tag int, at int, size int, later boolean")
+    least = f"min({place}) OVER (PARTITION BY value)"
+    repeats = (windows.selectExpr(*name, "at", "size", f"later OR {place} > {least} AS later")
+               .where("later").groupBy(*name).agg(F.collect_set(F.struct("at", "size")).alias("starts")))
     schema = rows.select("row").schema.add("n_words", "long").add("n_removed", "long").add("kept", "string")
     return rows.join(repeats, name, "left").mapInArrow(_cut, schema)

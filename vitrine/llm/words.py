@@ -90,6 +90,12 @@ class Words:
             out = out * np.uint64(_BASE) + hashes[at + k]
         return mix(out), at
 
+    def sequences(self, hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """A hash for the words from each ``start`` up to its ``end``."""
+        sums = np.zeros(len(hashes) + 1, np.uint64)
+        np.cumsum(hashes * powers(_BASE, len(hashes)), out=sums[1:])
+        return mix((sums[end] - sums[start]) * powers(_INVERSE, len(sums))[start])
+
     def per_text(self, at: np.ndarray) -> np.ndarray:
         """How many of the text numbers ``at`` name each text."""
         return np.bincount(at, minlength=len(self.offsets) - 1).astype(np.int64)
