@@ -9,6 +9,7 @@ layouts, model training, streams) write under a fresh folder below
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from vitrine import session
 from vitrine.functions.dates import null_sentinel
 from vitrine.operators.rows import top_k_per_group
-from vitrine.plans import (aggregates, customers, dimensions, facts, forecast, governance, kpis,
-                           quality, refresh, reports)
+from vitrine.plans import (aggregates, commerce, customers, dimensions, facts, forecast, governance,
+                           kpis, managers, quality, refresh, reports)
 from vitrine.plans.schemas import conform
 from vitrine.plans.warehouse import Warehouse
 from vitrine.sources import sinks
@@ -663,3 +664,124 @@ def sales_indicators(spark: SparkSession, folder: str, grain: str = "day",
 def category_weekly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Sales indicators per product category and ISO week, for merchandising."""
     return sales_indicators(spark, folder, "week", ["category_name"])
+
+
+# --- commercial analyses ---------------------------------------------------
+
+def _written(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """``df`` written once for several uses, read back."""
+    path = session.new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def customer_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers by month of first purchase: how many buy again, and when."""
+    return commerce.retention_cohorts(warehouse(spark, folder).fact_store_sales)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products on one receipt, and how far they exceed chance."""
+    s = SourceTables(spark, folder)
+    baskets = commerce.baskets(facts.priced_sale_lines(s.receipt_lines, s.receipts))
+    return commerce.bought_together(_written(spark, "baskets", baskets))
+
+
+def promotion_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Discounted beside full-price sales per product category and month."""
+    w = warehouse(spark, folder)
+    return commerce.promotion_performance(facts.priced_sale_lines(w.sources.receipt_lines, w.sources.receipts), w.dim_product)
+
+
+def web_delivery_tracking(spark: SparkSession, folder: str) -> DataFrame:
+    """How web orders end and how long delivery takes, per store and month."""
+    return commerce.delivery_tracking(commerce.order_histories(SourceTables(spark, folder).web_orders))
+
+
+def replenishment_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected stock and units to order per store and product."""
+    w = warehouse(spark, folder)
+    return commerce.replenishment_plan(w.sources.stock_levels, w.fact_store_sales,
+                                       commerce.order_histories(w.sources.web_orders), w.fact_supply)
+
+
+def category_operations_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Supply, after-sales and web indicators per product category and month."""
+    w = warehouse(spark, folder)
+    return commerce.category_operations(w.fact_supply, w.returns, w.fact_online_sales, w.dim_product)
+
+
+def demand_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The demand model tested on each year after training on those before."""
+    return forecast.backtest(_written(spark, "demand_features", demand_features(spark, folder)))
+
+
+# --- managers --------------------------------------------------------------
+
+def country_manager_kpis(spark: SparkSession, folder: str, country_code: str | None = None) -> DataFrame:
+    """Monthly indicators of one country (default: store 1's country)."""
+    w = warehouse(spark, folder)
+    s = w.sources
+    if country_code is None:
+        row = flagship_country_code(w).first()
+        country_code = row["country_code"] if row else ""
+    own = lambda df, key="store_id": governance.restrict_to_country(df, w.dim_store, country_code, key)
+    # Receipts and returns are narrowed before any work on them; an order's
+    # store is known only from its latest event.
+    return managers.country_indicators(
+        facts.build_fact_store_sales(s.receipt_lines, own(s.receipts)),
+        facts.return_tickets(own(s.aftersales_returns)), own(w.fact_online_sales, "delivering_store_id"))
+
+
+def store_manager_kpis(spark: SparkSession, folder: str, store_id: int = 1) -> DataFrame:
+    """Monthly indicators of one store, without costs or margins."""
+    w = warehouse(spark, folder)
+    s = w.sources
+    own = lambda df, key="store_id": governance.restrict_to_store(df, store_id, key)
+    return managers.store_indicators(
+        facts.build_fact_store_sales(s.receipt_lines, own(s.receipts)), own(s.stock_levels),
+        facts.return_tickets(own(s.aftersales_returns)), own(w.fact_online_sales, "delivering_store_id"))
+
+
+# --- publications ----------------------------------------------------------
+
+CATALOGUE = [
+    kpi_sales_count, kpi_net_revenue, kpi_units_sold, kpi_average_basket, kpi_revenue_growth,
+    kpi_purchase_cost, kpi_gross_margin, kpi_margin_rate, kpi_vat_collected, kpi_stockout_rate,
+    kpi_lead_time, kpi_internal_orders, kpi_fill_rate, kpi_return_rate, kpi_repair_cost,
+    kpi_resolution_days, kpi_online_orders, kpi_online_revenue, kpi_online_share, kpi_delivery_cost,
+]
+
+
+def publish_kpi_catalogue(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """All indicators of the catalogue, published together under ``root`` (a
+    fresh folder by default); returns each table's number of rows."""
+    root = root or session.new_work_dir(spark, "kpi_catalogue")
+    sinks.publish_tables(spark, root, {kpi.__name__: kpi(spark, folder) for kpi in CATALOGUE})
+    counts = [sinks.read_published(spark, root, kpi.__name__).agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(n).alias("kpi_number"), F.lit(kpi.__name__).alias("table_name"), "row_count")
+              for n, kpi in enumerate(CATALOGUE, 1)]
+    return reduce(DataFrame.union, counts)
+
+
+# Facts and the columns that they are mostly read by.
+READ_ORDER = {
+    "fact_store_sales": ["sale_date_key", "store_id"],
+    "fact_supply": ["order_date_key"],
+    "fact_returns": ["product_id"],
+}
+
+
+def publish_sorted_facts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The sales, supply and returns facts, each sorted for its usual reads
+    and published together under ``root`` (a fresh folder by default);
+    returns rows and key range of each."""
+    root = root or session.new_work_dir(spark, "sorted_facts")
+    w = warehouse(spark, folder)
+    sinks.publish_tables(spark, root, {
+        name: conform(getattr(w, name), name).orderBy(*by) for name, by in READ_ORDER.items()})
+    ranges = [sinks.read_published(spark, root, name).agg(
+                  F.count(F.lit(1)).alias("row_count"), F.min(by[0]).cast("bigint").alias("first_key"), F.max(by[0]).cast("bigint").alias("last_key"))
+              .select(F.lit(name).alias("table_name"), "row_count", "first_key", "last_key")
+              for name, by in READ_ORDER.items()]
+    return reduce(DataFrame.union, ranges)

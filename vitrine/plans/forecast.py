@@ -97,6 +97,31 @@ def evaluate_demand(predictions: DataFrame, train_rows: int) -> DataFrame:
         (F.lit(1.0) - F.try_divide(F.col("sse"), F.col("var") * F.col("n"))).alias("r2"))
 
 
+def backtest(features: DataFrame) -> DataFrame:
+    """Per calendar year, the model fitted on all earlier years' rows tested
+    on that year's, beside a forecast that repeats the previous units.
+    Years with fewer than MIN_ROWS earlier rows are left out.
+
+    ``features`` is read for every year, so pass a stored table.
+    """
+    rows = features.withColumn("test_year", (F.col("sale_date_key") / 10000).cast("int"))
+    # A row for each calendar year comes to the driver.
+    counts = sorted(rows.groupBy("test_year").count().collect())
+    result, train_rows = None, 0
+    mse = lambda guess: F.avg(F.pow(F.col("units_sold") - F.col(guess), 2))
+    for year, n in counts:
+        if train_rows >= MIN_ROWS:
+            model = fit_demand_model(rows.where(F.col("test_year") < year))
+            test = model.transform(_assembled(rows.where(F.col("test_year") == year)))
+            one = test.agg(F.count(F.lit(1)).alias("test_rows"), mse("prediction").alias("model_mse"), mse("previous_units").alias("naive_mse"))
+            one = one.select(F.lit(year).alias("test_year"), F.lit(train_rows).cast("bigint").alias("train_rows"), "test_rows", "model_mse", "naive_mse")
+            result = one if result is None else result.union(one)
+        train_rows += n
+    if result is None:
+        return features.sparkSession.createDataFrame([], "test_year int, train_rows long, test_rows long, model_mse double, naive_mse double")
+    return result
+
+
 def save_model(model: LinearRegressionModel, path: str) -> None:
     model.write().overwrite().save(path)
 
