@@ -127,6 +127,18 @@ def test_entities_and_words_that_reveal_them(documents):
     assert clean[0].endswith("write to  at [email] or [phone] soon") and clean[50] == rows[5][1] and clean[201] is None
 
 
+def test_names_beside_rare_entities_are_hidden(documents):
+    # Invented people and addresses, which stand in one and in two documents.
+    rows = [(1, "please write to Zebulon at zeb@mail.example soon"),
+            (2, "please write to Quillon at qui@mail.example soon"), (3, "please call Quillon or qui@mail.example soon")]
+    rows += [(50 + k, "please call or write to them at once or soon") for k in range(60)]
+    docs = documents(*rows)
+    found = {r.doc_id: r.terms for r in privacy.find_private(docs).select("row.doc_id", "terms").collect()}
+    assert [[t.value for t in found[k]] for k in (1, 2, 3)] == [["zebulon"], ["quillon"], ["quillon"]]
+    assert all(found[50 + k] is None for k in range(60))
+    assert privacy.sanitised(documents(rows[0])).first().text == "please write to Zebulon at [email] soon"
+
+
 def test_language_on_held_out_texts(documents):
     # Two invented languages with syllables of their own.
     rng = random.Random(1)

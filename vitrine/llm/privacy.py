@@ -36,7 +36,7 @@ PATTERNS = {
 KINDS = [*PATTERNS, "term"]
 NEAR_CHARS = 40          # how far from an entity a word may stand
 TERM = r"\p{L}{3,}+"
-LEAST_TOGETHER = 3       # documents that show a word beside an entity
+UNSEEN = 0.5             # documents, as the whole corpus has them, added to those seen with a word
 GENERALISE = 0.8         # disclosure from which a word becomes [term]
 REMOVE = 0.95            # disclosure from which it goes
 
@@ -114,18 +114,29 @@ def _neighbours(spans: DataFrame) -> DataFrame:
     return words.where(~F.exists("spans", lambda s: (s["start"] < F.col("stop")) & (s["stop"] > F.col("start")))).drop("spans")
 
 
+def _disclosure(both: Column, with_entity: Column, with_term: Column, n_docs: int) -> Column:
+    """How much of what there is to know about an entity a term tells, from
+    the numbers of documents that hold both, the entity, and the term.
+
+    Adding UNSEEN documents keeps rare words a little below common ones that
+    are as closely tied to their entity, without ruling any out.  An entity
+    in every document has nothing to tell, so its disclosure is null.
+    """
+    chance = with_entity / F.lit(float(n_docs))
+    told = F.log((both + UNSEEN * chance) / (with_term + UNSEEN) / chance)
+    return told / F.nullif(-F.log(chance), F.lit(0.0))
+
+
 def disclosures(near: DataFrame, texts: DataFrame, n_docs: int) -> DataFrame:
     """``entity``, ``term`` and the term's ``disclosure`` of the entity, where
     it reaches GENERALISE.  Counts are of documents, over the whole corpus."""
     pairs = near.select("key", "entity", "term").distinct().groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both"))
-    pairs = pairs.where(F.col("both") >= LEAST_TOGETHER)
     holders = near.select("key", "entity").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity"))
     terms = (texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
              .groupBy("term").agg(F.count(F.lit(1)).alias("with_term")))
-    told = F.log(F.lit(float(n_docs)) * F.col("both") / (F.col("with_entity") * F.col("with_term")))
-    known = F.log(F.lit(float(n_docs)) / F.col("with_entity"))
     return (pairs.join(holders, "entity").join(terms, "term")
-            .select("entity", "term", (told / known).alias("disclosure")).where(F.col("disclosure") >= GENERALISE))
+            .select("entity", "term", _disclosure(F.col("both"), F.col("with_entity"), F.col("with_term"), n_docs).alias("disclosure"))
+            .where(F.col("disclosure") >= GENERALISE))
 
 
 def find_private(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
