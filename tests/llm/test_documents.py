@@ -139,6 +139,18 @@ def test_names_beside_rare_entities_are_hidden(documents):
     assert privacy.sanitised(documents(rows[0])).first().text == "please write to Zebulon at [email] soon"
 
 
+def test_revealing_words_are_hidden_all_over_a_document(documents):
+    # Invented people and addresses.
+    far = " please call or write to them at once" * 5
+    rows = [(1, f"Dear Zebulon,{far} zeb@mail.example{far} ZEBULON"), (2, f"Quillon{far} or{far} qui@mail.example, lee@mail.example"),
+            (3, "Quillonby or quillon")]
+    rows += [(50 + k, f"dear mail{far}") for k in range(60)]
+    clean = {r.doc_id: r.text for r in privacy.sanitised(documents(*rows, rows[1])).collect()}
+    assert clean[1] == f"Dear [term],{far} [email]{far} [term]"
+    assert clean[2] == f"[term]{far} or{far} [email], [email]"
+    assert clean[3] == rows[2][1] and clean[50] == rows[3][1]
+
+
 def test_language_on_held_out_texts(documents):
     # Two invented languages with syllables of their own.
     rng = random.Random(1)

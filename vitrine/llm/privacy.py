@@ -1,8 +1,8 @@
 """Personal data and the words that give it away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by
-pattern.  Words that stand next to one of them may reveal it as well: a
-name beside an address that is seen only there is as good as the address.
+pattern.  Words in the same document may reveal one of them as well: a name
+that is seen only where an address is, is as good as the address.
 How much a word tells about an entity is its pointwise mutual information
 with it, estimated from the documents of the whole corpus; measured against
 all there is to know about the entity, it is the word's disclosure.  Words
@@ -34,7 +34,6 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 KINDS = [*PATTERNS, "term"]
-NEAR_CHARS = 40          # how far from an entity a word may stand
 TERM = r"\p{L}{3,}+"
 UNSEEN = 0.5             # documents, as the whole corpus has them, added to those seen with a word
 GENERALISE = 0.8         # disclosure from which a word becomes [term]
@@ -44,13 +43,13 @@ REMOVE = 0.95            # disclosure from which it goes
 SPANS = "array<struct<start: int, kind: int, stop: int, value: string>>"
 
 
-def _matches(text: Column, pattern: str, kind: int) -> Column:
+def _matches(text: Column, pattern: Column, kind: int) -> Column:
     """All matches of a pattern with their places in characters.
 
     The pieces between the matches and the matches, in turn, make up the
     text, so adding up their lengths gives each match's place.
     """
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
+    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"))
 
     def step(done: Column, pair: Column) -> Column:
         start = done["at"] + F.length(pair["gap"])
@@ -86,32 +85,14 @@ def entities(text: Column) -> Column:
     """The pattern matches in ``text``, by place, then kind."""
     # A character that every match has spares most texts the search.
     has = {"email": text.contains("@"), "phone": text.contains("+")}
-    found = [F.when(has.get(kind, F.lit(True)), F.filter(_matches(text, pattern, k), _valid(kind))).otherwise(
+    found = [F.when(has.get(kind, F.lit(True)), F.filter(_matches(text, F.lit(pattern), k), _valid(kind))).otherwise(
                  F.array().cast(SPANS)) for k, (kind, pattern) in enumerate(PATTERNS.items())]
     return F.array_sort(F.concat(*found))
 
 
-def _neighbours(spans: DataFrame) -> DataFrame:
-    """Words beside each entity: ``key``, ``entity``, ``term`` and its place."""
-    text, span = F.col("text"), F.col("span")
-    one = spans.where("size(spans) > 0").select("key", "text", "spans", F.explode("spans").alias("span"))
-    before = F.greatest(span["start"] - NEAR_CHARS, F.lit(0))
-    # A word cut by the edge of the neighbourhood is left out.
-    sides = one.select(
-        "key", "spans", F.concat_ws(":", span["kind"], F.lower(span["value"])).alias("entity"),
-        F.explode(F.array(
-            F.struct(before.alias("at"), F.when(before > 0, F.regexp_replace(F.substring(text, before + 1, span["start"] - before), r"^\p{L}+", "\u0000"))
-                     .otherwise(F.substring(text, F.lit(1), span["start"])).alias("part"),
-                     (span["start"] - before).alias("size")),
-            F.struct(span["stop"].alias("at"), F.regexp_replace(F.substring(text, span["stop"] + 1, F.lit(NEAR_CHARS)), r"\p{L}+$", "").alias("part"),
-                     F.lit(0).alias("size")))).alias("side"))
-    # What was cut off in front moves the places of the words behind it.
-    cut = F.when(F.col("side.size") > 0, F.col("side.size") - F.length("side.part")).otherwise(0)
-    found = sides.select("key", "spans", "entity", (F.col("side.at") + cut).alias("at"), F.explode(_matches(F.col("side.part"), TERM, len(PATTERNS))).alias("word"))
-    words = found.select("key", "spans", "entity", F.lower("word.value").alias("term"),
-                         (F.col("at") + F.col("word.start")).alias("start"), (F.col("at") + F.col("word.stop")).alias("stop"))
-    # Words within another entity go with it.
-    return words.where(~F.exists("spans", lambda s: (s["start"] < F.col("stop")) & (s["stop"] > F.col("start")))).drop("spans")
+def _terms(text: Column) -> Column:
+    """The distinct words of a text, in lower case."""
+    return F.array_distinct(F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), F.lit(0))), F.lower))
 
 
 def _disclosure(both: Column, with_entity: Column, with_term: Column, n_docs: int) -> Column:
@@ -127,16 +108,48 @@ def _disclosure(both: Column, with_entity: Column, with_term: Column, n_docs: in
     return told / F.nullif(-F.log(chance), F.lit(0.0))
 
 
-def disclosures(near: DataFrame, texts: DataFrame, n_docs: int) -> DataFrame:
-    """``entity``, ``term`` and the term's ``disclosure`` of the entity, where
-    it reaches GENERALISE.  Counts are of documents, over the whole corpus."""
-    pairs = near.select("key", "entity", "term").distinct().groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both"))
-    holders = near.select("key", "entity").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity"))
-    terms = (texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-             .groupBy("term").agg(F.count(F.lit(1)).alias("with_term")))
-    return (pairs.join(holders, "entity").join(terms, "term")
-            .select("entity", "term", _disclosure(F.col("both"), F.col("with_entity"), F.col("with_term"), n_docs).alias("disclosure"))
-            .where(F.col("disclosure") >= GENERALISE))
+def disclosures(holders: DataFrame, texts: DataFrame, n_docs: int) -> DataFrame:
+    """For each ``key`` of ``holders`` (the documents with entities), the map
+    ``risky`` from the terms that reveal one of its entities to their highest
+    disclosure.  Counts are of documents, over the whole corpus."""
+    name = lambda s: F.concat_ws(":", s["kind"], F.lower(s["value"]))
+    entity = (holders.select("key", F.explode(F.array_distinct(F.transform("spans", name))).alias("entity"))
+              .groupBy("key", "entity").agg(F.count(F.lit(1)).alias("n")))
+    # Entities that stand in the same documents are revealed by the same
+    # words, so a list of addresses counts as one.
+    places = entity.groupBy("entity").agg(F.sum("n").alias("with_entity"), F.bit_xor(F.xxhash64("key")).alias("place"))
+    entity = entity.join(places, "entity").select("key", "n", "with_entity", "place").distinct()
+    with_term = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    term = holders.select("key", F.explode(_terms(F.col("text"))).alias("term")).distinct().join(with_term, "term")
+    told = lambda both: _disclosure(both, F.col("with_entity"), F.col("with_term"), n_docs)
+    # A word too common to reveal the entity, even if it stood in each of its
+    # documents, needs no counting.
+    pairs = written(term.join(entity, "key").where(told(F.least("with_entity", "with_term")) >= GENERALISE), "pairs")
+    risky = (pairs.groupBy("place", "with_entity", "term", "with_term").agg(F.sum("n").alias("both"))
+             .select("place", "with_entity", "term", told(F.col("both")).alias("disclosure")).where(F.col("disclosure") >= GENERALISE))
+    return (pairs.join(risky, ["place", "with_entity", "term"]).groupBy("key", "term").agg(F.max("disclosure").alias("disclosure"))
+            .groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("risky")))
+
+
+def _any_of(words: Column) -> Column:
+    """A pattern for any of ``words``, which are letters only.  Gathering them
+    by first letter spares most comparisons."""
+    first = F.array_distinct(F.transform(words, lambda w: F.left(w, F.lit(1))))
+    rest = lambda c: F.transform(F.filter(words, lambda w: F.startswith(w, c)), lambda w: F.substring(w, F.lit(2), F.length(w)))
+    return F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(F.transform(
+        first, lambda c: F.concat(c, F.lit("(?:"), F.array_join(rest(c), "|"), F.lit(")"))), "|"), F.lit(r")(?!\p{L})"))
+
+
+def _places(holders: DataFrame, risky: DataFrame) -> DataFrame:
+    """``key``, ``spans`` and ``terms``: every place of its risky terms in a document."""
+    forms = F.filter(F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0))), lambda w: F.map_contains_key("risky", F.lower(w)))
+    found = holders.join(risky, "key", "left").withColumn("forms", forms).withColumn("pattern", _any_of(F.col("forms")))
+    words = F.transform(_matches(F.col("text"), F.col("pattern"), len(PATTERNS)), lambda s: F.struct(
+        s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind"), F.lower(s["value"]).alias("value"),
+        F.col("risky")[F.lower(s["value"])].alias("disclosure")))
+    # Words within an entity go with it.
+    apart = F.filter(words, lambda w: ~F.exists("spans", lambda s: (s["start"] < w["stop"]) & (s["stop"] > w["start"])))
+    return found.select("key", "spans", apart.alias("terms")).dropDuplicates(["key"])
 
 
 def find_private(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -150,12 +163,10 @@ def find_private(docs: DataFrame, text: str = "text", keep: list[str] | None = N
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
     whole = F.xxhash64(*[c for c, kind in docs.dtypes if not kind.startswith("map")])
     rows = carried(docs, keep, key=whole, text=body)
-    near = written(_neighbours(rows.select("key", "text", entities(F.col("text")).alias("spans"))), "near_entities")
-    risky = disclosures(near, rows, max(docs.count(), 1))
-    terms = (near.join(risky, ["entity", "term"]).groupBy("key", "start", "stop", "term").agg(F.max("disclosure").alias("disclosure"))
-             .groupBy("key").agg(F.array_sort(F.collect_list(F.struct("start", "stop", F.lit(len(PATTERNS)).alias("kind"),
-                                                                      F.col("term").alias("value"), "disclosure"))).alias("terms")))
-    return (rows.select("row", "key", entities(F.col("text")).alias("spans")).join(terms, "key", "left").drop("key"))
+    holders = written(rows.select("key", "text", entities(F.col("text")).alias("spans")).where("size(spans) > 0"), "with_entities")
+    found = _places(holders, disclosures(holders, rows, max(docs.count(), 1)))
+    return rows.select("row", "key").join(found, "key", "left").select(
+        "row", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"), F.when(F.size("terms") > 0, F.col("terms")).alias("terms"))
 
 
 def sanitised(docs: DataFrame, text: str = "text") -> DataFrame:
