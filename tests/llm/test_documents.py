@@ -82,6 +82,15 @@ def test_quality_counts_and_verdicts(documents):
     assert tuple(rows[904])[1:6] == (6, 6, 0, 2, 6) and tuple(rows[903])[1:6] == (0, 0, 0, 0, 0)
 
 
+@pytest.mark.parametrize("n_junk", [60, 90])
+def test_common_junk_does_not_widen_the_limits(documents, n_junk):
+    # Symbol junk made up for the test: 30 and 45 % of the source.
+    clean = [(k, prose(k, 200) + "." * (k % 9), "en", "s") for k in range(200 - n_junk)]
+    junk = [(900 + k, " ".join(f"w{i}" + "$" * (1 + (i + k) % (2 + k % 4)) for i in range(200)), "en", "s") for k in range(n_junk)]
+    kept = {r[0] for r in quality.judge(documents(*clean, *junk)).where("kept").select("row.doc_id").collect()}
+    assert kept == {i for i, *_ in clean}
+
+
 def test_leaks_survive_replaced_words(spark, documents):
     item = prose(7, 30)
     changed = item.split()

@@ -3,7 +3,9 @@
 Every document is measured once.  For each language and source, mergeable
 quantile sketches of the measures (counts per narrow bin, which add up over
 any split of the data) give the quartiles, and a document is rejected when
-a measure lies far outside those of its own group.  A junk-heavy forum and
+a measure lies far outside those of its own group.  Junk widens the quartiles
+on its side of the median only, so the spread is taken from the other side,
+and the limits hold while less than half of a group is junk.  A junk-heavy forum and
 a tidy encyclopedia thereby get limits of their own, and a group of clean
 documents loses none.
 """
@@ -26,7 +28,8 @@ BINS_PER_UNIT = 1000       # resolution of the sketches
 MIN_GROUP = 100            # smaller groups take their language's merged sketch
 
 # Measure: the least distance between quartile and limit, in its own unit.
-# The limit lies FENCE inter-quartile ranges beyond the quartile, or that far.
+# The limit lies FENCE inter-quartile ranges beyond the quartile, or that far;
+# both quartiles are taken to lie as far from the median as the nearer one.
 FENCE = 6.0
 MEASURES = {
     "mark_share": 0.065,      # ASCII punctuation and symbols, per word character
@@ -104,20 +107,20 @@ def _limits(measured: DataFrame) -> DataFrame:
         ranked = sketch.withColumns({
             "upto": F.sum("n").over(by.orderBy("bin")), "total": F.sum("n").over(by)})
         at = lambda q: F.min(F.when(F.col("upto") >= q * F.col("total"), F.col("bin"))) / BINS_PER_UNIT
-        return ranked.groupBy(*keys).agg(F.max("total").alias("total"), at(0.25).alias("q1"), at(0.75).alias("q3"))
+        return ranked.groupBy(*keys).agg(F.max("total").alias("total"), at(0.25).alias("q1"), at(0.5).alias("q2"), at(0.75).alias("q3"))
 
     own = quartiles(bins, group)
     lang = quartiles(whole, ["lang", "measure"]).select(
-        F.col("lang").alias("l"), F.col("measure").alias("m"), F.col("q1").alias("l1"), F.col("q3").alias("l3"))
+        F.col("lang").alias("l"), F.col("measure").alias("m"), *[F.col(f"q{k}").alias(f"l{k}") for k in (1, 2, 3)])
     least = F.create_map(*[F.lit(x) for pair in MEASURES.items() for x in pair])[F.col("measure")]
     few = F.col("total") < MIN_GROUP
     both = (own.join(lang, F.col("lang").eqNullSafe(F.col("l")) & (F.col("measure") == F.col("m")))
-            .withColumns({"q1": F.when(few, F.col("l1")).otherwise(F.col("q1")),
-                          "q3": F.when(few, F.col("l3")).otherwise(F.col("q3"))})
-            .withColumn("gap", F.greatest(FENCE * (F.col("q3") - F.col("q1")), least)))
+            .withColumns({f"q{k}": F.when(few, F.col(f"l{k}")).otherwise(F.col(f"q{k}")) for k in (1, 2, 3)})
+            .withColumn("half", F.least(F.col("q2") - F.col("q1"), F.col("q3") - F.col("q2")))
+            .withColumn("gap", F.col("half") + F.greatest(FENCE * 2 * F.col("half"), least)))
     return both.groupBy("lang", "source").agg(F.map_from_entries(F.collect_list(F.struct(
-        "measure", F.struct((F.col("q1") - F.col("gap")).alias("low"),
-                            (F.col("q3") + F.col("gap")).alias("high"))))).alias("limits"))
+        "measure", F.struct((F.col("q2") - F.col("gap")).alias("low"),
+                            (F.col("q2") + F.col("gap")).alias("high"))))).alias("limits"))
 
 
 def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source",
