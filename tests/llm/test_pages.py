@@ -32,6 +32,16 @@ def test_article_text(spark):
     assert web_pages.main_texts(pages_table(spark, [])).collect() == []
 
 
+def test_labels_around_an_article_do_not_set_it_apart(spark):
+    page = """<div id="page" class="site no-header"><div class="menu">Home</div><main><h1>Site</h1><div class="content has-sidebar">
+<article><p>The text of article {0}</p><div class="share">Share</div></article><div class="related"><article><p>Another</p></article></div>
+</div></main><div id="comments"><article><p>First! {0} And a comment that is longer than the article</p></article></div></div>"""
+    teaser = """<main><div class="related"><article><p>Another</p></article></div><p>Long text of page {0}</p></main>"""
+    rows = [(k, "http://a.example/", page.format(k), "t", "h") for k in range(3)] + [(9, "http://b.example/", teaser.format(9), "t", "h")]
+    found = {r.page_id: r[1] for r in web_pages.main_texts(pages_table(spark, rows)).selectExpr("row.page_id", "text").collect()}
+    assert found == {**{k: f"Site\n\nThe text of article {k}" for k in range(3)}, 9: "Long text of page 9"}
+
+
 def test_streams_align_into_one_wrapper():
     show = lambda n: n[0] + ("(" + " ".join(map(show, n[2])) + ")" if n[2] else "") + n[1]
     a, b = (web_pages.wrapper(x) for x in ("<div><h1>a</h1><p>b</p></div>", "<div><h1>c</h1><ul><li>d<li>e</ul><p>f</p><p>g</p></div>"))

@@ -50,13 +50,14 @@ _SLOT = "#"
 
 
 def _name(tag: str, attributes: str) -> str:
-    """An element's name in paths, starred when it is set apart from the article."""
+    """An element's name in paths, starred when it is set apart from the
+    article; after the star of one that its label sets apart, the label follows."""
     if tag in ASIDE_TAGS:
         return tag + "*"
     if attributes:
         label = " ".join(a or b or c for a, b, c in _LABEL.findall(attributes))
         if label and tag not in ("html", "body") and tag not in MAIN_TAGS and ASIDE_WORDS.search(label.lower()):
-            return tag + "*"
+            return tag + "*." + re.sub(r"[\d/*]+", "", label.lower())
         if "main" in label.lower().split():
             return "main"
         if tag not in MAIN_TAGS and label:
@@ -65,9 +66,38 @@ def _name(tag: str, attributes: str) -> str:
     return tag
 
 
-def read(page: str) -> Iterator[tuple[str, str]]:
+def read(page: str) -> list[tuple[str, str]]:
     """The token stream of a page, as its blocks of text in order, each with
-    the path of elements it stands in."""
+    the path of elements it stands in.
+
+    A label such as "has-sidebar" may stand on an element around the article,
+    which it does not set apart.  The article is the first one with the fewest
+    such labels around it, if it has more text than what is marked as main
+    text without any: teasers and comments can be articles, too.
+    """
+    blocks = list(_blocks(page))
+    sizes: dict[str, int] = {}
+    for path, text in blocks:
+        names = path.split("/")
+        inner = max((k for k, name in enumerate(names) if name in MAIN_TAGS), default=-1) + 1
+        if inner and not any("*" in name for name in names[inner:]) and not any(name[-1] == "*" for name in names[:inner]):
+            within = "/".join(names[:inner])
+            sizes[within] = sizes.get(within, 0) + len(text)
+    marked = [path for path in sizes if path.endswith("article")] or list(sizes)
+    article = min(marked, key=lambda path: path.count("*"), default="")
+    if "*" not in article or sizes[article] <= sum(size for path, size in sizes.items() if "*" not in path):
+        return blocks
+    around = article.split("/")
+
+    def freed(path: str) -> str:
+        names = path.split("/")
+        shared = next((k for k, (a, b) in enumerate(zip(names, around)) if a != b), min(len(names), len(around)))
+        return "/".join([name.replace("*", "") for name in names[:shared]] + names[shared:])
+
+    return [(freed(path), text) for path, text in blocks]
+
+
+def _blocks(page: str) -> Iterator[tuple[str, str]]:
     path: list[str] = []
     tags: list[str] = []
     text: list[str] = []
