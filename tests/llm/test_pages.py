@@ -42,6 +42,14 @@ def test_labels_around_an_article_do_not_set_it_apart(spark):
     assert found == {**{k: f"Site\n\nThe text of article {k}" for k in range(3)}, 9: "Long text of page 9"}
 
 
+@pytest.mark.parametrize("n_pages", [19, 20])
+def test_headings_that_all_articles_share_stay(spark, n_pages):
+    page = "<article><h2>Ingredients</h2><p>Flour and {0} eggs</p></article>"
+    rows = [(k, "http://a.example/", page.format(k), "t", "h") for k in range(n_pages)]
+    found = {r.page_id: r[1] for r in web_pages.main_texts(pages_table(spark, rows)).selectExpr("row.page_id", "text").collect()}
+    assert found == {k: f"Ingredients\n\nFlour and {k} eggs" for k in range(n_pages)}
+
+
 def test_streams_align_into_one_wrapper():
     show = lambda n: n[0] + ("(" + " ".join(map(show, n[2])) + ")" if n[2] else "") + n[1]
     a, b = (web_pages.wrapper(x) for x in ("<div><h1>a</h1><p>b</p></div>", "<div><h1>c</h1><ul><li>d<li>e</ul><p>f</p><p>g</p></div>"))

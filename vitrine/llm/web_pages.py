@@ -38,7 +38,7 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 # Elements that a start tag of the same kind (or the ones named) closes.
 CLOSED_BY = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
              "th": {"td", "th", "tr"}, "option": {"option"}}
-TEMPLATE_PAGES = 20      # a text repeated on so many pages, and never another, is part of the template
+TEMPLATE_PAGES = 20      # outside a marked article, a text repeated on so many pages, and never another, is part of the template
 HOSTS_HELD = 2_000       # wrappers a task holds before it hands them on
 BROADCAST_HOSTS = 5_000
 
@@ -211,10 +211,11 @@ def article_paths(root: list) -> list[str]:
                 walk(child, [*path, child[0]])
 
     walk(root, [])
-    inside = {p: s for p, s in slots.items() if "*" not in p and not (s[0] >= TEMPLATE_PAGES and s[2])}
+    inside = {p: s for p, s in slots.items() if "*" not in p}
     main = [p for p in inside if MAIN_TAGS & set(p.split("/"))]
     if main:
         return main
+    inside = {p: s for p, s in inside.items() if not (s[0] >= TEMPLATE_PAGES and s[2])}
     # Without a marked article, it is in the innermost element that has most of the text.
     top = ""
     while True:
