@@ -1,17 +1,21 @@
 """The operators applied to the tables of a folder.
 
-Every function takes a session and a folder that holds ``documents``,
-``pages`` and ``benchmark`` as Parquet, and covers whole tables and texts.
+Functions of a session and a folder read ``documents``, ``pages``,
+``benchmark`` and ``embeddings`` there as Parquet; the others take their
+table.  All cover whole tables and texts.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import archives, contamination, language, mixing, privacy, quality, repeats, simhash, token_counts, web_pages
+from vitrine.llm import (archives, chat, contamination, language, mixing, periodic, privacy, quality, repeats, simhash, token_counts,
+                         vector_codes, web_pages)
+from vitrine.llm.tables import with_group_sum
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -93,3 +97,38 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a mix of all sources to their target weights takes from every document."""
     rows = mixing.mixed(_table(spark, folder, "documents"), keep=["doc_id"])
     return rows.select("row.doc_id", "size", "source_size", "target", "taken")
+
+
+def periodic_documents(docs: DataFrame) -> DataFrame:
+    """The runs of repeated words in every document: their number, the one
+    that repeats most often, and digests of all runs and of the text without
+    the repeats."""
+    found = periodic.periodic_runs(docs, keep=["doc_id"])
+    # Runs are sorted, so the first of equally periodic ones stays.
+    top = F.reduce("runs", F.get("runs", F.lit(0)), lambda top, run: F.when(
+        run["length"] * top["period"] > top["length"] * run["period"], run).otherwise(top))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return (found.select("row.doc_id", F.size("runs").cast("long").alias("n_runs"), top.alias("top"),
+                         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+            .select("doc_id", "n_runs", "top.*", F.floor(1000 * F.col("top.length") / F.col("top.period")).alias("exponent_milli"),
+                    "runs_sha256", "collapsed_sha256"))
+
+
+def vector_code_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every vector, how far it lies from the vector, and from all
+    vectors with its label."""
+    codes, books = vector_codes.compressed(_table(spark, folder, "embeddings"), keep=["vec_id", "label"])
+    digest = hashlib.sha256(",".join(map(str, books.reshape(-1).tolist())).encode()).hexdigest()
+    rows = codes.select("row.*", F.lower(F.hex("code")).alias("code"), "error")
+    return with_group_sum(rows, "label", "error", "label_error").select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def formatted_conversations(rows: DataFrame) -> DataFrame:
+    """What every conversation reads like when taken back from the training
+    text, and what a model learns of it."""
+    said = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return chat.unpacked(chat.packed(rows)).select(
+        F.col("id").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"), F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"), "formatted_chars")
