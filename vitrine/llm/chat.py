@@ -86,13 +86,14 @@ class Pack:
             self.size = stop
         self.members.append({"id": conversation, "turn": self.path[-1][1]})
 
-    def full(self, turns: list[str]) -> bool:
+    def full(self, turns: list[str], most_chars: int, most_members: int) -> bool:
         """Whether a further conversation needs a new pack."""
-        return bool(self.members) and (len(self.members) >= PACK_MEMBERS
-                                       or self.size + sum(map(len, turns[self.shared(turns):])) > PACK_CHARS)
+        return bool(self.members) and (len(self.members) >= most_members
+                                       or self.size + sum(map(len, turns[self.shared(turns):])) > most_chars)
 
 
-def packed(rows: DataFrame, id_col: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
+def packed(rows: DataFrame, id_col: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text",
+           most_chars: int = PACK_CHARS, most_members: int = PACK_MEMBERS) -> DataFrame:
     """The conversations of ``rows``, one row a turn, as packs.
 
     A pack has its ``text``; its ``turns`` in the order of the text, with
@@ -130,7 +131,7 @@ def packed(rows: DataFrame, id_col: str = "conv_id", turn: str = "turn", role: s
         for batch in batches:
             for key, turns in zip(batch.column("key"), batch.column("turns")):
                 key, turns = key.as_py()["id"], turns.as_py()
-                if now.full(turns):
+                if now.full(turns, most_chars, most_members):
                     yield row(now)
                     now = Pack()
                 now.add(key, turns)
