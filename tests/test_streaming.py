@@ -1,10 +1,13 @@
 import datetime as dt
 from decimal import Decimal as D
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.builders import SCHEMAS, WEB
 from vitrine.plans import facts
+from vitrine.sources.merged import MergedTable
 from vitrine.streaming import online_orders as oo
 
 T = dt.datetime
@@ -47,16 +50,33 @@ def test_live_counts_restart_neither_loses_nor_double_counts(spark, work_dir):
 
 
 def test_upsert_never_rolls_back(spark, work_dir):
-    landing, log, ck = f"{work_dir}/in", f"{work_dir}/log", f"{work_dir}/ck"
+    landing, table, ck = f"{work_dir}/in", oo.status_table(f"{work_dir}/table"), f"{work_dir}/ck"
     land(spark, landing, [WEB[0], WEB[1]])
-    oo.run_to_log(oo.order_latest_status(oo.read_events(spark, landing, 1)), log, ck)
+    oo.run_to_table(oo.order_latest_status(oo.read_events(spark, landing, 1)), table, ck)
     land(spark, landing, WEB[2:])
-    oo.run_to_log(oo.order_latest_status(oo.read_events(spark, landing, 1)), log, ck)
-    got = {r.online_order_id: (r.delivery_status, r.events)
-           for r in oo.read_order_status(spark, log).collect()}
+    oo.run_to_table(oo.order_latest_status(oo.read_events(spark, landing, 1)), table, ck)
+    got = {r.online_order_id: (r.delivery_status, r.events) for r in table.read(spark).collect()}
     assert got == {500: ("expediee", 2), 501: ("annulee", 2)}
 
 
+def test_a_stop_while_merging_loses_and_repeats_nothing(spark, work_dir, monkeypatch):
+    landing, path, ck = f"{work_dir}/in", f"{work_dir}/table", f"{work_dir}/ck"
+    run = lambda: oo.run_to_table(oo.order_latest_status(oo.read_events(spark, landing, 1)), oo.status_table(path), ck)
+    land(spark, landing, WEB[:2])
+    run()
+    land(spark, landing, WEB[2:])
+    with monkeypatch.context() as stop:
+        def fail(*args):
+            raise RuntimeError("stopped")
+        stop.setattr(MergedTable, "_switch", fail)
+        with pytest.raises(StreamingQueryException):
+            run()
+    states = lambda: {r.online_order_id: (r.delivery_status, r.events) for r in oo.status_table(path).read(spark).collect()}
+    assert states() == {500: ("expediee", 2)}
+    run()
+    assert states() == {500: ("expediee", 2), 501: ("annulee", 2)}
+
+
 def test_live_revenue_equals_batch_after_late_first_event(spark, work_dir):
     landing, log, ck = f"{work_dir}/in", f"{work_dir}/log", f"{work_dir}/ck"
     land(spark, landing, [event(2, 7, T(2026, 3, 3, 8), "expediee", store=2, net="25.00")])

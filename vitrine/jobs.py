@@ -24,6 +24,7 @@ from vitrine.plans.warehouse import Warehouse
 from vitrine.sources import sinks
 from vitrine.sources.raw import SourceTables
 from vitrine.streaming import online_orders as oo
+from vitrine.streaming import store_sales
 
 
 def warehouse(spark: SparkSession, folder: str) -> Warehouse:
@@ -571,21 +572,23 @@ def sales_by_month_layout(spark: SparkSession, folder: str, path: str | None = N
 
 # --- streams ---------------------------------------------------------------
 
-def _stream(spark, landing, job, build, reader, files_per_batch, state_partitions):
-    """Run a stream over the landing folder to its end and read its log.
-
-    The stream runs in a clone of the session whose shuffle partitions, and
-    so its state partitions, are ``state_partitions`` (default: the
+def _stream_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
+    """A clone of the session whose shuffle partitions, and so the state
+    partitions of its streams, are ``state_partitions`` (default: the
     cluster's parallelism); the number is fixed in the checkpoint at the
-    first start.  The caller's session settings are left untouched.
-    """
+    first start.  The caller's session settings are left untouched."""
     stream_spark = spark.newSession()
     for key in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled"):
         stream_spark.conf.set(key, spark.conf.get(key))
     partitions = state_partitions or spark.sparkContext.defaultParallelism
     stream_spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    return stream_spark
+
+
+def _stream(spark, landing, job, build, reader, files_per_batch, state_partitions):
+    """Run a stream over the landing folder to its end and read its log."""
     work = session.new_work_dir(spark, job)
-    oo.run_to_log(build(oo.read_events(stream_spark, landing, files_per_batch)),
+    oo.run_to_log(build(oo.read_events(_stream_session(spark, state_partitions), landing, files_per_batch)),
                   f"{work}/log", f"{work}/checkpoint")
     return reader(spark, f"{work}/log")
 
@@ -606,9 +609,22 @@ def online_revenue_live(spark: SparkSession, landing: str, files_per_batch: int
 
 def upsert_online_order_status(spark: SparkSession, landing: str, files_per_batch: int | None = 1,
                                state_partitions: int | None = None) -> DataFrame:
-    """Latest state of every web order, upserted from the event stream."""
-    return _stream(spark, landing, "upsert_online_order_status", oo.order_latest_status,
-                   oo.read_order_status, files_per_batch, state_partitions)
+    """Latest state of every web order, merged into one stored table as events arrive."""
+    work = session.new_work_dir(spark, "upsert_online_order_status")
+    events = oo.read_events(_stream_session(spark, state_partitions), landing, files_per_batch)
+    oo.run_to_table(oo.order_latest_status(events), oo.status_table(f"{work}/table"), f"{work}/checkpoint")
+    return oo.status_table(f"{work}/table").read(spark)
+
+
+def store_revenue_live(spark: SparkSession, lines_landing: str, receipts_landing: str, files_per_batch: int | None = 1,
+                       state_partitions: int | None = None) -> DataFrame:
+    """Store revenue per day from receipts and lines that arrive as two streams."""
+    work = session.new_work_dir(spark, "store_revenue_live")
+    reader = _stream_session(spark, state_partitions)
+    store_sales.run_store_revenue(store_sales.read_files(reader, lines_landing, store_sales.LINES, files_per_batch),
+                                  store_sales.read_files(reader, receipts_landing, store_sales.RECEIPTS, files_per_batch),
+                                  f"{work}/table", f"{work}/checkpoint")
+    return store_sales.revenue_table(f"{work}/table").read(spark)
 
 
 # --- operational reports ---------------------------------------------------

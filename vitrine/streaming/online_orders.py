@@ -11,9 +11,9 @@ read them:
 * order status upsert: each order's latest state, never rolled back by late
   or repeated events.
 
-Each job keeps its progress and state in a checkpoint folder and writes each
-micro-batch through an idempotent batch log, so a restart resumes without
-loss or double counting.
+Each job keeps its progress and state in a checkpoint folder.  The first two
+write micro-batches to an idempotent log, the last one merges them into its
+stored table, so a restart resumes without loss or double counting.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DecimalType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampNTZType)
 
-from vitrine.streaming.sinks import BatchLog
+from vitrine.sources.merged import MergedTable
+from vitrine.streaming.sinks import BatchLog, started
 
 EVENT_SCHEMA = StructType([
     StructField("event_id", LongType()), StructField("order_id", LongType()),
@@ -94,18 +95,7 @@ def run_to_log(stream: DataFrame, log_path: str, checkpoint: str, available_now:
                processing_time: str | None = None):
     """Start ``stream`` in update mode writing each micro-batch to a batch
     log.  With ``available_now`` it processes what has landed and stops."""
-    log = BatchLog(log_path)
-    writer = (stream.writeStream.outputMode("update")
-              .foreachBatch(lambda batch, batch_id: log.write(batch, batch_id))
-              .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    return started(stream, "update", BatchLog(log_path).write, checkpoint, available_now, processing_time)
 
 
 LIVE_COUNTS_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, online_orders bigint"
@@ -136,7 +126,14 @@ STATUS_SCHEMA = ("online_order_id bigint, delivery_status string, net_amount dec
                  "last_event_time timestamp_ntz, events bigint")
 
 
-def read_order_status(spark: SparkSession, log_path: str) -> DataFrame:
-    return BatchLog(log_path).read_latest(
-        spark, ["online_order_id"],
-        ["delivery_status", "net_amount", "last_event_time", "events"], STATUS_SCHEMA)
+def status_table(path: str, orders_per_bucket: int = 1_000_000) -> MergedTable:
+    """The stored state of every order.  Events mostly concern recent orders,
+    whose ids are close, so a merge rewrites few buckets."""
+    return MergedTable(path, STATUS_SCHEMA, ["online_order_id"], F.floor(F.col("online_order_id") / orders_per_bucket))
+
+
+def run_to_table(stream: DataFrame, table: MergedTable, checkpoint: str, available_now: bool = True,
+                 processing_time: str | None = None):
+    """Start ``stream`` in update mode merging each micro-batch into ``table``.
+    A batch repeated after a stop replaces the same rows again."""
+    return started(stream, "update", lambda batch, batch_id: table.merge(batch), checkpoint, available_now, processing_time)

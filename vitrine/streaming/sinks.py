@@ -1,4 +1,4 @@
-"""An idempotent micro-batch log on Parquet.
+"""Starting streams, and an idempotent micro-batch log on Parquet.
 
 Each micro-batch's output is written to ``<path>/batch=<id>``, replacing
 whatever a failed earlier attempt of the same batch left there, so a
@@ -37,3 +37,19 @@ class BatchLog:
         """Current state: per key, the values written by the latest batch."""
         log = self.read_all(spark, schema)
         return latest_by(log, keys, ["batch"], values).select(*keys, *values)
+
+
+def started(stream: DataFrame, mode: str, store, checkpoint: str, available_now: bool = True,
+            processing_time: str | None = None):
+    """Start ``stream``, handing each micro-batch and its number to ``store``.
+    With ``available_now`` it processes what has landed and stops."""
+    writer = (stream.writeStream.outputMode(mode).foreachBatch(lambda batch, number: store(batch, number))
+              .option("checkpointLocation", checkpoint))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    query = writer.start()
+    if available_now:
+        query.awaitTermination()
+    return query
