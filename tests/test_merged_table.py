@@ -17,9 +17,9 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark, work_dir):
     table = MergedTable(work_dir, SCHEMA, ["id"], F.floor(F.col("id") / 10))
     assert rows(table, spark) == []
     table.merge(spark.createDataFrame([(i, "a") for i in range(30)], SCHEMA))
-    before = {r.bucket: r.folder for r in table._live(spark)}
+    before = table._live(spark)[1]
     table.merge(spark.createDataFrame([(5, "b"), (31, "b")], SCHEMA))
-    after = {r.bucket: r.folder for r in table._live(spark)}
+    after = table._live(spark)[1]
     assert {b for b in after if after[b] != before.get(b)} == {0, 3}
     assert rows(table, spark) == [(i, "b" if i in (5, 31) else "a") for i in [*range(30), 31]]
     assert not table.merge(spark.createDataFrame([], SCHEMA))
@@ -43,3 +43,15 @@ def test_replaced_folders_go_after_a_while(spark, work_dir, monkeypatch):
         table.merge(spark.createDataFrame([(1, name)], SCHEMA))
     assert rows(table, spark) == [(1, "d")]
     assert spark.read.parquet(f"{work_dir}/data/*/bucket=0").count() == 2
+
+
+def test_removed_rows_and_an_emptied_table(spark, work_dir):
+    table = MergedTable(work_dir, SCHEMA, ["id"], F.floor(F.col("id") / 10))
+    ids = lambda *numbers: spark.createDataFrame([(i, str(i)) for i in numbers], SCHEMA)
+    table.merge(ids(1, 2, 11))
+    table.merge(ids(3), removed=ids(11, 1, 99))
+    assert rows(table, spark) == [(2, "2"), (3, "3")]
+    table.merge(ids(), removed=ids(2, 3))
+    assert rows(table, spark) == []
+    table.merge(ids(4))
+    assert rows(table, spark) == [(4, "4")] and [tuple(r) for r in table.read_keys(ids(4, 50)).collect()] == [(4, "4")]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vitrine import session
 from vitrine.functions.dates import null_sentinel
 from vitrine.operators.rows import top_k_per_group
-from vitrine.plans import (aggregates, commerce, customers, dimensions, facts, forecast, governance,
+from vitrine.plans import (aggregates, commerce, corrections, customers, dimensions, facts, forecast, governance,
                            kpis, managers, quality, refresh, reports)
 from vitrine.plans.schemas import conform
 from vitrine.plans.warehouse import Warehouse
@@ -570,6 +570,12 @@ def sales_by_month_layout(spark: SparkSession, folder: str, path: str | None = N
                                   path or session.new_work_dir(spark, "sales_by_month"))
 
 
+def apply_source_changes(receipt_lines: DataFrame, receipts: DataFrame, root: str) -> DataFrame:
+    """Correct the sales fact under ``root`` after changes in the extracts."""
+    changes = corrections.StoredSales(root).correct(receipt_lines, receipts)
+    return changes.select("sale_line_id", "change", "sale_date_key", "store_id", "quantity", "net_amount")
+
+
 # --- streams ---------------------------------------------------------------
 
 def _stream_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:

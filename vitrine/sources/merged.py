@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,26 +43,35 @@ class MergedTable:
         self._replaced: list[list[str]] = []     # folders this object wrote, by merge
         self._written: set[str] = set()
 
-    def _live(self, spark: SparkSession) -> list:
-        """A row for each live folder: version, bucket, folder, stream, batch.
-        A table has as many of them as buckets."""
+    def _live(self, spark: SparkSession) -> tuple[Row | None, dict[int, str]]:
+        """The last merge (version, stream, batch) and the folder of each bucket."""
         lists = try_read(spark, f"{self.path}/lists")
         if lists is None:
-            return []
+            return None, {}
         last = lists.agg(F.max("version")).first()[0]
-        return lists.where(F.col("version") == last).collect()
+        rows = lists.where(F.col("version") == last).collect()
+        return rows[0], {row["bucket"]: row["folder"] for row in rows if row["folder"] is not None}
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as of its last merge."""
-        return self._rows(spark, [row["folder"] for row in self._live(spark)])
+        return self._rows(spark, list(self._live(spark)[1].values()))
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows with the given keys, from their buckets alone."""
+        spark = keys.sparkSession
+        folders = self._live(spark)[1]
+        touched = [row["bucket"] for row in keys.select(self.bucket.cast("long").alias("bucket")).distinct().collect()]
+        return self._rows(spark, [folders[b] for b in touched if b in folders]).join(keys.select(*self.keys), self.keys, "left_semi")
 
     def _rows(self, spark: SparkSession, folders: list[str]) -> DataFrame:
         if not folders:
             return spark.createDataFrame([], self.schema)
         return spark.read.schema(self.schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
 
-    def merge(self, rows: DataFrame, stream: str | None = None, batch: int | None = None) -> bool:
-        """Merge ``rows``; returns whether the table changed.
+    def merge(self, rows: DataFrame, stream: str | None = None, batch: int | None = None,
+              removed: DataFrame | None = None) -> bool:
+        """Merge ``rows`` and take out those with the keys in ``removed``;
+        returns whether there was anything to do.
 
         Rows that are summed come from batches numbered upwards within one
         ``stream``.  A batch that the table already holds is left out, so
@@ -70,42 +79,51 @@ class MergedTable:
         in a batch are summed too; of those that replace, the greatest stays.
         """
         spark = rows.sparkSession
-        live = self._live(spark)
-        if self.summed and live and live[0]["stream"] != stream:
-            raise StreamMismatch(f"{self.path} holds the sums of stream {live[0]['stream']}, not {stream}")
+        last, live = self._live(spark)
+        if self.summed and last is not None and last["stream"] != stream:
+            raise StreamMismatch(f"{self.path} holds the sums of stream {last['stream']}, not {stream}")
         # The batch is computed once; what follows reads it back.  One that is
         # left out is computed too, since the state of its stream moves with it.
         staged = f"{self.path}/staged/{uuid.uuid4().hex}"
-        rows.select(*self.schema.fieldNames()).withColumn("bucket", self.bucket.cast("long")).write.parquet(staged)
+        rows = rows.select(*self.schema.fieldNames()).withColumn("_gone", F.lit(False))
+        if removed is not None:
+            rows = rows.unionByName(removed.select(*self.keys).withColumn("_gone", F.lit(True)), allowMissingColumns=True)
+        rows.withColumn("bucket", self.bucket.cast("long")).write.parquet(staged)
         incoming = spark.read.parquet(staged)
-        known = bool(self.summed and live and batch is not None and live[0]["batch"] >= batch)
+        known = bool(self.summed and last is not None and batch is not None and last["batch"] >= batch)
         touched = set() if known else {row["bucket"] for row in incoming.select("bucket").distinct().collect()}
         if touched:
-            stored = self._rows(spark, [row["folder"] for row in live if row["bucket"] in touched])
+            stored = self._rows(spark, [live[b] for b in touched if b in live])
             data = f"data/{uuid.uuid4().hex}"
             (self._combined(stored, incoming.drop("bucket")).withColumn("bucket", self.bucket.cast("long"))
              .repartition("bucket").sortWithinPartitions("bucket", *self.keys)
              .write.partitionBy("bucket").parquet(f"{self.path}/{data}"))
-            version = live[0]["version"] + 1 if live else 1
-            kept = [(row["bucket"], row["folder"]) for row in live if row["bucket"] not in touched]
-            self._switch(spark, version, kept + [(b, f"{data}/bucket={b}") for b in touched], stream, batch)
-            self._clean(spark, [row["folder"] for row in live if row["bucket"] in touched], version - 1)
-            self._written |= {f"{data}/bucket={b}" for b in touched} | {f"lists/version={version}"}
+            # A bucket that lost all its rows has no folder.
+            left = try_read(spark, f"{self.path}/{data}")
+            filled = [] if left is None else [row["bucket"] for row in left.select("bucket").distinct().collect()]
+            new = {b: f"{data}/bucket={b}" for b in filled}
+            version = last["version"] + 1 if last is not None else 1
+            self._switch(spark, version, {b: f for b, f in live.items() if b not in touched} | new, stream, batch)
+            self._clean(spark, [live[b] for b in touched if b in live], version - 1)
+            self._written |= {*new.values(), f"lists/version={version}"}
         remove_own_output(spark, staged)
         return bool(touched)
 
     def _combined(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        both = stored.withColumn("_new", F.lit(0)).unionByName(incoming.withColumn("_new", F.lit(1)))
+        both = (stored.withColumns({"_gone": F.lit(False), "_new": F.lit(0)})
+                .unionByName(incoming.withColumn("_new", F.lit(1))))
         if self.summed:
             merged = both.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in values])
         else:
-            merged = latest_by(both, self.keys, ["_new"], values)
+            merged = latest_by(both, self.keys, ["_new"], ["_gone", *values]).where("not _gone")
         return merged.select(*[F.col(f.name).cast(f.dataType) for f in self.schema])
 
-    def _switch(self, spark: SparkSession, version: int, folders: list[tuple[int, str]], stream: str | None, batch: int | None) -> None:
-        """Make ``folders`` the live ones, in a single file."""
-        rows = spark.createDataFrame([(*f, stream, batch) for f in folders], "bucket long, folder string, stream string, batch long")
+    def _switch(self, spark: SparkSession, version: int, folders: dict[int, str], stream: str | None, batch: int | None) -> None:
+        """Make ``folders`` the live ones, in a single file.  A row without a
+        folder keeps the place of an empty table."""
+        rows = spark.createDataFrame([(b, f, stream, batch) for b, f in [(None, None), *folders.items()]],
+                                     "bucket long, folder string, stream string, batch long")
         rows.coalesce(1).write.mode("append").parquet(f"{self.path}/lists/version={version}")
 
     def _clean(self, spark: SparkSession, replaced: list[str], version: int) -> None:
