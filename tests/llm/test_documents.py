@@ -148,6 +148,17 @@ def test_names_beside_rare_entities_are_hidden(documents):
     assert privacy.sanitised(documents(rows[0])).first().text == "please write to Zebulon at [email] soon"
 
 
+def test_entities_alone_change_nothing_else(documents):
+    # Invented addresses.  Every ordinary word stands in many documents, or
+    # is one of several rare ones in its own.
+    rows = [(1, "12 - 34: a@b.co"), (2, "call or write to ann@mail.example soon"), (3, prose(3, 40, 10 ** 6) + " bob@mail.example 1.2.3.4")]
+    rows += [(50 + k, "please call or write to them soon") for k in range(20)]
+    unrelated = [(1000 + k, prose(1000 + k, 5)) for k in range(3000)]
+    for more in ([], unrelated):
+        clean = {r.doc_id: r.text for r in privacy.sanitised(documents(*rows, *more)).collect() if r.doc_id < 4}
+        assert clean == {1: "12 - 34: [email]", 2: "call or write to [email] soon", 3: prose(3, 40, 10 ** 6) + " [email] [ip]"}
+
+
 def test_revealing_words_are_hidden_all_over_a_document(documents):
     # Invented people and addresses.
     far = " please call or write to them at once" * 5

@@ -3,10 +3,12 @@
 E-mail addresses, IP addresses, card and phone numbers are found by
 pattern.  Words in the same document may reveal one of them as well: a name
 that is seen only where an address is, is as good as the address.
-How much a word tells about an entity is its pointwise mutual information
-with it, estimated from the documents of the whole corpus; measured against
-all there is to know about the entity, it is the word's disclosure.  Words
-above a threshold are generalised, those above a higher one removed.
+What a word discloses of an entity is what is left to guess when the word is
+known, in bits: how few of the documents with the word hold the entity, by
+counts over the whole corpus, and how many other words point to it as
+clearly.  An ordinary rare word is one of many in its document, so it
+discloses little.  Words that leave less than a threshold are generalised,
+those that leave less than a lower one removed.
 
 Only DataFrame functions are used.
 """
@@ -15,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.tables import written
@@ -35,9 +37,10 @@ PATTERNS = {
 }
 KINDS = [*PATTERNS, "term"]
 TERM = r"\p{L}{3,}+"
-UNSEEN = 0.5             # documents, as the whole corpus has them, added to those seen with a word
-GENERALISE = 0.8         # disclosure from which a word becomes [term]
-REMOVE = 0.95            # disclosure from which it goes
+UNSEEN = 0.5             # documents without the entity, added to those seen with a word
+GENERALISE = 1.75        # bits left to guess at which a word becomes [term]
+REMOVE = 0.5             # bits at which it goes
+LIFT = 1.0               # bits that a word must tell beyond how common the entity is
 
 # The order of the fields is that in which spans are sorted.
 SPANS = "array<struct<start: int, kind: int, stop: int, value: string>>"
@@ -95,23 +98,17 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), F.lit(0))), F.lower))
 
 
-def _disclosure(both: Column, with_entity: Column, with_term: Column, n_docs: int) -> Column:
-    """How much of what there is to know about an entity a term tells, from
-    the numbers of documents that hold both, the entity, and the term.
-
-    Adding UNSEEN documents keeps rare words a little below common ones that
-    are as closely tied to their entity, without ruling any out.  An entity
-    in every document has nothing to tell, so its disclosure is null.
-    """
-    chance = with_entity / F.lit(float(n_docs))
-    told = F.log((both + UNSEEN * chance) / (with_term + UNSEEN) / chance)
-    return told / F.nullif(-F.log(chance), F.lit(0.0))
+def _bits_left(both: Column, with_term: Column) -> Column:
+    """What is left to guess of an entity when a term is known, from the
+    numbers of documents that hold both, and the term."""
+    return F.log2((with_term + UNSEEN) / both)
 
 
 def disclosures(holders: DataFrame, texts: DataFrame, n_docs: int) -> DataFrame:
     """For each ``key`` of ``holders`` (the documents with entities), the map
-    ``risky`` from the terms that reveal one of its entities to their highest
-    disclosure.  Counts are of documents, over the whole corpus."""
+    ``risky`` from the terms that reveal one of its entities to the fewest
+    bits that they leave to guess.  Counts are of documents, over the whole
+    corpus."""
     name = lambda s: F.concat_ws(":", s["kind"], F.lower(s["value"]))
     entity = (holders.select("key", F.explode(F.array_distinct(F.transform("spans", name))).alias("entity"))
               .groupBy("key", "entity").agg(F.count(F.lit(1)).alias("n")))
@@ -120,15 +117,26 @@ def disclosures(holders: DataFrame, texts: DataFrame, n_docs: int) -> DataFrame:
     places = entity.groupBy("entity").agg(F.sum("n").alias("with_entity"), F.bit_xor(F.xxhash64("key")).alias("place"))
     entity = entity.join(places, "entity").select("key", "n", "with_entity", "place").distinct()
     with_term = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    term = holders.select("key", F.explode(_terms(F.col("text"))).alias("term")).distinct().join(with_term, "term")
-    told = lambda both: _disclosure(both, F.col("with_entity"), F.col("with_term"), n_docs)
+    # The words of an address itself need no hiding beside it.
+    outside = F.regexp_replace("text", PATTERNS["email"], " ")
+    term = holders.select("key", F.explode(_terms(outside)).alias("term")).distinct().join(with_term, "term")
     # A word too common to reveal the entity, even if it stood in each of its
     # documents, needs no counting.
-    pairs = written(term.join(entity, "key").where(told(F.least("with_entity", "with_term")) >= GENERALISE), "pairs")
-    risky = (pairs.groupBy("place", "with_entity", "term", "with_term").agg(F.sum("n").alias("both"))
-             .select("place", "with_entity", "term", told(F.col("both")).alias("disclosure")).where(F.col("disclosure") >= GENERALISE))
-    return (pairs.join(risky, ["place", "with_entity", "term"]).groupBy("key", "term").agg(F.max("disclosure").alias("disclosure"))
-            .groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("risky")))
+    hopeful = _bits_left(F.least("with_entity", "with_term"), F.col("with_term")) <= GENERALISE
+    pairs = written(term.join(entity, "key").where(hopeful), "pairs")
+    bits = _bits_left(F.col("both"), F.col("with_term"))
+    clear = (pairs.groupBy("place", "with_entity", "term", "with_term").agg(F.sum("n").alias("both")).withColumn("bits", bits)
+             .where((F.col("bits") <= GENERALISE) & (F.log2(n_docs / F.col("with_entity")) - F.col("bits") >= LIFT)))
+    # Terms that point to the same entity as clearly share what they tell.
+    # More of them than the threshold allows need no counting either.
+    enough = int(2 ** GENERALISE) + 1
+    best = Window.partitionBy("place", "with_entity").orderBy("bits")
+    first = clear.withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= enough)
+    sharing = F.count(F.lit(1)).over(best.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    risky = (first.withColumn("bits", F.col("bits") + F.log2(sharing)).where(F.col("bits") <= GENERALISE)
+             .select("place", "with_entity", "term", "bits"))
+    return (pairs.join(risky, ["place", "with_entity", "term"]).groupBy("key", "term").agg(F.min("bits").alias("bits"))
+            .groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("term", "bits"))).alias("risky")))
 
 
 def _any_of(words: Column) -> Column:
@@ -143,10 +151,10 @@ def _any_of(words: Column) -> Column:
 def _places(holders: DataFrame, risky: DataFrame) -> DataFrame:
     """``key``, ``spans`` and ``terms``: every place of its risky terms in a document."""
     forms = F.filter(F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0))), lambda w: F.map_contains_key("risky", F.lower(w)))
-    found = holders.join(risky, "key", "left").withColumn("forms", forms).withColumn("pattern", _any_of(F.col("forms")))
+    found = holders.join(risky, "key", "left").withColumn("forms", forms).withColumn("pattern", F.when(F.size("forms") > 0, _any_of(F.col("forms"))))
     words = F.transform(_matches(F.col("text"), F.col("pattern"), len(PATTERNS)), lambda s: F.struct(
         s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind"), F.lower(s["value"]).alias("value"),
-        F.col("risky")[F.lower(s["value"])].alias("disclosure")))
+        F.col("risky")[F.lower(s["value"])].alias("bits")))
     # Words within an entity go with it.
     apart = F.filter(words, lambda w: ~F.exists("spans", lambda s: (s["start"] < w["stop"]) & (s["stop"] > w["start"])))
     return found.select("key", "spans", apart.alias("terms")).dropDuplicates(["key"])
@@ -177,7 +185,7 @@ def sanitised(docs: DataFrame, text: str = "text") -> DataFrame:
     cuts = F.array_sort(F.concat(
         F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), F.get(names, s["kind"]).alias("by"))),
         F.coalesce(F.transform("terms", lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), F.when(
-            s["disclosure"] >= REMOVE, "").otherwise("[term]").alias("by"))), F.array())))
+            s["bits"] <= REMOVE, "").otherwise("[term]").alias("by"))), F.array())))
     body = F.col("row")[text]
 
     def cut(done: Column, span: Column) -> Column:
