@@ -111,6 +111,17 @@ def test_leaks_are_found_in_every_block_of_items(spark, documents, monkeypatch):
     assert all([x.item_id for x in r.leaks] == [str(r.doc_id)] for r in found.select("row.doc_id", "leaks").collect())
 
 
+def test_limits_change_little_with_a_few_more_documents(spark):
+    # A source with longer words than the rest of its language.
+    names = list(quality.MEASURES)
+    def limits(n):
+        rows = [("xa", "own", False, *[8.0] * len(names))] * n + [("xa", "other", False, *[4.0] * len(names))] * 1000
+        found = quality._limits(spark.createDataFrame(rows, ["lang", "source", "base_failed", *names])).collect()
+        return next(r.limits["word_length"].high for r in found if r.source == "own")
+    sizes = [limits(n) for n in (1, 90, 99, 100, 101, 110, 5000)]
+    assert sizes == sorted(sizes) and sizes[5] - sizes[1] < 0.3 < sizes[6] - sizes[0]
+
+
 def test_token_counts_equal_the_library(documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = [t for _, t in ODD] + ["<|endoftext|> it's we'll <|endoftext|", "naïve 日本語 😀😀", "\x1c \x85  x\n\n", " " * 3000]

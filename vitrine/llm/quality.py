@@ -25,7 +25,7 @@ MIN_WORDS = 50             # a document with fewer words is rejected
 MAX_REPEAT_PERCENT = 50    # so is one with more of its words in repeated windows
 REPEAT_WINDOW = 3          # words
 BINS_PER_UNIT = 1000       # resolution of the sketches
-MIN_GROUP = 100            # smaller groups take their language's merged sketch
+LANGUAGE_WEIGHT = 100      # documents that the language's merged sketch counts for in each group's
 
 # Measure: the least distance between quartile and limit, in its own unit.
 # The limit lies FENCE inter-quartile ranges beyond the quartile, or that far;
@@ -113,9 +113,10 @@ def _limits(measured: DataFrame) -> DataFrame:
     lang = quartiles(whole, ["lang", "measure"]).select(
         F.col("lang").alias("l"), F.col("measure").alias("m"), *[F.col(f"q{k}").alias(f"l{k}") for k in (1, 2, 3)])
     least = F.create_map(*[F.lit(x) for pair in MEASURES.items() for x in pair])[F.col("measure")]
-    few = F.col("total") < MIN_GROUP
+    # The smaller a group, the more it is judged like its language.
+    weight = F.col("total") / (F.col("total") + LANGUAGE_WEIGHT)
     both = (own.join(lang, F.col("lang").eqNullSafe(F.col("l")) & (F.col("measure") == F.col("m")))
-            .withColumns({f"q{k}": F.when(few, F.col(f"l{k}")).otherwise(F.col(f"q{k}")) for k in (1, 2, 3)})
+            .withColumns({f"q{k}": weight * F.col(f"q{k}") + (1 - weight) * F.col(f"l{k}") for k in (1, 2, 3)})
             .withColumn("half", F.least(F.col("q2") - F.col("q1"), F.col("q3") - F.col("q2")))
             .withColumn("gap", F.col("half") + F.greatest(FENCE * 2 * F.col("half"), least)))
     return both.groupBy("lang", "source").agg(F.map_from_entries(F.collect_list(F.struct(
