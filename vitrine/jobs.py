@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from vitrine import session
 from vitrine.functions.dates import null_sentinel
 from vitrine.operators.rows import top_k_per_group
-from vitrine.plans import (aggregates, commerce, corrections, customers, dimensions, facts, forecast, governance,
-                           kpis, managers, quality, refresh, reports)
+from vitrine.plans import (aggregates, buyers, commerce, corrections, customers, dimensions, facts, forecast, governance,
+                           kpis, layout, managers, quality, refresh, reports)
 from vitrine.plans.schemas import conform
 from vitrine.plans.warehouse import Warehouse
 from vitrine.sources import sinks
@@ -715,6 +715,28 @@ def promotion_performance(spark: SparkSession, folder: str) -> DataFrame:
     return commerce.promotion_performance(facts.priced_sale_lines(w.sources.receipt_lines, w.sources.receipts), w.dim_product)
 
 
+def returning_buyers(spark: SparkSession, folder: str, first: tuple[int, int] = (20250101, 20251231),
+                     second: tuple[int, int] = (20260101, 20261231)) -> DataFrame:
+    """Customers who bought in each of two periods and in both, per store."""
+    stored = buyers.summary_table(session.new_work_dir(spark, "buyer_summaries"))
+    stored.merge(buyers.summaries(warehouse(spark, folder).fact_store_sales))
+    return buyers.returning_buyers(stored.read(spark), first, second)
+
+
+def publish_sales_for_all_reads(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish the sales fact for reads by day, store and product, and report
+    how many of its files each read touches."""
+    root = root or session.new_work_dir(spark, "sales_for_all_reads")
+    return layout.publish_for_all_reads(warehouse(spark, folder).fact_store_sales, root, "fact_store_sales",
+                                        ["sale_date_key", "store_id", "product_id"])
+
+
+def stock_at_sale(spark: SparkSession, folder: str) -> DataFrame:
+    """What the last stock count said of each product when it was sold."""
+    s = SourceTables(spark, folder)
+    return commerce.stock_at_sale(facts.priced_sale_lines(s.receipt_lines, s.receipts), s.stock_levels)
+
+
 def web_delivery_tracking(spark: SparkSession, folder: str) -> DataFrame:
     """How web orders end and how long delivery takes, per store and month."""
     return commerce.delivery_tracking(commerce.order_histories(SourceTables(spark, folder).web_orders))

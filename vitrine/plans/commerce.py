@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions import dates, money
+from vitrine.operators.asof import latest_before
 
 COUNTER_CUSTOMER = 1          # stands for buyers at the till who are not known
 DELIVERED, CANCELLED, PENDING = "livree", "annulee", "en_attente"
@@ -164,3 +165,17 @@ def category_operations(fact_supply: DataFrame, returns: DataFrame, fact_online_
         money.ratio(F.col("days"), F.col("resolved")).alias("avg_resolution_days"),
         count("online_orders"), F.col("online_revenue").cast(money.TOTAL).alias("online_revenue"),
         money.ratio(F.col("fees"), F.col("paid")).alias("avg_delivery_fee"))
+
+
+def stock_at_sale(priced_lines: DataFrame, stock_levels: DataFrame) -> DataFrame:
+    """For every sale line, the last count of its product in its store before
+    the sale, its age in days, and whether it was low (active and at or below
+    its threshold).  Lines without an earlier count have NULLs."""
+    sales = priced_lines.where("amounts_fit").select("sale_line_id", "store_id", "product_id", "sold_at")
+    counts = stock_levels.select("store_id", "product_id", "taken_at", "reading_id", "on_hand", "alert_threshold", "is_active")
+    known = latest_before(sales, counts, ["store_id", "product_id"], "sold_at", "taken_at", "reading_id")
+    low = F.col("reading.is_active") & (F.col("reading.on_hand") <= F.col("reading.alert_threshold"))
+    return known.select(
+        "sale_line_id", "reading.reading_id", "reading.on_hand",
+        F.date_diff(F.col("sold_at").cast("date"), F.col("reading.taken_at").cast("date")).alias("count_age_days"),
+        F.when(F.col("reading").isNotNull(), F.coalesce(low, F.lit(False))).alias("low_stock"))

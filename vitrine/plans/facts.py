@@ -78,7 +78,7 @@ def priced_sale_lines(receipt_lines: DataFrame, receipts: DataFrame,
         rate = F.coalesce(F.col("_rate").cast("decimal(5,4)"), rate)
     return with_amounts(joined, rate).select(
         F.col("id").alias("sale_line_id"), "receipt_id", "product_id", "store_id", "customer_id",
-        "sale_date_key", "quantity", "unit_price", *_AMOUNTS, "payment_method", "amounts_fit")
+        "sale_date_key", "quantity", "unit_price", *_AMOUNTS, "payment_method", "sold_at", "amounts_fit")
 
 
 def fact_from_priced(priced: DataFrame) -> DataFrame:
