@@ -1,7 +1,7 @@
 import pytest
 
 from tests.builders import small_sources
-from vitrine.plans import aggregates, governance
+from vitrine.plans import aggregates, catalogue, governance
 from vitrine.plans.warehouse import Warehouse
 
 
@@ -54,13 +54,30 @@ def test_level1_drops_confidential_columns(spark):
 
 
 def test_kpi_audiences(spark):
-    from vitrine.plans import kpis
     w = Warehouse(small_sources(spark))
-    margin = kpis.gross_margin(w.fact_store_sales)
-    assert governance.kpi_view(margin, 7, "cfo").count() == margin.count() == 3
+    assert catalogue.indicator_for(w, 7, "cfo").count() == 3
     with pytest.raises(PermissionError):
-        governance.kpi_view(margin, 7, "marketing")
-    lead = kpis.lead_time(w.fact_supply)
-    assert governance.kpi_view(lead, 11, "logistics").count() == lead.count()
-    units = kpis.units_sold(w.fact_store_sales)
-    assert {r.store_id for r in governance.kpi_view(units, 3, "store_manager", store_id=2).collect()} == {2}
+        catalogue.indicator_for(w, 7, "marketing")
+    assert catalogue.indicator_for(w, 11, "logistics").count() == catalogue.INDICATORS[11][1](w).count()
+    assert {r.store_id for r in catalogue.indicator_for(w, 3, "store_manager", store_id=2).collect()} == {2}
+
+
+def test_managers_see_indicators_of_their_own_stores(spark):
+    w = Warehouse(small_sources(spark))
+    # Line 16 is of a store outside the dimension, lines 12 and 13 of store 2.
+    country = catalogue.all_for(w, "country_manager", country_code="PU").collect()
+    assert {r.kpi_number for r in country} == {1, 2, 3, 4, 5, 8, 14, 15, 17}
+    revenue = {(r.subject, str(r.period_start)): r.value for r in country if r.kpi_number == 2}
+    assert revenue == {("Pays Un", "2026-06-26"): 300.25, ("Pays Un", "2026-06-27"): -0.25}
+    repairs = {(r.subject, str(r.period_start)): r.value for r in country if r.kpi_number == 15}
+    assert repairs == {("Pays Un", "2026-01-01"): 12.5}
+    store = catalogue.all_for(w, "store_manager", store_id=2).collect()
+    assert {r.subject for r in store if r.kpi_number in (1, 3, 4, 10)} == {"2"}
+    units = {r.subject: r.value for r in catalogue.indicator_for(w, 14, "country_manager", country_code="PU")
+             .selectExpr("brand_name AS subject", "CAST(units_sold AS DOUBLE) AS value").collect() if r.value is not None}
+    assert units == {"Marque X": 2.0, "Marque Y": 1.0}
+    assert catalogue.all_for(w, "country_manager", country_code="??").count() == 0
+    for bad in (lambda: catalogue.indicator_for(w, 2, "country_manager"), lambda: catalogue.indicator_for(w, 2, "nobody"),
+                lambda: catalogue.indicator_for(w, 8, "store_manager", store_id=1)):
+        with pytest.raises(PermissionError):
+            bad()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vitrine import session
 from vitrine.functions.dates import null_sentinel
 from vitrine.operators.rows import top_k_per_group
-from vitrine.plans import (aggregates, buyers, commerce, corrections, customers, dimensions, facts, forecast, governance,
+from vitrine.plans import (aggregates, buyers, catalogue, commerce, corrections, customers, dimensions, facts, forecast, governance,
                            kpis, layout, managers, quality, refresh, reports)
 from vitrine.plans.schemas import conform
 from vitrine.plans.warehouse import Warehouse
@@ -787,24 +787,29 @@ def store_manager_kpis(spark: SparkSession, folder: str, store_id: int = 1) -> D
         facts.return_tickets(own(s.aftersales_returns)), own(w.fact_online_sales, "delivering_store_id"))
 
 
-# --- publications ----------------------------------------------------------
+def kpis_by_role(spark: SparkSession, folder: str, country_code: str | None = None, store_id: int = 1) -> DataFrame:
+    """Every indicator open to the manager of a country (default: store 1's)
+    and of a store, from their own stores' rows."""
+    w = warehouse(spark, folder).staged(session.new_work_dir(spark, "kpi_state"))
+    if country_code is None:
+        row = flagship_country_code(w).first()
+        country_code = row["country_code"] if row else ""
+    return catalogue.all_for(w, "country_manager", country_code=country_code).unionByName(
+        catalogue.all_for(w, "store_manager", store_id=store_id))
 
-CATALOGUE = [
-    kpi_sales_count, kpi_net_revenue, kpi_units_sold, kpi_average_basket, kpi_revenue_growth,
-    kpi_purchase_cost, kpi_gross_margin, kpi_margin_rate, kpi_vat_collected, kpi_stockout_rate,
-    kpi_lead_time, kpi_internal_orders, kpi_fill_rate, kpi_return_rate, kpi_repair_cost,
-    kpi_resolution_days, kpi_online_orders, kpi_online_revenue, kpi_online_share, kpi_delivery_cost,
-]
 
+# --- publications ----------------------------------------------------------
 
 def publish_kpi_catalogue(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """All indicators of the catalogue, published together under ``root`` (a
-    fresh folder by default); returns each table's number of rows."""
+    """All indicators of the catalogue, computed from one state of the data
+    and published together under ``root`` (a fresh folder by default); returns
+    each table's number of rows."""
     root = root or session.new_work_dir(spark, "kpi_catalogue")
-    sinks.publish_tables(spark, root, {kpi.__name__: kpi(spark, folder) for kpi in CATALOGUE})
-    counts = [sinks.read_published(spark, root, kpi.__name__).agg(F.count(F.lit(1)).alias("row_count"))
-              .select(F.lit(n).alias("kpi_number"), F.lit(kpi.__name__).alias("table_name"), "row_count")
-              for n, kpi in enumerate(CATALOGUE, 1)]
+    w = warehouse(spark, folder).staged(session.new_work_dir(spark, "kpi_state"))
+    sinks.publish_tables(spark, root, {name: build(w) for name, build in catalogue.INDICATORS.values()})
+    counts = [sinks.read_published(spark, root, name).agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(number).alias("kpi_number"), F.lit(name).alias("table_name"), "row_count")
+              for number, (name, _) in catalogue.INDICATORS.items()]
     return reduce(DataFrame.union, counts)
 
 

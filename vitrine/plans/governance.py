@@ -102,7 +102,7 @@ KPI_AUDIENCE = {
     6: frozenset(),
     7: frozenset(),
     8: frozenset({"country_manager"}),
-    9: frozenset({"country_manager"}),
+    9: frozenset(),
     10: frozenset({"logistics", "store_manager"}),
     11: frozenset({"logistics"}),
     12: frozenset({"logistics"}),
@@ -117,23 +117,23 @@ KPI_AUDIENCE = {
 }
 
 
-def kpi_view(df: DataFrame, kpi: int, role: str, *, dim_store: DataFrame | None = None,
-             country_code: str | None = None, store_id: int | None = None,
-             store_key: str = "store_id") -> DataFrame:
-    """Indicator ``kpi`` as ``role`` may see it: refused outside its
-    audience, rows limited to the role's scope before any further
-    aggregation, and level-2 columns removed for level-1 roles."""
+def may_see_kpi(kpi: int, role: str) -> bool:
+    """Whether the catalogue opens an indicator to a role."""
     if role not in ROLES:
         raise PermissionError(f"unknown role {role!r}")
-    if role not in _FULL_ACCESS and role not in KPI_AUDIENCE.get(kpi, frozenset()):
-        raise PermissionError(f"KPI {kpi} is not published to {role!r}")
-    r = ROLES[role]
-    if r.scope == "country":
-        if country_code is None or dim_store is None:
-            raise PermissionError("a country manager view needs a country code")
-        df = restrict_to_country(df, dim_store, country_code, store_key)
-    elif r.scope == "store":
+    return role in _FULL_ACCESS or role in KPI_AUDIENCE.get(kpi, frozenset())
+
+
+def own_rows(role: str, dim_store: DataFrame, country_code: str | None = None, store_id: int | None = None):
+    """A function that limits a table to the stores of ``role``, given the
+    column that names the store.  Roles without a scope see every row."""
+    scope = ROLES[role].scope
+    if scope == "country":
+        if country_code is None:
+            raise PermissionError("a country manager needs a country code")
+        return lambda df, key="store_id": restrict_to_country(df, dim_store, country_code, key)
+    if scope == "store":
         if store_id is None:
-            raise PermissionError("a store manager view needs a store id")
-        df = restrict_to_store(df, store_id, store_key)
-    return df if r.level2 else restrict_columns(df)
+            raise PermissionError("a store manager needs a store id")
+        return lambda df, key="store_id": restrict_to_store(df, store_id, key)
+    return lambda df, key="store_id": df

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.joins import broadcast_if_bounded
 from vitrine.plans import dimensions, facts
+from vitrine.sources import sinks
 from vitrine.sources.raw import SourceTables
 
 
@@ -30,6 +31,7 @@ class Warehouse:
         self.sources = sources
         self.spark = sources.spark
         self.calendar = calendar
+        self._given: dict[str, DataFrame] = {}
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -74,6 +76,22 @@ class Warehouse:
     def fact_online_sales(self) -> DataFrame:
         return facts.build_fact_online_sales(self.sources.web_orders)
 
+    def replaced(self, **tables: DataFrame) -> "Warehouse":
+        """A copy in which the given tables take the place of computed ones."""
+        copy = Warehouse(self.sources, self.calendar)
+        for name, table in {**self._given, **tables}.items():
+            # A value in the instance comes before the cached property.
+            copy.__dict__[name] = copy._given[name] = table
+        return copy
+
+    def staged(self, folder: str) -> "Warehouse":
+        """A copy whose dimensions and facts are written to ``folder`` once, so
+        that everything computed from it sees one state of the sources."""
+        names = ["dim_product", "dim_store", "fact_store_sales", "fact_supply", "returns", "fact_online_sales"]
+        sinks.write_all({f"{folder}/{name}": getattr(self, name) for name in names})
+        stored = {name: self.spark.read.parquet(f"{folder}/{name}") for name in names}
+        return self.replaced(**{name: broadcast_if_bounded(df, df) if name.startswith("dim") else df for name, df in stored.items()})
+
     def tables(self, numbered: bool = True) -> dict[str, DataFrame]:
         """The eight star-schema tables by name.  Checks that do not look at
         the numbers of returns take any unique ones (``numbered=False``)."""
