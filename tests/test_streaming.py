@@ -111,3 +111,19 @@ def test_an_order_counts_once_per_window_when_its_event_repeats_later(spark, wor
                           event(3, 2, T(2026, 3, 1, 10), "commandee")])
     oo.run_to_log(oo.live_order_counts(oo.read_events(spark, landing, 1)), log, ck)
     assert [r.online_orders for r in oo.read_live_order_counts(spark, log).collect()] == [2]
+
+
+def test_overdue_orders_join_and_leave_the_list(spark, work_dir):
+    landing, table, ck = f"{work_dir}/in", oo.progress_table(f"{work_dir}/table"), f"{work_dir}/ck"
+
+    def overdue(*rows):
+        land(spark, landing, list(rows))
+        oo.run_to_table(oo.order_progress(oo.read_events(spark, landing, 1)), table, ck)
+        return sorted((r.online_order_id, r.due_at, r.delivery_status) for r in oo.overdue_orders(table.read(spark)).collect())
+
+    assert overdue(event(1, 1, T(2026, 3, 1, 10), "commandee"), event(2, 2, T(2026, 3, 8, 10), "commandee")) == []
+    # Only another order's event moves the time past the due date of order 1.
+    late = overdue(event(3, 3, T(2026, 3, 8, 10, 1), "commandee"), event(3, 3, T(2026, 3, 8, 10, 1), "commandee"))
+    assert late == [(1, T(2026, 3, 8, 10), "commandee")]
+    # A delivery that is reported late withdraws it, even behind a later event.
+    assert overdue(event(5, 1, T(2026, 3, 9), "expediee"), event(4, 1, T(2026, 3, 7), "LIVREE")) == []

@@ -622,6 +622,15 @@ def upsert_online_order_status(spark: SparkSession, landing: str, files_per_batc
     return oo.status_table(f"{work}/table").read(spark)
 
 
+def overdue_web_orders(spark: SparkSession, landing: str, days: int = 7, files_per_batch: int | None = 1,
+                       state_partitions: int | None = None) -> DataFrame:
+    """Web orders neither delivered nor cancelled within ``days``, from the event stream."""
+    work = session.new_work_dir(spark, "overdue_web_orders")
+    events = oo.read_events(_stream_session(spark, state_partitions), landing, files_per_batch)
+    oo.run_to_table(oo.order_progress(events), oo.progress_table(f"{work}/table"), f"{work}/checkpoint")
+    return oo.overdue_orders(oo.progress_table(f"{work}/table").read(spark), days)
+
+
 def store_revenue_live(spark: SparkSession, lines_landing: str, receipts_landing: str, files_per_batch: int | None = 1,
                        state_partitions: int | None = None) -> DataFrame:
     """Store revenue per day from receipts and lines that arrive as two streams."""

@@ -1,6 +1,6 @@
 """Web order events as a stream.
 
-Events arrive as files in a landing folder, in arrival order.  Three jobs
+Events arrive as files in a landing folder, in arrival order.  Four jobs
 read them:
 
 * live order counts (KPI 17 in real time): distinct orders per day of their
@@ -9,10 +9,11 @@ read them:
 * live web revenue (KPI 18): per delivering store and order day, each order
   once on the day of its earliest event, with no lateness limit;
 * order status upsert: each order's latest state, never rolled back by late
-  or repeated events.
+  or repeated events;
+* overdue orders: those neither delivered nor cancelled in time.
 
 Each job keeps its progress and state in a checkpoint folder.  The first two
-write micro-batches to an idempotent log, the last one merges them into its
+write micro-batches to an idempotent log, the others merge them into a
 stored table, so a restart resumes without loss or double counting.
 """
 
@@ -137,3 +138,36 @@ def run_to_table(stream: DataFrame, table: MergedTable, checkpoint: str, availab
     """Start ``stream`` in update mode merging each micro-batch into ``table``.
     A batch repeated after a stop replaces the same rows again."""
     return started(stream, "update", lambda batch, batch_id: table.merge(batch), checkpoint, available_now, processing_time)
+
+
+TRACKED_SCHEMA = ("online_order_id bigint, ordered_at timestamp_ntz, last_event_time timestamp_ntz, "
+                  "delivering_store_id bigint, delivery_status string, closed boolean")
+CLOSING = ("livree", "annulee")
+
+
+def order_progress(events: DataFrame) -> DataFrame:
+    """Per order: when it was placed, its latest state, and whether it was ever
+    delivered or cancelled (update mode, no lateness limit).  Repeated events
+    and their order change nothing."""
+    latest = F.max(F.struct("event_time", "event_id", "delivering_store_id", "delivery_status"))
+    return (events.groupBy("order_id")
+            .agg(F.min("event_time").alias("ordered_at"), latest.alias("_l"),
+                 F.max(F.lower("delivery_status").isin(*CLOSING)).alias("closed"))
+            .select(F.col("order_id").alias("online_order_id"), "ordered_at", F.col("_l.event_time").alias("last_event_time"),
+                    F.col("_l.delivering_store_id").alias("delivering_store_id"),
+                    F.col("_l.delivery_status").alias("delivery_status"), "closed"))
+
+
+def progress_table(path: str, orders_per_bucket: int = 1_000_000) -> MergedTable:
+    """The stored progress of every order."""
+    return MergedTable(path, TRACKED_SCHEMA, ["online_order_id"], F.floor(F.col("online_order_id") / orders_per_bucket))
+
+
+def overdue_orders(progress: DataFrame, days: int = 7) -> DataFrame:
+    """Orders neither delivered nor cancelled that were due before the latest
+    event of the stream.  An order joins the list as others' events move the
+    time on, without one of its own, and leaves it when it is closed late."""
+    now = progress.agg(F.max("last_event_time")).first()[0]
+    due = F.col("ordered_at") + F.expr(f"INTERVAL {24 * int(days)} HOURS")
+    return (progress.where(~F.col("closed")).withColumn("due_at", due).where(F.col("due_at") < F.lit(now).cast("timestamp_ntz"))
+            .select("online_order_id", "delivering_store_id", "ordered_at", "due_at", "delivery_status"))
