@@ -48,3 +48,15 @@ def test_date_cutoff_split(spark):
                                  "store_id bigint, sale_date_key int, previous_units bigint, units_sold bigint")
     got = {r.sale_date_key: r.is_test for r in forecast.demand_split_by_date(rows, 20260201).collect()}
     assert got == {20260101: False, 20260301: True}
+
+
+def test_each_store_has_its_own_line(spark):
+    # Store 1 sells twice the previous units and one more; store 2 has too few
+    # rows for a line and store 3 always the same units before.
+    rows = [(1, k, k, 2 * k + 1, k % 5 == 0) for k in range(30)] + [(2, k, k, k, False) for k in range(9)] + [(3, k, 4, k, k == 0) for k in range(20)]
+    split = spark.createDataFrame(rows, "store_id long, sale_date_key int, previous_units long, units_sold long, is_test boolean")
+    models = forecast.fit_store_models(split)
+    got = {r.store_id: r for r in forecast.compare_store_models(models, split.where("is_test"), None).collect()}
+    assert (got[1].train_rows, got[1].test_rows) == (24, 6)
+    assert abs(got[1].intercept - 1) < 1e-9 and abs(got[1].coef_previous - 2) < 1e-9 and got[1].store_mse < 1e-9
+    assert all(got[k][c] is None for k in (2, 3) for c in ("intercept", "coef_previous", "store_mse", "shared_mse"))

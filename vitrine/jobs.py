@@ -764,6 +764,17 @@ def category_operations_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return commerce.category_operations(w.fact_supply, w.returns, w.fact_online_sales, w.dim_product)
 
 
+def store_demand_models(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """A demand model for each store beside the shared one, both tested on
+    held-out days; the models are saved as a table under ``path``."""
+    split = _written(spark, "demand_split", forecast.demand_split(forecast.demand_features(_daily(spark, folder))))
+    path = path or session.new_work_dir(spark, "store_demand_models")
+    sinks.replace_table(forecast.fit_store_models(split), path)
+    train, test = split.where("not is_test"), split.where("is_test")
+    shared = forecast.predict_demand(forecast.fit_demand_model(train), test) if forecast.has_rows(train) else None
+    return forecast.compare_store_models(spark.read.parquet(path), test, shared)
+
+
 def demand_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """The demand model tested on each year after training on those before."""
     return forecast.backtest(_written(spark, "demand_features", demand_features(spark, folder)))

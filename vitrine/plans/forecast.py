@@ -97,6 +97,30 @@ def evaluate_demand(predictions: DataFrame, train_rows: int) -> DataFrame:
         (F.lit(1.0) - F.try_divide(F.col("sse"), F.col("var") * F.col("n"))).alias("r2"))
 
 
+def fit_store_models(split: DataFrame) -> DataFrame:
+    """A line from previous to present units for every store, fitted to its
+    training rows by least squares.  All stores are fitted in one aggregation
+    of sums; one with under MIN_ROWS training rows, or the same previous
+    units in all of them, has no line (NULLs)."""
+    x, y = (F.when(~F.col("is_test"), F.col(c)).cast("double") for c in ("previous_units", "units_sold"))
+    fitted = (F.count(x) >= MIN_ROWS) & (F.min(x) < F.max(x))
+    return split.groupBy("store_id").agg(
+        F.count(x).alias("train_rows"), F.count_if("is_test").alias("test_rows"),
+        F.when(fitted, F.regr_intercept(y, x)).alias("intercept"), F.when(fitted, F.regr_slope(y, x)).alias("coef_previous"))
+
+
+def compare_store_models(models: DataFrame, test: DataFrame, shared: DataFrame | None) -> DataFrame:
+    """``models`` with the mean squared error of each on its store's test
+    rows, and that of the ``shared`` model's predictions."""
+    off = lambda guess: F.avg(F.pow(F.col("units_sold") - guess, 2))
+    guess = F.col("intercept") + F.col("coef_previous") * F.col("previous_units")
+    own = test.join(models, "store_id").groupBy("store_id").agg(off(guess).alias("store_mse"))
+    scored = models.join(own, "store_id", "left")
+    if shared is None:
+        return scored.withColumn("shared_mse", F.lit(None).cast("double"))
+    return scored.join(shared.groupBy("store_id").agg(off(F.col("prediction")).alias("shared_mse")), "store_id", "left")
+
+
 def backtest(features: DataFrame) -> DataFrame:
     """Per calendar year, the model fitted on all earlier years' rows tested
     on that year's, beside a forecast that repeats the previous units.
