@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from vitrine import session
 from vitrine.functions.dates import null_sentinel
 from vitrine.operators.rows import top_k_per_group
-from vitrine.plans import (aggregates, buyers, catalogue, commerce, corrections, customers, dimensions, facts, forecast, governance,
-                           kpis, layout, managers, quality, refresh, reports)
+from vitrine.plans import (aggregates, buyers, catalogue, commerce, corrections, customer_groups as grouping, customers, dimensions,
+                           facts, forecast, governance, kpis, layout, managers, product_forecast, quality, refresh, reports)
 from vitrine.plans.schemas import conform
 from vitrine.plans.warehouse import Warehouse
 from vitrine.sources import sinks
@@ -706,6 +706,26 @@ def _written(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def customer_groups(spark: SparkSession, folder: str, groups: int = 5, path: str | None = None) -> DataFrame:
+    """Groups of similar customers found in the data; their means are saved
+    under ``path``, so that new customers can be assigned later."""
+    rows = _written(spark, "customer_measures", customer_recency_frequency_spend(spark, folder))
+    path = path or session.new_work_dir(spark, "customer_groups")
+    sinks.replace_table(grouping.find_groups(rows, groups), path)
+    return grouping.assign_groups(rows, spark.read.parquet(path))
+
+
+def product_demand_forecast(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Units each store is expected to sell of each product next month, and
+    what the same method forecast for the last twelve; the fitted weights are
+    saved under ``path``."""
+    monthly = _written(spark, "monthly_units", product_forecast.monthly_units(warehouse(spark, folder).fact_store_sales))
+    rows = _written(spark, "forecast_inputs", product_forecast.examples(monthly))
+    path = path or session.new_work_dir(spark, "product_forecast")
+    sinks.replace_table(product_forecast.fit_blends(rows), path)
+    return product_forecast.forecast_units(rows, spark.read.parquet(path))
+
+
 def customer_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Customers by month of first purchase: how many buy again, and when."""
     return commerce.retention_cohorts(warehouse(spark, folder).fact_store_sales)
