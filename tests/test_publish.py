@@ -87,3 +87,19 @@ def test_refresh_quarantine_matches_issues_and_staging_is_removed(spark, work_di
               for r in spark.read.parquet(f"{base}/reports/validation").collect()}
     assert ("overflow", "fact_store_sales", "net_amount") in report
     assert ("foreign_key", "fact_store_sales", "store_id") in report
+
+
+def test_queries_read_the_live_tables(spark, work_dir):
+    days = lambda n: spark.range(n).withColumnRenamed("id", "day")
+    sinks.publish_tables(spark, work_dir, {"days": days(3), "others": days(9)})
+    sinks.publish_tables(spark, work_dir, {"days": days(5)})
+    assert sinks.read_query(spark, work_dir, "SELECT count(*) FROM days JOIN others USING (day)").first()[0] == 5
+    assert not spark.catalog.tableExists("days")
+
+
+def test_refreshed_facts_are_sorted_for_their_reads(spark, work_dir):
+    refresh.refresh_warehouse(Warehouse(small_sources(spark)), work_dir).collect()
+    for name, by in refresh.READ_ORDER.items():
+        files = (sinks.read_published(spark, work_dir, name).select("_metadata.file_name", *by)
+                 .groupBy("file_name").agg({by[0]: "min"}).orderBy("file_name").collect())
+        assert [r[1] for r in files] == sorted(r[1] for r in files)

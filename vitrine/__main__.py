@@ -1,10 +1,11 @@
-"""Command line: list the jobs, or run one and show or write its result.
+"""Command line: list the jobs, run one, or query a published warehouse.
 
     python -m vitrine list
     python -m vitrine run kpi_net_revenue /data/extracts --show 20
     python -m vitrine run refresh_warehouse /data/extracts \\
         --checkpoint-dir /shared/vitrine-work
     python -m vitrine run store_daily_performance /data/extracts --output /out/store_daily
+    python -m vitrine query /shared/warehouse "SELECT count(*) FROM fact_store_sales"
 """
 
 from __future__ import annotations
@@ -37,10 +38,14 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("folder", help="folder holding one <table>.parquet per extract "
                                     "(the landing folder for stream jobs)")
-    run.add_argument("--output", help="write the result as Parquet here")
-    run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
-    run.add_argument("--master", help="Spark master, e.g. local[8]")
     run.add_argument("--checkpoint-dir", help="shared folder for job outputs and checkpoints")
+    query = sub.add_parser("query", help="run SQL over the live tables of a published warehouse")
+    query.add_argument("root", help="folder that the warehouse was published under")
+    query.add_argument("sql")
+    for command in (run, query):
+        command.add_argument("--output", help="write the result as Parquet here")
+        command.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+        command.add_argument("--master", help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
 
     names = job_names()
@@ -48,17 +53,22 @@ def main(argv: list[str] | None = None) -> int:
         for name, doc in sorted(names.items()):
             print(f"{name:36s} {doc}")
         return 0
-    if args.job not in names:
+    if args.command == "run" and args.job not in names:
         print(f"unknown job {args.job!r}; see 'python -m vitrine list'", file=sys.stderr)
         return 2
 
     from vitrine import jobs
     from vitrine.session import create_session
-    conf = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else {}
-    spark = create_session(f"vitrine-{args.job}", args.master, conf)
-    if args.checkpoint_dir:
-        spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
-    result = getattr(jobs, args.job)(spark, args.folder)
+    from vitrine.sources.sinks import read_query
+    if args.command == "query":
+        spark = create_session("vitrine-query", args.master)
+        result = read_query(spark, args.root, args.sql)
+    else:
+        conf = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else {}
+        spark = create_session(f"vitrine-{args.job}", args.master, conf)
+        if args.checkpoint_dir:
+            spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
+        result = getattr(jobs, args.job)(spark, args.folder)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

@@ -853,14 +853,6 @@ def publish_kpi_catalogue(spark: SparkSession, folder: str, root: str | None = N
     return reduce(DataFrame.union, counts)
 
 
-# Facts and the columns that they are mostly read by.
-READ_ORDER = {
-    "fact_store_sales": ["sale_date_key", "store_id"],
-    "fact_supply": ["order_date_key"],
-    "fact_returns": ["product_id"],
-}
-
-
 def publish_sorted_facts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The sales, supply and returns facts, each sorted for its usual reads
     and published together under ``root`` (a fresh folder by default);
@@ -868,9 +860,9 @@ def publish_sorted_facts(spark: SparkSession, folder: str, root: str | None = No
     root = root or session.new_work_dir(spark, "sorted_facts")
     w = warehouse(spark, folder)
     sinks.publish_tables(spark, root, {
-        name: conform(getattr(w, name), name).orderBy(*by) for name, by in READ_ORDER.items()})
+        name: refresh.in_read_order(conform(getattr(w, name), name), name) for name in refresh.READ_ORDER})
     ranges = [sinks.read_published(spark, root, name).agg(
                   F.count(F.lit(1)).alias("row_count"), F.min(by[0]).cast("bigint").alias("first_key"), F.max(by[0]).cast("bigint").alias("last_key"))
               .select(F.lit(name).alias("table_name"), "row_count", "first_key", "last_key")
-              for name, by in READ_ORDER.items()]
+              for name, by in refresh.READ_ORDER.items()]
     return reduce(DataFrame.union, ranges)

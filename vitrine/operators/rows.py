@@ -10,11 +10,6 @@ from vitrine.session import new_work_dir
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in 33 bits
 
 
-def select_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Keep, order and rename columns: ``{source: target}`` in output order."""
-    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
-
-
 def drill_across(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Line up measures of two facts already aggregated at the same grain:
     a full outer join on the shared keys, so a key present on one side

@@ -85,12 +85,6 @@ def role_view(df: DataFrame, table_name: str, role: str, *, dim_store: DataFrame
     return df if r.level2 else restrict_columns(df)
 
 
-def minimize_customer(df: DataFrame) -> DataFrame:
-    """Keep only customer identity, e-mail and geography."""
-    keep = ["customer_id", "full_name", "email", "city_name", "country_name"]
-    return df.select(*[c for c in keep if c in df.columns])
-
-
 # Audience of each catalogue indicator: the roles it is published to.
 # Roles with full access (analysts, data scientists, leadership, finance)
 # see every indicator; row scopes still apply to country and store managers.

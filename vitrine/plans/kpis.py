@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions import dates, money
-from vitrine.operators.rows import latest_by
+from vitrine.operators.rows import drill_across, latest_by
 from vitrine.plans.aggregates import with_store_geography
 
 
@@ -199,7 +199,7 @@ def return_rate(fact_returns: DataFrame, fact_store_sales: DataFrame, dim_produc
                              dim_product, returned_p, name, "units_returned")
     sold = _brand_totals(fact_store_sales, "sale_date_key", "quantity",
                          dim_product, sold_p, name, "units_sold")
-    return (returned.join(sold, ["brand_name", name], "full")
+    return (drill_across(returned, sold, ["brand_name", name])
             .select("brand_name", name,
                     F.coalesce(F.col("units_returned"), F.lit(0)).cast("bigint").alias("units_returned"),
                     "units_sold",
@@ -214,7 +214,7 @@ def return_rate_by_product(returns: DataFrame, fact_store_sales: DataFrame) -> D
     sold = (fact_store_sales.groupBy("product_id", _month("sale_date_key").alias("month_start"))
             .agg(F.sum("quantity").alias("units_sold")))
     units = F.coalesce(F.col("units_returned"), F.lit(0)).cast("bigint")
-    return (returned.join(sold, ["product_id", "month_start"], "full")
+    return (drill_across(returned, sold, ["product_id", "month_start"])
             .select("product_id", "month_start", units.alias("units_returned"), "units_sold",
                     money.percent(units, F.col("units_sold")).alias("return_rate")))
 

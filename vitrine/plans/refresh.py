@@ -70,6 +70,20 @@ def validation_report(tables: dict[str, DataFrame], priced_lines: DataFrame) ->
     return union_all([fk.select(*cols), nn.select(*cols), bounds.select(*cols)])
 
 
+# Facts and the columns that they are mostly read by; the last one is unique,
+# so that the rows of a busy day or a best-selling product spread over tasks.
+READ_ORDER = {
+    "fact_store_sales": ["sale_date_key", "store_id", "sale_line_id"],
+    "fact_supply": ["order_date_key", "order_line_id"],
+    "fact_returns": ["product_id", "return_line_id"],
+}
+
+
+def in_read_order(table: DataFrame, name: str) -> DataFrame:
+    """``table`` sorted for its usual reads, which then skip most row groups."""
+    return table.orderBy(*READ_ORDER[name]) if name in READ_ORDER else table
+
+
 def refresh_warehouse(warehouse: Warehouse, root: str, strict: bool = False) -> DataFrame:
     """Rebuild, validate and publish the warehouse under ``root``; returns
     the row count of every published table.
@@ -88,7 +102,7 @@ def refresh_warehouse(warehouse: Warehouse, root: str, strict: bool = False) ->
 
     tables = {name: df for name, df in warehouse.tables().items() if name != "fact_store_sales"}
     tables["fact_store_sales"] = quality.fact_from_checked(checked)
-    outputs = {f"{base}/{name}": conform(df, name) for name, df in tables.items()}
+    outputs = {f"{base}/{name}": in_read_order(conform(df, name), name) for name, df in tables.items()}
     outputs[f"{base}/reports/quarantine"] = quality.issues_from_checked(checked, raw_columns)
     sinks.write_all(outputs)
     written = {name: spark.read.parquet(f"{base}/{name}") for name in tables}

@@ -43,16 +43,6 @@ def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str,
     return reader.load()
 
 
-def read_query(spark: SparkSession, url: str, query: str,
-               properties: dict[str, str] | None = None) -> DataFrame:
-    """Read the result of a query run by a relational source, so its own
-    engine filters and aggregates before rows travel."""
-    reader = spark.read.format("jdbc").option("url", url).option("query", query)
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
-    return reader.load()
-
-
 class SourceTables:
     """Lazy access to the operational extracts held in one folder.
 

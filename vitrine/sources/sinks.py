@@ -19,6 +19,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.session import new_work_dir
+
 
 def replace_table(df: DataFrame, path: str) -> None:
     """Write ``df`` to ``path``, replacing what was there."""
@@ -48,20 +50,22 @@ def insert_missing(spark: SparkSession, incoming: DataFrame, path: str,
     anti-join sees the rows the first run committed.  Only stored keys
     within the incoming batch's range of the first key are compared; that
     range is pushed into the Parquet scan, so row groups of older keys are
-    skipped.  Returns the stored table after the load, read back.
+    skipped.  The batch is computed once: it is written to a work folder
+    for the comparison.  Returns the stored table after the load, read back.
     """
-    batch = incoming.dropDuplicates(keys)
+    new_rows = incoming.dropDuplicates(keys)
     existing = try_read(spark, path)
-    if existing is None:
-        new_rows = batch
-    else:
+    if existing is not None:
+        staged = new_work_dir(spark, "incoming_batch")
+        replace_table(new_rows, staged)
+        batch = spark.read.schema(new_rows.schema).parquet(staged)
         first = keys[0]
         low, high = batch.agg(F.min(first), F.max(first)).first()
         if low is None:
             return existing
         candidates = existing.select(*keys).where(F.col(first).between(low, high))
         new_rows = batch.join(candidates, keys, "left_anti")
-    new_rows.write.mode("append").parquet(path)
+    append_table(new_rows, path)
     return spark.read.parquet(path)
 
 
@@ -171,3 +175,15 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     if version is None:
         raise FileNotFoundError(f"no published version of {name!r} under {root}")
     return spark.read.parquet(f"{root.rstrip('/')}/versions/{version}/{name}")
+
+
+def read_query(spark: SparkSession, root: str, sql: str) -> DataFrame:
+    """The result of ``sql`` over the live tables published under ``root``,
+    by their names.  The tables are views of a session of their own, so they
+    hide none of the caller's."""
+    log = try_read(spark, f"{root.rstrip('/')}/{_LOG}")
+    names = [] if log is None else [r[0] for r in log.select(F.explode(F.split("tables", ","))).distinct().collect()]
+    own = spark.newSession()
+    for name in names:
+        read_published(own, root, name).createOrReplaceTempView(name)
+    return own.sql(sql)
