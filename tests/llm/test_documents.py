@@ -103,12 +103,36 @@ def test_leaks_survive_replaced_words(spark, documents):
     assert leaks[2][0].n_same == 28
 
 
-def test_leaks_are_found_in_every_block_of_items(spark, documents, monkeypatch):
-    monkeypatch.setattr(contamination, "BLOCK_BYTES", 300)
-    items = [(k, prose(50 + k, 20)) for k in range(12)]
-    docs = documents(*[(k, text) for k, text in items])
-    found = contamination.with_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
-    assert all([x.item_id for x in r.leaks] == [str(r.doc_id)] for r in found.select("row.doc_id", "leaks").collect())
+@pytest.mark.parametrize("broadcast", [200_000, 0])
+def test_leaks_match_brute_force_at_every_length(spark, documents, monkeypatch, broadcast):
+    monkeypatch.setattr(contamination, "BROADCAST_LEAKS", broadcast)
+    rng = random.Random(9)
+    items = [(n, prose(500 + n, n)) for n in (*range(1, 16), 40)] + [(99, None), (98, ""), (97, "w1 " * 30)]
+    rows = [(1, None), (2, ""), (3, "w1 " * 50), (4, items[1][1].upper())]
+    for k in range(300):
+        words = items[rng.randrange(16)][1].split()
+        for _ in range(rng.randrange(4)):
+            words[rng.randrange(len(words))] = "other"
+        rows.append((10 + k, " ".join([prose(k, rng.randrange(30)), *words[rng.randrange(3):], prose(900 + k, rng.randrange(30))])))
+    rows += rows[-40:]
+
+    def leaks(text, item):
+        a, b = (text or "").lower().split(), (item or "").lower().split()
+        need = min(10, len(b))
+        return need >= 4 and any(sum(x == y for x, y in zip(a[i:i + need], b[j:j + need])) >= 0.8 * need
+                   for i in range(len(a) - need + 1) for j in range(len(b) - need + 1))
+
+    expected = sorted((i, str([str(n) for n, item in sorted(items, key=lambda x: str(x[0])) if leaks(t, item)])) for i, t in rows)
+    bench = spark.createDataFrame(items + items[:5], "item_id long, text string")
+    found = contamination.with_leaks(documents(*rows), bench).select("row.doc_id", "leaks").collect()
+    assert sorted((r.doc_id, str(sorted({x.item_id for x in r.leaks}))) for r in found) == expected
+    assert sum(len(r.leaks) > 0 for r in found) > 100
+
+
+def test_leaks_of_empty_tables(spark, documents):
+    bench = spark.createDataFrame([(1, prose(1, 20))], "item_id long, text string")
+    assert contamination.with_leaks(documents(), bench).collect() == []
+    assert [r.leaks for r in contamination.with_leaks(documents((1, prose(1, 20))), bench.limit(0)).collect()] == [[]]
 
 
 def test_limits_change_little_with_a_few_more_documents(spark):
