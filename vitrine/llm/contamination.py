@@ -118,7 +118,7 @@ def _filter(items: DataFrame) -> tuple[np.ndarray, int]:
     """One bit for each leading part that a seed of ``items`` has, and how
     many bits such a part has.  Its size is bounded, whatever the benchmark's."""
     n = items.agg(F.sum(F.size("seeds"))).first()[0] or 0
-    bits = min(MOST_FILTER_BITS, max(16, n.bit_length() + 5))
+    bits = min(MOST_FILTER_BITS, max(16, n.bit_length() + 9))
     slot = items.select(F.explode("seeds.seed").alias("seed")).select(F.shiftrightunsigned("seed", 64 - bits).alias("slot"))
     known = np.zeros(1 << bits - 3, np.uint8)
     rows = slot.groupBy(F.shiftright("slot", 15).alias("block")).agg(F.bitmap_construct_agg(F.col("slot") % 32768).alias("bits"))
