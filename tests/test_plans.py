@@ -1,6 +1,8 @@
 """Physical plans of the main jobs: pruned scans, no Python or Cartesian
 operators, no unpartitioned window over a fact."""
 
+import re
+
 import pytest
 
 from tests.conftest import sample
@@ -41,3 +43,12 @@ def test_no_single_partition_exchange(spark, name):
     df = getattr(jobs, name)(spark, sample("sf0.001"))
     df.write.format("noop").mode("overwrite").save()
     assert "SinglePartition" not in plan_text(df)
+
+
+def grouped_by(df, key):
+    """Whether a step groups rows by ``key``, and so holds them a second time."""
+    return re.search(rf"Aggregate\(keys?=\[[^\]]*\b{key}#", plan_text(df)) is not None
+
+
+def test_sale_lines_are_held_once_for_the_receipt_join(spark):
+    assert not grouped_by(jobs.top_products_by_country(spark, sample("sf0.001")), "receipt_id")

@@ -24,6 +24,22 @@ def distinct_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.dropDuplicates(keys)
 
 
+def distinct_for_join(df: DataFrame, join_key: str, key: str) -> DataFrame:
+    """Keep one row per ``key`` of an extract that is joined on ``join_key``
+    next; rows with an equal key are copies, so they agree on both.
+
+    The rows are shuffled and sorted once, by ``join_key``, and copies are
+    left out as they pass.  The join reads them in that order, so a task holds
+    its rows in one sort, not in a hash table or a second sort as well.
+    Streams are not sorted; theirs are told apart by the keys seen so far.
+    """
+    if df.isStreaming:
+        return distinct_by_key(df, [key])
+    copies = Window.partitionBy(*dict.fromkeys([join_key, key])).orderBy(key)
+    dealt = df if join_key == key else df.repartition(join_key)
+    return dealt.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
+
+
 def latest_by(df: DataFrame, keys: list[str], order_cols: list[str],
               value_cols: list[str]) -> DataFrame:
     """One row per key holding the values of its latest row.

@@ -1,9 +1,8 @@
 """Facts: store sales, supply, after-sales returns and online sales.
 
 Extract rows that share an id are copies, so each extract is reduced to one
-row per id before it is joined.  The dedupe is an aggregation that is
-partial on the map side, and its output is already hash-partitioned on the
-id, so the join to the header reuses that partitioning for the header side.
+row per id before it is joined.  Lines and headers leave that step shuffled
+and sorted for the join between them.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions import dates, money
-from vitrine.operators.rows import dense_sequence_ids, distinct_by_key
+from vitrine.operators.rows import dense_sequence_ids, distinct_by_key, distinct_for_join
 
 # Payment method written when the receipt extract has no such column (cash).
 DEFAULT_PAYMENT_METHOD = "Espèces"
@@ -54,7 +53,7 @@ def with_amounts(lines: DataFrame, rate: Column | None = None) -> DataFrame:
 
 def sale_headers(receipts: DataFrame) -> DataFrame:
     """One row per receipt with the fields its lines inherit."""
-    return distinct_by_key(receipts, ["id"]).select(
+    return distinct_for_join(receipts, "id", "id").select(
         F.col("id").alias("receipt_id"), "store_id", "customer_id",
         F.col("created_at").alias("sold_at"),
         _payment_method(receipts).alias("payment_method"))
@@ -68,9 +67,12 @@ def priced_sale_lines(receipt_lines: DataFrame, receipts: DataFrame,
 
     VAT is ``vat_rate`` on every line unless ``store_vat_rates`` (store_id,
     vat_rate) gives a rate for the selling store (see ``store_vat_rates``)."""
-    # Copies of a line name the same receipt, so the join's shuffle by receipt
-    # also brings them together.
-    joined = distinct_by_key(receipt_lines.join(sale_headers(receipts), "receipt_id"), ["receipt_id", "id"])
+    headers = sale_headers(receipts)
+    if receipt_lines.isStreaming:
+        # In this order, which the state of running streams follows.
+        joined = distinct_by_key(receipt_lines.join(headers, "receipt_id"), ["receipt_id", "id"])
+    else:
+        joined = distinct_for_join(receipt_lines, "receipt_id", "id").join(headers, "receipt_id")
     rate = F.lit(vat_rate).cast("decimal(5,4)")
     if store_vat_rates is not None:
         joined = joined.join(store_vat_rates.select("store_id", F.col("vat_rate").alias("_rate")),
