@@ -7,6 +7,7 @@ import pytest
 
 from tests.conftest import sample
 from vitrine import jobs
+from vitrine.plans import quality
 
 
 def plan_text(df):
@@ -52,3 +53,7 @@ def grouped_by(df, key):
 
 def test_sale_lines_are_held_once_for_the_receipt_join(spark):
     assert not grouped_by(jobs.top_products_by_country(spark, sample("sf0.001")), "receipt_id")
+
+
+def test_checked_lines_are_held_once_for_the_receipt_join(spark):
+    assert not grouped_by(quality.sale_line_issues(jobs.warehouse(spark, sample("sf0.001"))), "receipt_id")

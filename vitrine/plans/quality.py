@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from vitrine.functions import money
 from vitrine.operators.checks import (duplicate_keys, null_counts, orphan_keys_by_column,
                                       too_long, union_all)
+from vitrine.operators.rows import distinct_for_join
 from vitrine.plans import facts
 from vitrine.plans.warehouse import Warehouse
 
@@ -134,7 +135,7 @@ def checked_sale_lines(warehouse: Warehouse) -> DataFrame:
     # customer's many lines never meet in one shuffle partition.
     headers = (facts.sale_headers(s.receipts).withColumn("has_receipt", F.lit(True))
                .join(stores, "store_id", "left").join(customers, "customer_id", "left"))
-    looked_up = (s.receipt_lines.join(headers, "receipt_id", "left").dropDuplicates(["receipt_id", "id"])
+    looked_up = (distinct_for_join(s.receipt_lines, "receipt_id", "id").join(headers, "receipt_id", "left")
                  .join(products, "product_id", "left")
                  .withColumn("has_receipt", F.coalesce(F.col("has_receipt"), F.lit(False))))
     priced = facts.with_amounts(looked_up)
