@@ -57,3 +57,7 @@ def test_sale_lines_are_held_once_for_the_receipt_join(spark):
 
 def test_checked_lines_are_held_once_for_the_receipt_join(spark):
     assert not grouped_by(quality.sale_line_issues(jobs.warehouse(spark, sample("sf0.001"))), "receipt_id")
+
+
+def test_purchase_lines_are_held_once_for_the_order_join(spark):
+    assert not grouped_by(jobs.replenishment_plan(spark, sample("sf0.001")), r"order_id#\d+L, id")

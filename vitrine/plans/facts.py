@@ -130,7 +130,7 @@ def supply_lines(purchase_lines: DataFrame, purchase_orders: DataFrame,
     receipt date, received quantity and lead time of orders in any other
     status are NULL."""
     parse = parse or (lambda c: c)
-    orders = distinct_by_key(purchase_orders, ["id"]).select(
+    orders = distinct_for_join(purchase_orders, "id", "id").select(
         F.col("id").alias("order_id"), "store_id", "center_id",
         F.col("status").alias("order_status"),
         parse(F.col("created_at")).alias("ordered_at"),
@@ -141,8 +141,7 @@ def supply_lines(purchase_lines: DataFrame, purchase_orders: DataFrame,
         was_received = F.lower(F.col("order_status")).isin([x.lower() for x in received_statuses])
         orders = orders.withColumn("received_at", F.when(was_received, F.col("received_at")))
         received = F.when(was_received, received)
-    # One shuffle by order serves the join and the removal of copies.
-    return distinct_by_key(purchase_lines.join(orders, "order_id"), ["order_id", "id"]).select(
+    return distinct_for_join(purchase_lines, "order_id", "id").join(orders, "order_id").select(
         F.col("id").alias("order_line_id"), "product_id", "store_id", "center_id",
         dates.date_key(F.col("ordered_at")).alias("order_date_key"),
         dates.date_key(F.col("received_at")).alias("receipt_date_key"),
