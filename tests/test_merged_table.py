@@ -1,5 +1,7 @@
 """Merging small batches into a stored table."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,3 +57,19 @@ def test_removed_rows_and_an_emptied_table(spark, work_dir):
     assert rows(table, spark) == []
     table.merge(ids(4))
     assert rows(table, spark) == [(4, "4")] and [tuple(r) for r in table.read_keys(ids(4, 50)).collect()] == [(4, "4")]
+
+
+def test_replacing_rows_are_shuffled_once(spark, work_dir):
+    table = MergedTable(work_dir, SCHEMA, ["id"], F.floor(F.col("id") / 10))
+    present = spark.createDataFrame([(1, "a")], SCHEMA)
+    combined = table._combined(present, present.withColumn("_gone", F.lit(False))).sortWithinPartitions("bucket", "id")
+    plan = combined._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange \w+\((\w+)#", plan) == ["bucket"]
+
+
+def test_stored_rows_are_not_written_again(spark, work_dir, monkeypatch):
+    table = MergedTable(f"{work_dir}/table", SCHEMA, ["id"], F.floor(F.col("id") / 10))
+    spark.createDataFrame([(1, "a"), (12, "b")], SCHEMA).write.parquet(f"{work_dir}/rows")
+    monkeypatch.setattr(merged, "remove_own_output", lambda *_: pytest.fail("something was staged"))
+    assert table.merge(spark.read.parquet(f"{work_dir}/rows"), stored=True)
+    assert rows(table, spark) == [(1, "a"), (12, "b")]

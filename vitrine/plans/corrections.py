@@ -88,7 +88,7 @@ class StoredSales:
         changes = self._kept(both.select("sale_line_id", change.alias("change"), *column("new")).where("change is not null"), "changes")
 
         gone = changes.where("change = 'removed'")
-        self.fact.merge(changes.where("change != 'removed'"), removed=gone)
+        self.fact.merge(changes.where("change != 'removed'"), removed=gone, stored=True)
         for table, found in ((self.lines, lines), (self.receipts, headers)):
-            table.merge(found.where("digest is not null"), removed=found.where("digest is null"))
+            table.merge(found.where("digest is not null"), removed=found.where("digest is null"), stored=True)
         return changes

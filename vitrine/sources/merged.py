@@ -69,7 +69,7 @@ class MergedTable:
         return spark.read.schema(self.schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
 
     def merge(self, rows: DataFrame, stream: str | None = None, batch: int | None = None,
-              removed: DataFrame | None = None) -> bool:
+              removed: DataFrame | None = None, stored: bool = False) -> bool:
         """Merge ``rows`` and take out those with the keys in ``removed``;
         returns whether there was anything to do.
 
@@ -77,6 +77,8 @@ class MergedTable:
         ``stream``.  A batch that the table already holds is left out, so
         one that is repeated after a stop counts once.  Rows that share a key
         in a batch are summed too; of those that replace, the greatest stays.
+        With ``stored``, the rows come from files as they are and need not be
+        written once more.
         """
         spark = rows.sparkSession
         last, live = self._live(spark)
@@ -88,15 +90,16 @@ class MergedTable:
         rows = rows.select(*self.schema.fieldNames()).withColumn("_gone", F.lit(False))
         if removed is not None:
             rows = rows.unionByName(removed.select(*self.keys).withColumn("_gone", F.lit(True)), allowMissingColumns=True)
-        rows.withColumn("bucket", self.bucket.cast("long")).write.parquet(staged)
-        incoming = spark.read.parquet(staged)
+        incoming = rows.withColumn("bucket", self.bucket.cast("long"))
+        if not stored:
+            incoming.write.parquet(staged)
+            incoming = spark.read.parquet(staged)
         known = bool(self.summed and last is not None and batch is not None and last["batch"] >= batch)
         touched = set() if known else {row["bucket"] for row in incoming.select("bucket").distinct().collect()}
         if touched:
-            stored = self._rows(spark, [live[b] for b in touched if b in live])
+            present = self._rows(spark, [live[b] for b in touched if b in live])
             data = f"data/{uuid.uuid4().hex}"
-            (self._combined(stored, incoming.drop("bucket")).withColumn("bucket", self.bucket.cast("long"))
-             .repartition("bucket").sortWithinPartitions("bucket", *self.keys)
+            (self._combined(present, incoming.drop("bucket")).sortWithinPartitions("bucket", *self.keys)
              .write.partitionBy("bucket").parquet(f"{self.path}/{data}"))
             # A bucket that lost all its rows has no folder.
             left = try_read(spark, f"{self.path}/{data}")
@@ -106,18 +109,22 @@ class MergedTable:
             self._switch(spark, version, {b: f for b, f in live.items() if b not in touched} | new, stream, batch)
             self._clean(spark, [live[b] for b in touched if b in live], version - 1)
             self._written |= {*new.values(), f"lists/version={version}"}
-        remove_own_output(spark, staged)
+        if not stored:
+            remove_own_output(spark, staged)
         return bool(touched)
 
-    def _combined(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    def _combined(self, present: DataFrame, incoming: DataFrame) -> DataFrame:
+        """The new rows of the touched buckets, each bucket in one task."""
+        keys = ["bucket", *self.keys]
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        both = (stored.withColumns({"_gone": F.lit(False), "_new": F.lit(0)})
-                .unionByName(incoming.withColumn("_new", F.lit(1))))
+        both = (present.withColumns({"_gone": F.lit(False), "_new": F.lit(0)})
+                .unionByName(incoming.withColumn("_new", F.lit(1))).withColumn("bucket", self.bucket.cast("long")))
         if self.summed:
-            merged = both.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in values])
+            # Summed first, so that the many rows of a busy key do not all move.
+            merged = both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values]).repartition("bucket")
         else:
-            merged = latest_by(both, self.keys, ["_new"], ["_gone", *values]).where("not _gone")
-        return merged.select(*[F.col(f.name).cast(f.dataType) for f in self.schema])
+            merged = latest_by(both.repartition("bucket"), keys, ["_new"], ["_gone", *values]).where("not _gone")
+        return merged.select("bucket", *[F.col(f.name).cast(f.dataType) for f in self.schema])
 
     def _switch(self, spark: SparkSession, version: int, folders: dict[int, str], stream: str | None, batch: int | None) -> None:
         """Make ``folders`` the live ones, in a single file.  A row without a
